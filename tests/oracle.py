@@ -68,10 +68,10 @@ def normalise(pdf: pd.DataFrame, columns: list[str], digits: int = 9, json_cols:
         for name, v in zip(columns, rec):
             if name in json_cols and v is not None:
                 v = json.loads(v)
+            if hasattr(v, "tolist") and not isinstance(v, (str, bytes, float, int)):
+                v = v.tolist()
             if v is not None and not isinstance(v, (list, tuple, dict, str)) and pd.isna(v):
                 v = None
-            if hasattr(v, "date") and not isinstance(v, pd.Timestamp) and type(v).__name__ == "date":
-                pass
             out.append(_norm(v, digits))
         rows.append(tuple(out))
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r))
