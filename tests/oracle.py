@@ -7,6 +7,7 @@ is independent of partitioning and row order.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -56,6 +57,10 @@ def _norm(v, digits: int):
         return _norm(v.tolist(), digits)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     return v

@@ -220,3 +220,57 @@ def monthly_revenue_charges(
     return priced.withColumn("opex", opex).select(
         "site_id", "month", "dl_gb", "ul_gb", "ppm_data", "dl_revenue", "ul_revenue", "data_revenue", *charge_cols, "opex"
     )
+
+
+def price_gain(gains: DataFrame, prices: DataFrame) -> DataFrame:
+    """Yearly sums of weekly GB gains and their revenue at that year's data price; unknown years earn 0."""
+    yearly = gains.withColumn("year", F.year("week_date").cast("int"))
+    # unit_prices holds one row per calendar year, so it is broadcast.
+    priced = yearly.join(F.broadcast(prices.select("year", "ppm_data")), on="year", how="left")
+    revenue = F.coalesce(F.col("gain") * MB_PER_GB * F.col("ppm_data"), F.lit(0.0))
+    return priced.groupBy("site_id", "event_week", "year").agg(
+        F.sum("gain").alias("gain_gb"), F.sum(revenue).alias("revenue")
+    )
+
+
+def _priced_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    from towerlens.plans.upgrades import project_upgrade_gain
+
+    return price_gain(project_upgrade_gain(spark, data_dir), tb.read(spark, data_dir, "unit_prices"))
+
+
+def price_upgrade_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each projected weekly traffic gain at that year's unit data price; years beyond the table earn 0."""
+    return _priced_gains(spark, data_dir).select("site_id", "event_week", "year", "gain_gb", "revenue")
+
+
+def split_box_mobile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each year's projected data gain into home-box and mobile parts by that year's weights."""
+    gains = _priced_gains(spark, data_dir)
+    weights = F.broadcast(tb.read(spark, data_dir, "unit_prices").select("year", "weight_box", "weight_mobile"))
+    out = gains.join(weights, on="year", how="left")
+    return out.select(
+        "site_id",
+        "event_week",
+        "year",
+        (F.col("gain_gb") * F.col("weight_box")).alias("box_gb"),
+        (F.col("gain_gb") * F.col("weight_mobile")).alias("mobile_gb"),
+    )
+
+
+def yearly_growth(totals: DataFrame, year: str = "year", value: str = "total") -> DataFrame:
+    """Year-on-year percentage change of a yearly total; null for the first year or a previous total of 0.
+
+    The input holds one row per year, so its window spans the calendar only.
+    """
+    from pyspark.sql import Window
+
+    prev = F.lag(value).over(Window.orderBy(year))
+    growth = F.when(prev != 0, 100.0 * (F.col(value) - prev) / prev)
+    return totals.withColumn("growth_pct", growth)
+
+
+def yearly_gain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year percentage change of the total projected revenue gain."""
+    totals = _priced_gains(spark, data_dir).groupBy("year").agg(F.sum("revenue").alias("total"))
+    return yearly_growth(totals).select("year", "total", "growth_pct")
