@@ -203,3 +203,21 @@ def site_regions(cells: DataFrame, exact_key: bool = False) -> DataFrame:
 
 def distance_expr(a_lat: str, a_lon: str, b_lat: str, b_lon: str) -> Column:
     return haversine_km(a_lat, a_lon, b_lat, b_lon)
+
+
+def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """A table read as a file stream with an explicit schema.
+
+    A table stored as one Parquet file is streamed from its folder with a file
+    name filter; a table stored as a folder of files is streamed directly.
+    """
+    import os
+
+    path = table_path(base, name)
+    schema = schema or spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
