@@ -227,7 +227,7 @@ def candidate_cell_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "candidate_id",
         F.coalesce("cells", F.lit(0)).alias("cells"),
-        F.to_json(F.coalesce("_items", F.array())).alias("cells_json"),
+        F.to_json(F.coalesce("_items", F.array()), {"ignoreNullFields": "false"}).alias("cells_json"),
     )
 
 
