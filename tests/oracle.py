@@ -67,6 +67,11 @@ def _norm(v, digits: int):
 
 
 def normalise(pdf: pd.DataFrame, columns: list[str], digits: int = 9, json_cols: tuple[str, ...] = ()) -> list[tuple]:
+    """Rows with values normalised and rounded, sorted on every column."""
+    return sorted(normalise_unsorted(pdf, columns, digits, json_cols), key=_sort_key)
+
+
+def normalise_unsorted(pdf: pd.DataFrame, columns: list[str], digits: int = 9, json_cols: tuple[str, ...] = ()) -> list[tuple]:
     rows = []
     for rec in pdf[columns].itertuples(index=False, name=None):
         out = []
@@ -79,18 +84,43 @@ def normalise(pdf: pd.DataFrame, columns: list[str], digits: int = 9, json_cols:
                 v = None
             out.append(_norm(v, digits))
         rows.append(tuple(out))
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r))
+    return rows
+
+
+def close(x, y, rel: float = 1e-9) -> bool:
+    """Equal, with floats equal within a relative tolerance, element by element."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
 
+def assert_same(spark_df, data_dir: str, sql: str, json_cols: tuple[str, ...] = ()) -> int:
+    """Assert that the Spark DataFrame and the SQL return the same rows; return the row count.
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9, json_cols: tuple[str, ...] = ()) -> int:
-    """Assert that the Spark DataFrame and the SQL return the same rows; return the row count."""
+    Rows are sorted on values rounded to six significant digits and then
+    compared with a relative tolerance of 1e-9, so summation order does not matter.
+    """
     columns = spark_df.columns
     got = spark_df.toPandas()
     want = run_sql(data_dir, sql)
     assert list(want.columns) == columns, f"columns differ: {list(want.columns)} vs {columns}"
-    a = normalise(got, columns, digits, json_cols)
-    b = normalise(want, columns, digits, json_cols)
+    a = _ordered(got, columns, json_cols)
+    b = _ordered(want, columns, json_cols)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark {x}\n sql   {y}"
+        assert close(x, y), f"first differing row:\n spark {x}\n sql   {y}"
     return len(a)
+
+
+def _ordered(pdf: pd.DataFrame, columns: list[str], json_cols) -> list[tuple]:
+    """Rows at full precision, ordered by their coarsely rounded form, then by themselves."""
+    coarse = normalise_unsorted(pdf, columns, 6, json_cols)
+    fine = normalise_unsorted(pdf, columns, 15, json_cols)
+    order = sorted(range(len(fine)), key=lambda i: (_sort_key(coarse[i]), _sort_key(fine[i])))
+    return [fine[i] for i in order]
+
+
+def _sort_key(r: tuple):
+    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r)

@@ -32,7 +32,7 @@ SITE_LAUNCH_WEEK_SQL = """
 WITH r AS (
   SELECT site_id, week_date,
          CASE WHEN isnan(total_data_traffic_dl_gb) THEN NULL ELSE total_data_traffic_dl_gb END AS v
-  FROM (SELECT DISTINCT * FROM weekly_counters)),
+  FROM (SELECT DISTINCT * FROM weekly_counters) WHERE site_id IS NOT NULL),
 span AS (SELECT site_id, min(week_date) AS first_week, max(week_date) AS last_week FROM r GROUP BY 1),
 cal AS (
   SELECT s.site_id, s.first_week, s.last_week, CAST(g.d AS DATE) AS week_date

@@ -174,3 +174,25 @@ def prepare_capacity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(excluded, job_folder(spark, "capacity_exclusions", data_dir))
     write_table(pp.cost_bands(tb.read(spark, data_dir, "upgrade_costs")), job_folder(spark, "capacity_cost_bands", data_dir))
     return write_table(panel, job_folder(spark, "capacity_panel", data_dir))
+
+
+def inventory_name_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory rows whose trimmed cell name does not start with the row's own site id and an underscore.
+
+    The comparison is literal and case-sensitive; each failing (snapshot,
+    site, cell) is reported once with the number of table rows carrying it.
+    """
+    cells = tb.site_cells(spark, data_dir)
+    prefix = F.concat(F.col("site_id"), F.lit("_"))
+    name = F.trim(F.col("cell_name"))
+    ok = F.coalesce(F.substring(name, 1, F.length(prefix)) == prefix, F.lit(False))
+    bad = cells.filter(~ok)
+    return bad.groupBy("snapshot_date", "site_id", "cell_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+INVENTORY_NAME_PATTERN_SQL = """
+SELECT snapshot_date, site_id, cell_name, count(*) AS rows
+FROM site_cells
+WHERE NOT coalesce(starts_with(trim(cell_name), site_id || '_'), false)
+GROUP BY ALL
+"""
