@@ -152,8 +152,12 @@ def cluster_traffic(rows: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def window_features(events: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Statistics of weekly cluster traffic in weeks -8..-1 and the mean in weeks 9..12 as target."""
+def window_features(events: DataFrame, traffic: DataFrame, require_target: bool = True) -> DataFrame:
+    """Statistics of weekly cluster traffic in weeks -8..-1 and the mean in weeks 9..12 as target.
+
+    For training, events without a target or without a week before are dropped;
+    for scoring (``require_target=False``) every event with a week before is kept.
+    """
     weeks = event_weeks(events.select("site_id", "event_week"), -8, 12, site_key("site_id")).filter(
         (F.col("rel") < 0) | (F.col("rel") >= 9)
     )
@@ -170,7 +174,9 @@ def window_features(events: DataFrame, traffic: DataFrame) -> DataFrame:
         F.max(before).alias("max_before"),
         F.avg(after).alias("target"),
     )
-    return feats.filter((F.col("weeks_before") > 0) & F.col("target").isNotNull())
+    if require_target:
+        return feats.filter((F.col("weeks_before") > 0) & F.col("target").isNotNull())
+    return feats
 
 
 def capacity_before(rows: DataFrame, events: DataFrame) -> DataFrame:
