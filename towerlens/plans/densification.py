@@ -10,6 +10,7 @@ from towerlens.operators import newsite as ns
 from towerlens.operators import spatial as sp
 from towerlens.plans import spatial as sp_sql
 from towerlens.sources import tables as tb
+from towerlens.sources.sinks import cut_lineage
 
 TARGET_FROM, TARGET_TO = 16, 20
 BEFORE_FROM, BEFORE_TO = -8, -1
@@ -59,9 +60,12 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_neighbours_per_tech(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Around each newly launched site, the nearest 7 sites per technology within 5 km."""
+    """Around each newly launched site, the nearest 7 sites per technology within 5 km.
+
+    The result is checkpointed: later stages reuse it without replanning the radius join.
+    """
     techs = ns.site_techs(tb.newest_snapshot(tb.site_cells(spark, data_dir)))
-    return ns.neighbours_per_tech(_launches(spark, data_dir).select("site"), _points(spark, data_dir), techs)
+    return cut_lineage(ns.neighbours_per_tech(_launches(spark, data_dir).select("site"), _points(spark, data_dir), techs))
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
         launches.select(F.col("site").alias("launch_site"), "launch_week"), on="launch_site"
     )
     weekly = ns.site_weekly(_rows(spark, data_dir), [tb.DATA])
-    return ns.aligned_panel(groups, weekly, tb.DATA)
+    return cut_lineage(ns.aligned_panel(groups, weekly, tb.DATA))
 
 
 def event_aligned_neighbour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,3 +194,319 @@ def new_site_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     binned = ns.doane_bins(rows, "target")
     return ns.holdout_by_bin(binned, "launch_site").select("launch_site", F.col("bin").cast("int"), "split")
 
+
+
+# ----------------------------------------------------------------------------- new-site model and scoring
+
+MODEL_FEATURES = ["before_data", "before_voice", "neighbours", "min_distance", "mean_distance", "region_index"]
+PROJECTION_WEEKS = 260
+NEW_SITE_ACTION = "New site"
+WACC = 0.10
+HORIZON_YEARS = 6
+
+
+def _group_features(launches: DataFrame, neighbours_tech: DataFrame, before: DataFrame, regions: DataFrame) -> DataFrame:
+    """Model features per launch (or candidate): neighbour means before, neighbour count and distances, region."""
+    nb = neighbours_tech.filter(F.col("neighbour") != F.col("launch_site")).groupBy("launch_site", "neighbour").agg(
+        F.min("distance").alias("d")
+    )
+    dist = nb.groupBy("launch_site").agg(
+        F.count(F.lit(1)).cast("double").alias("neighbours"), F.min("d").alias("min_distance"), F.avg("d").alias("mean_distance")
+    )
+    bef = before.groupBy("launch_site").agg(
+        F.max(F.when(F.col("kpi") == "data", F.col("before"))).alias("before_data"),
+        F.max(F.when(F.col("kpi") == "voice", F.col("before"))).alias("before_voice"),
+    )
+    out = launches.join(dist, on="launch_site", how="left").join(bef, on="launch_site", how="left")
+    out = out.join(regions, on="launch_site", how="left")
+    fill = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ["before_data", "before_voice", "neighbours", "min_distance", "mean_distance"]}
+    return out.withColumns(fill).withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
+
+
+def launch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the new-site model: features, target and split of each launch."""
+    launches = launch_target(spark, data_dir)
+    regions = tb.site_regions(tb.site_cells(spark, data_dir)).select(F.col("site").alias("launch_site"), "region")
+    feats = _group_features(
+        launches.select("launch_site"), launch_neighbours_per_tech(spark, data_dir), new_site_before_after(spark, data_dir), regions
+    )
+    split = new_site_stratified_split(spark, data_dir).select("launch_site", "split")
+    return feats.join(launches, on="launch_site").join(split, on="launch_site")
+
+
+def _new_site_pipeline():
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="region", outputCol="region_index", stringOrderType="alphabetAsc", handleInvalid="keep"),
+            VectorAssembler(inputCols=MODEL_FEATURES, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            GBTRegressor(
+                featuresCol="features", labelCol="z", maxIter=50, maxDepth=3, stepSize=0.1,
+                subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=3,
+            ),
+        ]
+    )
+
+
+def train_new_site_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Boosted trees predicting a new site's traffic from neighbour features, on standardised features and target.
+
+    Saves the fitted pipeline (region encoder, scaler, trees) and the target
+    scaling under a run id; reports rows, MAE and R squared per split in the
+    original unit.
+    """
+    import datetime as dt
+
+    from towerlens.operators import uplift as ul
+    from towerlens.session import job_folder
+
+    rows = cut_lineage(launch_features(spark, data_dir))
+    schema = "split string, rows bigint, mae double, r2 double"
+    stats = rows.filter(F.col("split") == "train").agg(F.avg("target").alias("mu"), F.stddev_pop("target").alias("sd"), F.count("*").alias("n")).first()
+    if stats is None or not stats["n"] or stats["n"] < 2:
+        return spark.createDataFrame([], schema)
+    mu, sd = float(stats["mu"]), float(stats["sd"] or 1.0) or 1.0
+    scaled = rows.withColumn("z", (F.col("target") - mu) / sd)
+    model = _new_site_pipeline().fit(scaled.filter(F.col("split") == "train"))
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    base = f"{root}/models/new_site/{run_id}" if root else f"{job_folder(spark, 'new_site_model', data_dir)}/{run_id}"
+    model.write().overwrite().save(f"{base}/model")
+    spark.createDataFrame([(mu, sd)], "target_mean double, target_sd double").write.mode("overwrite").parquet(f"{base}/target_scale")
+    scored = model.transform(scaled).withColumn("prediction", F.col("prediction") * sd + mu)
+    out = None
+    for split in ("train", "test"):
+        m = ul.metrics(scored.filter(F.col("split") == split), split).select("split", "rows", "mae", "r2")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def new_site_model(spark: SparkSession, data_dir: str):
+    """The newest saved new-site model of this input and its target scaling, trained first when there is none."""
+    from pyspark.ml import PipelineModel
+
+    from towerlens.plans.capacity import latest_run
+    from towerlens.session import job_folder
+
+    folder = job_folder(spark, "new_site_model", data_dir)
+    run = latest_run(spark, folder)
+    if run is None:
+        train_new_site_model(spark, data_dir)
+        run = latest_run(spark, folder)
+    if run is None:
+        return None, 0.0, 1.0
+    scale = spark.read.parquet(f"{run}/target_scale").first()
+    return PipelineModel.load(f"{run}/model"), float(scale["target_mean"]), float(scale["target_sd"])
+
+
+def neighbour_band_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per launch and band: active cells on the new site after launch, active neighbour cells and traffic before, and an estimate.
+
+    Active cells carry positive downlink traffic in the window: weeks 16 to 20
+    after launch on the new site, weeks -8 to -1 before it on the neighbours.
+    estimate = neighbour traffic / (neighbour cells + 1e-8) x new cells.
+    """
+    panel = _panel(spark, data_dir).select("launch_site", "member", "launch_week").distinct()
+    weeks = panel.withColumn("rel", F.explode(F.sequence(F.lit(BEFORE_FROM), F.lit(TARGET_TO)))).withColumn(
+        "week_date", F.date_add("launch_week", F.col("rel") * 7)
+    )
+    weeks = weeks.filter(
+        ((F.col("member") == F.col("launch_site")) & F.col("rel").between(TARGET_FROM, TARGET_TO))
+        | ((F.col("member") != F.col("launch_site")) & F.col("rel").between(BEFORE_FROM, BEFORE_TO))
+    )
+    cells = _rows(spark, data_dir).select(
+        site_key("site_id").alias("member"), "week_date", "cell_name", "cell_band", tb.DATA
+    ).filter(F.col(tb.DATA) > 0)
+    hit = weeks.join(cells, on=["member", "week_date"])
+    own = F.col("member") == F.col("launch_site")
+    per_band = hit.groupBy("launch_site", F.col("cell_band").alias("band")).agg(
+        F.count_distinct(F.when(own, F.col("cell_name"))).alias("new_cells"),
+        F.count_distinct(F.when(~own, F.col("cell_name"))).alias("neighbour_cells"),
+        (F.sum(F.when(~own, F.col(tb.DATA))) / (BEFORE_TO - BEFORE_FROM + 1)).alias("neighbour_traffic"),
+    )
+    per_band = per_band.withColumn("neighbour_traffic", F.coalesce("neighbour_traffic", F.lit(0.0)))
+    estimate = F.col("neighbour_traffic") / (F.col("neighbour_cells") + 1e-8) * F.col("new_cells")
+    return per_band.withColumn("estimate", estimate).select(
+        "launch_site", "band", F.col("new_cells").cast("bigint"), F.col("neighbour_cells").cast("bigint"), "neighbour_traffic", "estimate"
+    )
+
+
+def regional_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly traffic rate per region: the region's trend line at mid-year over its value at the newest week.
+
+    GLOBAL is included for regions without a line. One row per region and
+    year of the projection horizon; the table is as small as regions x years.
+    """
+    from towerlens.plans.upgrades import regional_traffic_trend
+
+    trend = regional_traffic_trend(spark, data_dir)
+    weeks = tb.weekly(spark, data_dir).agg(F.min("week_date").alias("_first"), F.max("week_date").alias("_last"))
+    years = weeks.select("_first", "_last", F.explode(F.sequence(F.year("_last"), F.year("_last") + 6)).alias("year"))
+    # One row per projection year, attached to every region on a constant key.
+    grid = trend.withColumn("_k", F.lit(1)).join(F.broadcast(years.withColumn("_k", F.lit(1))), on="_k")
+    x_base = F.datediff("_last", "_first") / 7.0
+    x_year = F.datediff(F.make_date(F.col("year"), F.lit(7), F.lit(1)), F.col("_first")) / 7.0
+    base = F.col("intercept") + F.col("slope") * x_base
+    at = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * x_year)
+    rate = F.when(base > 0, at / base).otherwise(F.lit(1.0))
+    return grid.select("region", F.col("year").cast("int"), rate.alias("rate"))
+
+
+def apply_rate(gains: DataFrame, rates: DataFrame) -> DataFrame:
+    """Scale each weekly gain by its region's rate for the year, GLOBAL's where the region has none."""
+    yearly = gains.withColumn("year", F.year("week_date").cast("int"))
+    glob = rates.filter(F.col("region") == "GLOBAL").select("year", F.col("rate").alias("_global"))
+    out = yearly.join(F.broadcast(rates), on=["region", "year"], how="left").join(F.broadcast(glob), on="year", how="left")
+    out = out.withColumn("rate", F.coalesce("rate", "_global", F.lit(1.0))).drop("_global")
+    return out.withColumn("gain_with_rate", F.col("gain") * F.col("rate"))
+
+
+def apply_regional_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale each new site's weekly gain over 260 weeks after launch by its region's yearly traffic rate.
+
+    The weekly gain of a launched site is its launch target (mean traffic in
+    weeks 16 to 20 after launch); its region comes from the inventory.
+    """
+    launches = _launches(spark, data_dir).withColumnRenamed("site", "launch_site")
+    targets = launch_target(spark, data_dir).join(launches, on="launch_site")
+    regions = tb.site_regions(tb.site_cells(spark, data_dir)).select(F.col("site").alias("launch_site"), "region")
+    gains = targets.join(regions, on="launch_site", how="left").withColumn("region", F.coalesce("region", F.lit("GLOBAL")))
+    gains = gains.withColumn("w", F.explode(F.sequence(F.lit(1), F.lit(PROJECTION_WEEKS)))).select(
+        "launch_site", "region", F.date_add("launch_week", F.col("w") * 7).alias("week_date"), F.col("target").alias("gain")
+    )
+    out = apply_rate(gains, regional_rates(spark, data_dir))
+    return out.select("launch_site", "region", "week_date", "year", "gain", "rate", "gain_with_rate")
+
+
+def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of each candidate site, seen as a launch in the week after its simulation date."""
+    cells = tb.site_cells(spark, data_dir)
+    cands = tb.read(spark, data_dir, "candidate_sites").select(
+        F.col("site_id").alias("launch_site"),
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+        F.date_add(F.to_date(F.date_trunc("week", "simulated_on")), 7).alias("launch_week"),
+    )
+    pts = tb.site_points(cells)
+    techs = ns.site_techs(tb.newest_snapshot(cells))
+    near = sp.radius_join(cands.select("launch_site", "lat", "lon"), pts.select(F.col("site").alias("neighbour"), "lat", "lon"), ns.LAUNCH_RADIUS_KM)
+    near = near.join(techs.withColumnRenamed("site", "neighbour"), on="neighbour").withColumn("distance", F.col("km") + ns.SELF_MARK)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("launch_site", "tech").orderBy("distance", "neighbour")
+    near = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= ns.LAUNCH_NEIGHBOURS)
+    two = sp.radius_join(cands.select("launch_site", "lat", "lon"), pts.select(F.col("site").alias("neighbour"), "lat", "lon"), BEFORE_AFTER_RADIUS_KM)
+    two = two.filter(F.col("km") > 0).withColumn("_r", F.row_number().over(Window.partitionBy("launch_site").orderBy("km", "neighbour")))
+    two = two.filter(F.col("_r") <= BEFORE_AFTER_NEIGHBOURS).select(F.col("launch_site").alias("site"), "neighbour")
+    weekly = ns.site_weekly(_rows(spark, data_dir), [tb.DATA, tb.VOICE]).withColumnsRenamed({tb.DATA: "data", tb.VOICE: "voice"})
+    launches = cands.select(F.col("launch_site").alias("site"), "launch_week")
+    keys = launches.join(two, on="site").withColumn("rel", F.explode(F.sequence(F.lit(BEFORE_FROM), F.lit(BEFORE_TO))))
+    keys = keys.withColumn("week_date", F.date_add("launch_week", F.col("rel") * 7))
+    hit = keys.join(weekly.select(F.col("site").alias("neighbour"), "week_date", "data", "voice"), on=["neighbour", "week_date"])
+    per_week = hit.groupBy("site", "rel").agg(F.sum("data").alias("data"), F.sum("voice").alias("voice"))
+    before = per_week.unpivot(["site", "rel"], ["data", "voice"], "kpi", "v").groupBy(
+        F.col("site").alias("launch_site"), "kpi"
+    ).agg(F.avg("v").alias("before"))
+    from towerlens.plans.spatial import nearest_site_region
+
+    regions = nearest_site_region(spark, data_dir).select(F.col("candidate_id").alias("launch_site"), "region")
+    return _group_features(cands.select("launch_site", "launch_week"), near.select("launch_site", "tech", "neighbour", "distance"), before, regions)
+
+
+def score_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Densification scoring: predicted weekly traffic of each candidate over 260 weeks, with regional rates and box/mobile split.
+
+    The gain of a candidate is the new-site model's prediction, repeated every
+    week after its launch week, scaled by its region's yearly rate and split
+    into home-box and mobile parts by that year's weights.
+    """
+    model, mu, sd = new_site_model(spark, data_dir)
+    schema = "candidate_id string, region string, week_date date, year int, prediction double, gain_with_rate double, box_gb double, mobile_gb double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    feats = cut_lineage(candidate_features(spark, data_dir))
+    pred = model.transform(feats).withColumn("prediction", F.greatest(F.lit(0.0), F.col("prediction") * sd + mu))
+    gains = pred.withColumn("w", F.explode(F.sequence(F.lit(1), F.lit(PROJECTION_WEEKS)))).select(
+        "launch_site", "region", F.date_add("launch_week", F.col("w") * 7).alias("week_date"), "prediction", F.col("prediction").alias("gain")
+    )
+    rated = apply_rate(gains, regional_rates(spark, data_dir))
+    weights = F.broadcast(tb.read(spark, data_dir, "unit_prices").select("year", "weight_box", "weight_mobile"))
+    out = rated.join(weights, on="year", how="left")
+    return out.select(
+        F.col("launch_site").alias("candidate_id"),
+        "region",
+        "week_date",
+        "year",
+        "prediction",
+        "gain_with_rate",
+        (F.col("gain_with_rate") * F.col("weight_box")).alias("box_gb"),
+        (F.col("gain_with_rate") * F.col("weight_mobile")).alias("mobile_gb"),
+    )
+
+
+def value_new_sites(spark: SparkSession, data_dir: str, rate: float = WACC, years: int = HORIZON_YEARS) -> DataFrame:
+    """Densification valuation: revenue, margin, cash flows, NPV, IRR and payback of each candidate site.
+
+    The scored weekly gain is priced at each year's data price; net of
+    commission it is the margin. The 'New site' capex falls in year 0 and its
+    opex is rural or urban by the candidate's nearest existing site.
+    """
+    from towerlens.operators import finance as fin
+    from towerlens.plans import economics as ec
+    from towerlens.plans.spatial import nearest_site_region
+
+    scored = score_candidate_sites(spark, data_dir).withColumnRenamed("candidate_id", "site_id")
+    priced = ec.price_gain(
+        scored.select("site_id", F.lit(None).cast("date").alias("event_week"), "week_date", F.col("gain_with_rate").alias("gain")),
+        tb.read(spark, data_dir, "unit_prices"),
+    )
+    first_year = scored.groupBy("site_id").agg(F.min("year").alias("_y0"))
+    priced = priced.join(first_year, on="site_id").withColumn("t", F.col("year") - F.col("_y0") + 1).filter(F.col("t").between(1, years))
+    per = priced.groupBy("site_id").agg(*[F.sum(F.when(F.col("t") == t, F.col("revenue"))).alias(f"_r{t}") for t in range(1, years + 1)])
+    near = nearest_site_region(spark, data_dir).select(F.col("candidate_id").alias("site_id"), F.col("nearest_site").alias("_n"))
+    rural = tb.newest_snapshot(tb.site_cells(spark, data_dir)).groupBy(site_key("site_id").alias("_n")).agg(
+        F.max((F.col("area_type") == "RURAL").cast("int")).alias("rural")
+    )
+    cost = tb.read(spark, data_dir, "upgrade_costs").filter(F.col("action") == NEW_SITE_ACTION).select(
+        "capex", "yearly_rural_opex", "yearly_urban_opex", F.lit(1).alias("_k")
+    )
+    out = per.join(near, on="site_id", how="left").join(rural, on="_n", how="left").withColumn("_k", F.lit(1))
+    # upgrade_costs has one row per action; the new-site row is broadcast on a constant key.
+    out = out.join(F.broadcast(cost), on="_k", how="left")
+    opex = F.when(F.col("rural") == 1, F.col("yearly_rural_opex")).otherwise(F.col("yearly_urban_opex"))
+    out = out.withColumn("_opex", F.coalesce(opex, F.lit(0.0)))
+    revenue = [F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) for t in range(1, years + 1)]
+    flows = F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *[r * (1 - ec.COMMISSION) - F.col("_opex") for r in revenue])
+    out = out.withColumn("flows", flows).withColumn("revenue", sum(revenue, F.lit(0.0)))
+    return out.select(
+        F.col("site_id").alias("candidate_id"),
+        "revenue",
+        (F.col("revenue") * (1 - ec.COMMISSION)).alias("margin"),
+        "flows",
+        fin.npv("flows", rate).alias("npv"),
+        fin.irr(fin.merge_first_years("flows")).alias("irr"),
+        fin.payback("flows").alias("payback_years"),
+    )
+
+
+def run_densification_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Densification end to end: busy hours, growth scaling, topology, new-site model, scoring, valuation, publication.
+
+    Every stage is stored in the output folder; the valuation is returned.
+    """
+    from towerlens.plans import preparation, reporting
+    from towerlens.session import output_root
+    from towerlens.sources.sinks import write_table
+
+    base = f"{root or output_root(spark)}/densification_plan"
+    write_table(preparation.busiest_cell_per_sector(spark, data_dir), f"{base}/busy_hours")
+    write_table(preparation.scale_busy_hour_growth(spark, data_dir), f"{base}/scaled_busy_hours")
+    write_table(preparation.export_topology(spark, data_dir), f"{base}/topology")
+    write_table(train_new_site_model(spark, data_dir), f"{base}/new_site_model_metrics")
+    write_table(score_candidate_sites(spark, data_dir), f"{base}/candidate_gains")
+    valuation = write_table(value_new_sites(spark, data_dir), f"{base}/valuation")
+    reporting.publish_planning_reports(spark, data_dir, root).collect()
+    return valuation
