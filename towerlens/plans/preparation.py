@@ -196,3 +196,18 @@ FROM site_cells
 WHERE NOT coalesce(starts_with(trim(cell_name), site_id || '_'), false)
 GROUP BY ALL
 """
+
+
+CALENDAR_FIELDS_SQL = """
+SELECT DISTINCT week_period, week_date, CAST(week_period // 100 AS INTEGER) AS year, CAST(week_period % 100 AS INTEGER) AS week,
+       CAST(month(week_date) AS INTEGER) AS month, week_period = isoyear(week_date) * 100 + week(week_date) AS iso_matches
+FROM weekly_counters
+"""
+
+UPGRADE_COST_BANDS_SQL = """
+SELECT action,
+  CASE WHEN regexp_matches(action, '^Add [0-9]+$') THEN 'L' || regexp_extract(action, '^Add ([0-9]+)$', 1)
+       WHEN action IN ('Add U900', 'Add U2100') THEN substr(action, 5) END AS band,
+  capex, yearly_rural_opex, yearly_urban_opex
+FROM upgrade_costs
+"""

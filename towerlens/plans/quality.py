@@ -109,3 +109,35 @@ def oversized_site_groups(spark: SparkSession, data_dir: str, limit: int = 24) -
 def infer_counter_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A starting data contract for the counter table: one row per column and inferred constraint."""
     return dq.infer_contract(tb.weekly(spark, data_dir))
+
+
+DUPLICATE_COUNTER_KEYS_SQL = """
+SELECT cell_name, week_period, count(*) AS copies FROM weekly_counters GROUP BY ALL HAVING count(*) > 1
+"""
+
+BATCH_SIZE_DRIFT_SQL = """
+WITH c AS (SELECT week_date, count(*) AS rows FROM weekly_counters GROUP BY week_date),
+l AS (SELECT week_date, rows, lag(rows) OVER (ORDER BY week_date) AS previous_rows FROM c)
+SELECT week_date, rows, previous_rows, rows / previous_rows AS ratio,
+       rows / previous_rows < 0.9 OR rows / previous_rows > 1.2 AS drifted
+FROM l WHERE previous_rows IS NOT NULL
+"""
+
+OVERSIZED_SITE_GROUPS_SQL = """
+SELECT week_date, site_id, count(*) AS rows FROM weekly_counters WHERE site_id IS NOT NULL
+GROUP BY ALL HAVING count(*) > 24
+"""
+
+CELL_SITE_MAPPING_CONFLICTS_SQL = """
+SELECT cell_name, count(DISTINCT site_id) AS site_count, list_sort(list_distinct(list(site_id))) AS site_ids
+FROM weekly_counters GROUP BY cell_name HAVING count(DISTINCT site_id) > 1
+"""
+
+INVENTORY_JOIN_COVERAGE_SQL = """
+WITH k AS (SELECT DISTINCT week_date, cell_name FROM weekly_counters WHERE cell_name IS NOT NULL),
+m AS (
+  SELECT k.week_date, count(*) AS cells,
+         count(*) FILTER (WHERE k.cell_name IN (SELECT cell_name FROM site_cells)) AS matched
+  FROM k GROUP BY k.week_date)
+SELECT week_date, cells, matched, matched / cells AS share, matched / cells < 0.99 AS below FROM m
+"""
