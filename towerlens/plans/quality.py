@@ -141,3 +141,54 @@ m AS (
   FROM k GROUP BY k.week_date)
 SELECT week_date, cells, matched, matched / cells AS share, matched / cells < 0.99 AS below FROM m
 """
+
+COLUMN_EXTREME_OUTLIERS_SQL = """
+WITH l AS (
+  SELECT week_date, column_name, v FROM (SELECT * FROM weekly_counters)
+  UNPIVOT (v FOR column_name IN (total_voice_traffic_kerlangs, total_data_traffic_dl_gb, total_data_traffic_ul_gb,
+    average_throughput_dl_kbps, average_number_of_users_in_queue, average_prb_load_dl, average_active_users))
+  WHERE NOT isnan(v)),
+s AS (SELECT week_date, column_name, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min_value, max(v) AS max_value
+      FROM l GROUP BY ALL)
+SELECT *, coalesce(min_value < mean - 3 * stddev, false) AS low_outlier, coalesce(max_value > mean + 3 * stddev, false) AS high_outlier
+FROM s
+"""
+
+DOMINANT_BAND_CHECK_SQL = """
+WITH c AS (SELECT week_date, cell_band AS value, count(*) AS n FROM weekly_counters WHERE cell_band IS NOT NULL GROUP BY ALL),
+t AS (SELECT week_date, sum(n) AS nonnull_rows FROM c GROUP BY week_date),
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY week_date ORDER BY n DESC, value) AS rn FROM c) WHERE rn = 1)
+SELECT m.week_date, m.value AS top_value, m.n AS top_rows, t.nonnull_rows, m.n / t.nonnull_rows AS share,
+       m.n / t.nonnull_rows > 0.5 AS flagged
+FROM m JOIN t USING (week_date)
+"""
+
+BAND_SHARE_DRIFT_SQL = """
+WITH c AS (SELECT week_date, cell_band AS value, count(*) AS n FROM weekly_counters WHERE cell_band IS NOT NULL GROUP BY ALL),
+s AS (SELECT week_date, value, n / sum(n) OVER (PARTITION BY week_date) AS share FROM c),
+wk AS (SELECT DISTINCT week_date FROM weekly_counters),
+p AS (SELECT week_date, lag(week_date) OVER (ORDER BY week_date) AS prev FROM wk),
+u AS (
+  SELECT p.week_date, x.value,
+    coalesce((SELECT share FROM s WHERE s.week_date = p.week_date AND s.value = x.value), 0) AS cur,
+    coalesce((SELECT share FROM s WHERE s.week_date = p.prev AND s.value = x.value), 0) AS old
+  FROM p JOIN (SELECT week_date, value FROM s) x ON x.week_date IN (p.week_date, p.prev)
+  WHERE p.prev IS NOT NULL),
+d AS (SELECT DISTINCT week_date, value, cur - old AS chg, abs(cur - old) AS dist FROM u),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY week_date ORDER BY dist DESC, value) AS rn FROM d) WHERE rn = 1)
+SELECT week_date, dist AS distance, value AS top_value, chg AS top_change, dist > 0.1 AS drifted FROM b
+"""
+
+CELL_TURNOVER_CHECK_SQL = """
+WITH k AS (SELECT DISTINCT week_date, cell_name FROM weekly_counters WHERE cell_name IS NOT NULL),
+wk AS (SELECT DISTINCT week_date FROM weekly_counters),
+p AS (SELECT week_date, lag(week_date) OVER (ORDER BY week_date) AS prev FROM wk),
+c AS (
+  SELECT p.week_date,
+    (SELECT count(*) FROM k a WHERE a.week_date = p.week_date
+       AND NOT EXISTS (SELECT 1 FROM k b WHERE b.week_date = p.prev AND b.cell_name = a.cell_name)) AS new_cells,
+    (SELECT count(*) FROM k a WHERE a.week_date = p.prev
+       AND NOT EXISTS (SELECT 1 FROM k b WHERE b.week_date = p.week_date AND b.cell_name = a.cell_name)) AS lost_cells
+  FROM p WHERE p.prev IS NOT NULL)
+SELECT week_date, new_cells, lost_cells, new_cells > 300 OR lost_cells > 200 AS flagged FROM c
+"""
