@@ -211,3 +211,61 @@ SELECT action,
   capex, yearly_rural_opex, yearly_urban_opex
 FROM upgrade_costs
 """
+
+
+LATEST_SITE_SNAPSHOT_SQL = """
+SELECT DISTINCT snapshot_date, site_id, cell_name, cell_tech, cell_band, latitude, longitude, region, area_type
+FROM site_cells
+WHERE snapshot_date >= (SELECT max(snapshot_date) FROM site_cells) - INTERVAL 1 DAY
+  AND cell_status = 'ENABLED' AND cell_tech IN ('3G', '4G') AND region IS NOT NULL
+"""
+
+DEDUPE_SITES_SQL = """
+WITH r AS (
+  SELECT DISTINCT upper(trim(site_id)) AS site_id, latitude, longitude FROM site_cells
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM site_cells) AND latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (
+  SELECT site_id, min(struct_pack(la := latitude, lo := longitude)) AS a, max(struct_pack(la := latitude, lo := longitude)) AS b
+  FROM r GROUP BY site_id HAVING count(*) = 2),
+d AS (
+  SELECT site_id, 2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+    pow(sin(radians(b.la - a.la) / 2), 2) + cos(radians(a.la)) * cos(radians(b.la)) * pow(sin(radians(b.lo - a.lo) / 2), 2)))))
+    AS distance_km
+  FROM p)
+SELECT site_id, distance_km, round(distance_km, 3) = 0 AS same_place FROM d
+"""
+
+RECONCILE_SITE_NAMES_SQL = """
+SELECT DISTINCT site_id, site_name, cell_name,
+  CASE WHEN site_name = site_id THEN site_id
+       WHEN starts_with(cell_name, site_name) AND NOT starts_with(site_name, site_id) THEN site_name
+       ELSE site_id END AS resolved_site,
+  CASE WHEN site_name = site_id THEN 'same'
+       WHEN starts_with(cell_name, site_name) AND NOT starts_with(site_name, site_id) THEN 'name'
+       WHEN starts_with(cell_name, site_id) THEN 'id' ELSE 'none' END AS rule
+FROM site_cells
+"""
+
+EXPORT_TOPOLOGY_SQL = """
+SELECT DISTINCT site_id, cell_name, cell_tech, cell_band, latitude, longitude FROM site_cells
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM site_cells) AND cell_tech <> '2G'
+  AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+FILTER_TDD_CELLS_SQL = """
+SELECT cell_name, week_date, site_id, total_data_traffic_dl_gb FROM weekly_counters
+WHERE contains(cell_name, '_T23_') OR contains(cell_name, 'TDD')
+"""
+
+SPLIT_HOURLY_BY_DUPLEX_SQL = """
+SELECT duplex, count(*) AS rows, count(DISTINCT cell) AS cells FROM hourly_counters GROUP BY duplex
+"""
+
+ALIGN_COUNTERS_WITH_SITES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM weekly_counters),
+inv AS (SELECT DISTINCT cell_name, cell_tech FROM site_cells WHERE snapshot_date = (SELECT max(snapshot_date) FROM site_cells)),
+k AS (SELECT r.* FROM r JOIN inv ON inv.cell_name = r.cell_name AND inv.cell_tech = r.cell_tech),
+cut AS (SELECT min(last) AS c FROM (SELECT cell_tech, max(week_date) AS last FROM k GROUP BY cell_tech))
+SELECT cell_name, cell_tech, week_date, site_id, total_data_traffic_dl_gb, total_voice_traffic_kerlangs
+FROM k WHERE week_date <= (SELECT c FROM cut)
+"""
