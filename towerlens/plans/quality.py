@@ -192,3 +192,78 @@ c AS (
   FROM p WHERE p.prev IS NOT NULL)
 SELECT week_date, new_cells, lost_cells, new_cells > 300 OR lost_cells > 200 AS flagged FROM c
 """
+
+_KPI_LIST = (
+    "total_voice_traffic_kerlangs, total_data_traffic_dl_gb, total_data_traffic_ul_gb, average_throughput_dl_kbps, "
+    "average_number_of_users_in_queue, average_prb_load_dl, average_active_users"
+)
+
+RANGE_VIOLATIONS_SQL = f"""
+WITH rules AS (
+  SELECT rule_id, feature, TRY_CAST(nullif(split_part(threshold, ':', 1), '') AS DOUBLE) AS lo,
+         TRY_CAST(nullif(split_part(threshold, ':', 2), '') AS DOUBLE) AS hi
+  FROM quality_rules WHERE "check" = 'range'),
+v AS (SELECT week_date, feature, x FROM weekly_counters UNPIVOT (x FOR feature IN ({_KPI_LIST})) WHERE NOT isnan(x)),
+j AS (SELECT r.rule_id, r.feature, v.week_date, v.x, r.lo, r.hi FROM v JOIN rules r USING (feature)),
+s AS (
+  SELECT rule_id, feature, week_date, 'min' AS bound, count(*) FILTER (WHERE x < lo) AS violations, min(x) FILTER (WHERE x < lo) AS extreme
+  FROM j WHERE lo IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT rule_id, feature, week_date, 'max', count(*) FILTER (WHERE x > hi), max(x) FILTER (WHERE x > hi)
+  FROM j WHERE hi IS NOT NULL GROUP BY ALL)
+SELECT rule_id, feature, week_date, bound, violations, extreme FROM s WHERE violations > 0
+"""
+
+PRESENCE_BY_SLICE_SQL = """
+WITH rules AS (SELECT rule_id, feature, CAST(threshold AS DOUBLE) AS thr, scope, slice_column, slice_values
+               FROM quality_rules WHERE "check" = 'presence'),
+w AS (SELECT *, row_number() OVER () AS rid FROM weekly_counters),
+j AS (
+  SELECT r.rule_id, r.thr, w.week_date,
+    CASE r.feature
+      WHEN 'cell_name' THEN w.cell_name IS NOT NULL WHEN 'cell_tech' THEN w.cell_tech IS NOT NULL
+      WHEN 'cell_band' THEN w.cell_band IS NOT NULL WHEN 'site_id' THEN w.site_id IS NOT NULL
+      WHEN 'total_voice_traffic_kerlangs' THEN coalesce(NOT isnan(w.total_voice_traffic_kerlangs), false)
+      WHEN 'total_data_traffic_dl_gb' THEN coalesce(NOT isnan(w.total_data_traffic_dl_gb), false)
+      WHEN 'total_data_traffic_ul_gb' THEN coalesce(NOT isnan(w.total_data_traffic_ul_gb), false)
+      WHEN 'average_throughput_dl_kbps' THEN coalesce(NOT isnan(w.average_throughput_dl_kbps), false)
+      WHEN 'average_number_of_users_in_queue' THEN coalesce(NOT isnan(w.average_number_of_users_in_queue), false)
+      WHEN 'average_prb_load_dl' THEN coalesce(NOT isnan(w.average_prb_load_dl), false)
+      WHEN 'average_active_users' THEN coalesce(NOT isnan(w.average_active_users), false)
+      ELSE false END AS present
+  FROM rules r, w
+  WHERE r.scope <> 'slice' OR list_contains(string_split(r.slice_values,
+      ','), CASE r.slice_column WHEN 'cell_tech' THEN w.cell_tech WHEN 'cell_band' THEN w.cell_band
+                                WHEN 'site_id' THEN w.site_id WHEN 'cell_name' THEN w.cell_name END))
+SELECT rule_id, week_date, count(*) AS rows, count(*) FILTER (WHERE present) AS present,
+  count(*) FILTER (WHERE present) / count(*) AS share, thr AS threshold,
+  CASE WHEN thr <= 1 THEN count(*) FILTER (WHERE present) / count(*) < thr ELSE count(*) FILTER (WHERE present) < thr END AS failed
+FROM j GROUP BY rule_id, week_date, thr
+"""
+
+CHECK_DOMAINS_SQL = """
+WITH rules AS (SELECT rule_id, feature, string_split(threshold, ',') AS allowed FROM quality_rules WHERE "check" = 'domain'),
+v AS (SELECT week_date, feature, x FROM weekly_counters UNPIVOT INCLUDE NULLS (x FOR feature IN (cell_name, cell_tech, cell_band, site_id))),
+j AS (SELECT r.rule_id, v.week_date, v.x, r.allowed FROM v JOIN rules r USING (feature)),
+g AS (
+  SELECT rule_id, week_date,
+    coalesce(list_sort(list_distinct(list(x) FILTER (WHERE x IS NOT NULL AND NOT list_contains(allowed, x)))), []) AS outside,
+    count(*) FILTER (WHERE x IS NULL) AS null_rows
+  FROM j GROUP BY rule_id, week_date)
+SELECT rule_id, week_date, outside, null_rows FROM g WHERE len(outside) > 0 OR null_rows > 0
+"""
+
+CHECK_DISTINCTNESS_SQL = """
+WITH rules AS (SELECT rule_id, feature, split_part(threshold, ':', 1) AS op, CAST(split_part(threshold, ':', 2) AS DOUBLE) AS b
+               FROM quality_rules WHERE "check" = 'distinctness'),
+v AS (SELECT week_date, feature, x FROM weekly_counters UNPIVOT INCLUDE NULLS (x FOR feature IN (cell_name, cell_tech, cell_band, site_id))),
+j AS (SELECT r.rule_id, r.op, r.b, v.week_date, v.x FROM v JOIN rules r USING (feature)),
+g AS (
+  SELECT rule_id, op, b, week_date, count(DISTINCT x) + max(CASE WHEN x IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+         count(*) AS rows
+  FROM j GROUP BY ALL),
+d AS (SELECT *, CASE WHEN distinct_values = 1 THEN 0.0 ELSE distinct_values / rows END AS distinctness FROM g)
+SELECT rule_id, week_date, distinct_values, rows, distinctness,
+  CASE op WHEN 'lt' THEN distinctness < b WHEN 'eq' THEN distinctness = b WHEN 'gt' THEN distinctness > b END AS passed
+FROM d
+"""
