@@ -269,3 +269,48 @@ cut AS (SELECT min(last) AS c FROM (SELECT cell_tech, max(week_date) AS last FRO
 SELECT cell_name, cell_tech, week_date, site_id, total_data_traffic_dl_gb, total_voice_traffic_kerlangs
 FROM k WHERE week_date <= (SELECT c FROM cut)
 """
+
+BUSY_HOUR_EXTRACT_SQL = """
+WITH h AS (SELECT DISTINCT * FROM hourly_counters),
+s AS (
+  SELECT *, CASE WHEN vendor = 'VENDOR_A' THEN coalesce(l_traffic_activeuser_dl_qci_2, 0) + coalesce(l_traffic_activeuser_dl_qci_3, 0)
+      + coalesce(l_traffic_activeuser_dl_qci_4, 0) + coalesce(l_traffic_activeuser_dl_qci_5, 0) + coalesce(l_traffic_activeuser_dl_qci_6, 0)
+      + coalesce(l_traffic_activeuser_dl_qci_7, 0) + coalesce(l_traffic_activeuser_dl_qci_8, 0) + coalesce(l_traffic_activeuser_dl_qci_9, 0)
+    WHEN vendor = 'VENDOR_B' THEN coalesce(dl_bufferusers_avg, 0) END AS score
+  FROM h),
+b AS (SELECT *, row_number() OVER (PARTITION BY cell ORDER BY score DESC NULLS LAST, hour_date, extract_ts DESC) AS rn FROM s)
+SELECT cell, hour_date, code_elt_enodeb AS enodeb, vendor, score, l_thrp_bits_dl AS dl_bits, l_thrp_bits_ul AS ul_bits,
+       round_even(l_chmeas_prb_dl_avail / 50, 0) * 50 AS prb_available
+FROM b WHERE rn = 1
+"""
+
+BUSIEST_CELL_PER_SECTOR_SQL = f"""
+WITH bh AS ({BUSY_HOUR_EXTRACT_SQL}),
+f AS (
+  SELECT bh.*, h.frequency_band FROM bh JOIN (SELECT DISTINCT cell, hour_date, extract_ts, frequency_band FROM hourly_counters) h
+    ON h.cell = bh.cell AND h.hour_date = bh.hour_date),
+x AS (SELECT *, regexp_extract(cell, '_([^_]*)$', 1) AS sector FROM f),
+r AS (SELECT *, row_number() OVER (PARTITION BY enodeb, sector, frequency_band ORDER BY dl_bits DESC NULLS LAST, cell) AS rn FROM x)
+SELECT DISTINCT enodeb, sector, frequency_band, cell, hour_date, dl_bits FROM r
+WHERE rn = 1 AND cell IN (SELECT cell_name FROM weekly_counters)
+"""
+
+SCALE_BUSY_HOUR_GROWTH_SQL = f"""
+WITH bh AS ({BUSY_HOUR_EXTRACT_SQL}),
+t AS (SELECT max(week_period) AS tw FROM weekly_counters),
+s AS (
+  SELECT cell_name,
+    sum(CASE WHEN isnan(total_data_traffic_dl_gb) THEN NULL ELSE total_data_traffic_dl_gb END) FILTER (WHERE week_period = (SELECT tw FROM t)) AS dl_t,
+    sum(CASE WHEN isnan(total_data_traffic_ul_gb) THEN NULL ELSE total_data_traffic_ul_gb END) FILTER (WHERE week_period = (SELECT tw FROM t)) AS ul_t,
+    sum(CASE WHEN isnan(total_data_traffic_dl_gb) THEN NULL ELSE total_data_traffic_dl_gb END) FILTER (WHERE week_period = (SELECT tw FROM t) - 100) AS dl_b,
+    sum(CASE WHEN isnan(total_data_traffic_ul_gb) THEN NULL ELSE total_data_traffic_ul_gb END) FILTER (WHERE week_period = (SELECT tw FROM t) - 100) AS ul_b,
+    count(*) FILTER (WHERE week_period = (SELECT tw FROM t)) AS n_t
+  FROM weekly_counters GROUP BY cell_name),
+r AS (
+  SELECT cell_name,
+    CASE WHEN dl_b IS NULL OR dl_b = 0 THEN coalesce(dl_t, 0) ELSE coalesce(dl_t, 0) / dl_b END AS rate_dl,
+    CASE WHEN ul_b IS NULL OR ul_b = 0 THEN 1.0 ELSE coalesce(ul_t, 0) / ul_b END AS rate_ul
+  FROM s WHERE n_t > 0)
+SELECT bh.cell, r.rate_dl, r.rate_ul, bh.dl_bits * r.rate_dl AS dl_bits_scaled, bh.ul_bits * r.rate_ul AS ul_bits_scaled
+FROM bh JOIN r ON r.cell_name = bh.cell
+"""

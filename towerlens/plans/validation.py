@@ -21,6 +21,7 @@ from towerlens.sources import tables as tb
 from towerlens.streaming.upsert import path_exists
 
 TABLE = "weekly_counters"
+NUMBERED_SCHEMA = va.REPORT_SCHEMA + ", anomaly_id string, batch_id string"
 
 
 def _rules(spark: SparkSession, data_dir: str) -> list[dq.Rule]:
@@ -71,7 +72,10 @@ def validate_counter_batch(
     report = va.anomaly_report(prev.unionByName(batch), rules, inventory).filter(F.col("week_date") == F.lit(week_d))
     numbered = va.number_anomalies(report, batch_id_of(F.col("week_date")))
     _write(numbered, f"{base}/anomalies")
-    anomalies = spark.read.parquet(f"{base}/anomalies").filter(F.col("batch_id") == F.lit(f"{TABLE}-{week_d:%Y%m%d}"))
+    # Read back with the report schema: a clean batch writes no data files.
+    anomalies = spark.read.schema(NUMBERED_SCHEMA).parquet(f"{base}/anomalies").filter(
+        F.col("batch_id") == F.lit(f"{TABLE}-{week_d:%Y%m%d}")
+    )
     examples = va.anomaly_examples(batch, anomalies, rules, inventory).withColumn(
         "batch_id", F.lit(f"{TABLE}-{week_d:%Y%m%d}")
     )
@@ -140,6 +144,7 @@ def stream_validate_counters(
         .start()
     )
     query.awaitTermination()
+    schema = NUMBERED_SCHEMA + ", stream_batch int"
     if not path_exists(spark, report_path):
-        return spark.createDataFrame([], va.REPORT_SCHEMA + ", batch_id string, anomaly_id string, stream_batch int")
-    return spark.read.parquet(report_path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(report_path)
