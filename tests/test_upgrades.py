@@ -60,3 +60,12 @@ def test_project_gain_rule(spark):
     assert rows[("S1", 200)] == pytest.approx(10.0 * (1 + 0.001 * 52))
     assert rows[("S2", 104)] == pytest.approx(5.0 * (1 + 0.5 / 52 * 52))
     assert len(rows) == 520
+
+
+def test_cluster_weekly_traffic(spark, medium_dir):
+    assert assert_same(upl.cluster_weekly_traffic(spark, medium_dir), medium_dir, upl.CLUSTER_WEEKLY_TRAFFIC_SQL) > 0
+
+
+def test_upgrade_event_window_features(spark, medium_dir, odd_dir):
+    assert_same(upl.upgrade_event_window_features(spark, medium_dir), medium_dir, upl.UPGRADE_EVENT_WINDOW_FEATURES_SQL)
+    assert_same(upl.upgrade_event_window_features(spark, odd_dir), odd_dir, upl.UPGRADE_EVENT_WINDOW_FEATURES_SQL)

@@ -243,3 +243,50 @@ FROM events e JOIN pw ON pw.site_id = e.site_id
  AND pw.week_date >= e.event_week - INTERVAL 56 DAY AND pw.week_date <= e.event_week - INTERVAL 7 DAY
 GROUP BY 1, 2, 3
 """
+
+
+def _cluster_sql() -> str:
+    from towerlens.plans.spatial import NEAREST_NEIGHBOUR_SITES_SQL
+
+    return f"""
+nn AS ({NEAREST_NEIGHBOUR_SITES_SQL}),
+cs AS (SELECT DISTINCT upper(trim(site_id)) AS cluster_site FROM events),
+mem AS (
+  SELECT cluster_site, cluster_site AS member FROM cs
+  UNION SELECT nn.site_id, nn.neighbour FROM nn JOIN cs ON cs.cluster_site = nn.site_id),
+r2 AS (
+  SELECT upper(trim(site_id)) AS member, week_date, cell_tech,
+         CASE WHEN isnan(total_data_traffic_dl_gb) THEN NULL ELSE total_data_traffic_dl_gb END AS d
+  FROM rows),
+j AS (SELECT mem.cluster_site, r2.* FROM r2 JOIN mem USING (member)),
+ct AS (
+  SELECT cluster_site, week_date, cell_tech AS tech, count(*) AS rows, sum(d) AS data_dl_gb FROM j
+  WHERE cell_tech IN ('3G', '4G') GROUP BY ALL
+  UNION ALL
+  SELECT cluster_site, week_date, 'ALL', count(*), sum(d) FROM j GROUP BY ALL)
+"""
+
+
+CLUSTER_WEEKLY_TRAFFIC_SQL = f"""
+WITH {PAST_UPGRADES_SQL}, {_cluster_sql()}
+SELECT * FROM ct
+"""
+
+UPGRADE_EVENT_WINDOW_FEATURES_SQL = f"""
+WITH {PAST_UPGRADES_SQL}, {_cluster_sql()},
+w AS (
+  SELECT e.site_id, e.event_week, (ct.week_date - e.event_week) // 7 AS rel, ct.data_dl_gb AS v
+  FROM events e JOIN ct ON ct.cluster_site = upper(trim(e.site_id)) AND ct.tech = 'ALL'
+   AND ct.week_date BETWEEN e.event_week - INTERVAL 56 DAY AND e.event_week + INTERVAL 84 DAY),
+f AS (
+  SELECT site_id, event_week,
+    count(v) FILTER (WHERE rel BETWEEN -8 AND -1) AS weeks_before,
+    avg(v) FILTER (WHERE rel BETWEEN -8 AND -1) AS mean_before,
+    stddev_samp(v) FILTER (WHERE rel BETWEEN -8 AND -1) AS std_before,
+    quantile_cont(v, 0.5) FILTER (WHERE rel BETWEEN -8 AND -1) AS median_before,
+    min(v) FILTER (WHERE rel BETWEEN -8 AND -1) AS min_before,
+    max(v) FILTER (WHERE rel BETWEEN -8 AND -1) AS max_before,
+    avg(v) FILTER (WHERE rel BETWEEN 9 AND 12) AS target
+  FROM w GROUP BY site_id, event_week)
+SELECT * FROM f WHERE weeks_before > 0 AND target IS NOT NULL
+"""
