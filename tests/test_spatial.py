@@ -97,10 +97,13 @@ def test_candidate_cell_locations_lists_each_cell_once(spark, medium_dir):
         assert names == sorted(set(names)) and len(names) == r.cells
 
 
-def test_population_is_conserved(spark, medium_dir):
-    grid = spatial.population_per_square(spark, medium_dir)
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_population_is_conserved(spark, data_root, sf):
+    # sf0.1 has settlements with holes, whose rings differ in length.
+    data = f"{data_root}/{sf}"
+    grid = spatial.population_per_square(spark, data)
     total = grid.agg(F.sum("population")).first()[0]
-    sett = spark.read.parquet(f"{medium_dir}/settlements.parquet").collect()
+    sett = spark.read.parquet(f"{data}/settlements.parquet").collect()
     expected = sum(
         (s.population or 0.0) * sp.polygon_area([list(r) for r in s.rings]) / s.area_settlement for s in sett
     )

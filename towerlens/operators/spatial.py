@@ -266,13 +266,22 @@ def overlap_area(rings: list, x0: float, y0: float, x1: float, y1: float) -> flo
     return max(0.0, outer - holes)
 
 
+def _rings(xs, ys, ids) -> list[list[dict]]:
+    """Rings rebuilt from flat coordinate arrays and their ring index."""
+    out: dict[int, list[dict]] = {}
+    for x, y, i in zip(xs, ys, ids):
+        out.setdefault(int(i), []).append({"x": float(x), "y": float(y)})
+    return [out[k] for k in sorted(out)]
+
+
 def _overlap_batches(batches):
     for pdf in batches:
+        rings = [_rings(xs, ys, ids) for xs, ys, ids in zip(pdf["_xs"], pdf["_ys"], pdf["_ids"])]
         areas = [
-            overlap_area(list(r), x0, y0, x0 + s, y0 + s)
-            for r, x0, y0, s in zip(pdf["rings"], pdf["min_x"], pdf["min_y"], pdf["side"])
+            overlap_area(r, x0, y0, x0 + s, y0 + s)
+            for r, x0, y0, s in zip(rings, pdf["min_x"], pdf["min_y"], pdf["side"])
         ]
-        shape = [polygon_area(list(r)) for r in pdf["rings"]]
+        shape = [polygon_area(r) for r in rings]
         yield pd.DataFrame(
             {
                 "settlement_id": pdf["settlement_id"],
@@ -329,7 +338,16 @@ def population_grid(settlements: DataFrame, side: float = 5000.0) -> DataFrame:
     cand = pts.withColumn("gx", F.explode(F.sequence(gx0, gx1))).withColumn("gy", F.explode(F.sequence(gy0, gy1)))
     cand = cand.withColumn("min_x", F.col("x0") + F.col("gx") * side).withColumn("min_y", F.col("y0") + F.col("gy") * side)
     cand = cand.withColumn("side", F.lit(float(side)))
-    cand = cand.select("settlement_id", "population", "area_settlement", "rings", "gx", "gy", "min_x", "min_y", "side")
+    # Rings travel as flat coordinate arrays with a ring index: ragged nested
+    # arrays do not convert to pandas, flat ones do.
+    cand = cand.withColumns(
+        {
+            "_xs": F.flatten(F.transform("rings", lambda r: F.transform(r, lambda p: p["x"]))),
+            "_ys": F.flatten(F.transform("rings", lambda r: F.transform(r, lambda p: p["y"]))),
+            "_ids": F.flatten(F.transform("rings", lambda r, i: F.transform(r, lambda p: i))),
+        }
+    )
+    cand = cand.select("settlement_id", "population", "area_settlement", "_xs", "_ys", "_ids", "gx", "gy", "min_x", "min_y", "side")
     schema = T.StructType(
         [
             T.StructField("settlement_id", T.LongType()),

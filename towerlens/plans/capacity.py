@@ -26,7 +26,7 @@ from towerlens.plans import economics as ec
 from towerlens.plans import upgrades as upl
 from towerlens.session import job_folder, output_root
 from towerlens.sources import tables as tb
-from towerlens.sources.sinks import write_table
+from towerlens.sources.sinks import cut_lineage, write_table
 
 UPGRADE_WEEK = "2024-06-03"
 WACC = 0.10
@@ -52,8 +52,11 @@ def _members(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame
 
 
 def _features(spark: SparkSession, data_dir: str, events: DataFrame, training: bool) -> DataFrame:
+    """Feature rows of the given events; the small event and membership tables are checkpointed
+    so the counter scan is not re-planned through their windows in every branch."""
     rows = tb.clean_counters(tb.weekly(spark, data_dir))
-    members = _members(spark, data_dir, events)
+    events = cut_lineage(events)
+    members = cut_lineage(_members(spark, data_dir, events))
     traffic = up.cluster_traffic(rows, members)
     stats = up.window_features(events.select("site_id", "event_week"), traffic, require_target=training)
     cap = up.capacity_before(rows, events.select("site_id", "event_week"))
@@ -77,7 +80,8 @@ def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_uplift(spark: SparkSession, data_dir: str) -> tuple[PipelineModel | None, DataFrame]:
     """The uplift model fitted on the training split, and the training rows tagged with their split."""
     rows = training_rows(spark, data_dir).withColumn("split", F.when(ul.is_test(["site_id", "event_week"]), "test").otherwise("train"))
-    rows = rows.cache()
+    # A reliable checkpoint: the model fit and its metrics start from stored rows, not the whole lineage.
+    rows = cut_lineage(rows)
     train = rows.filter(F.col("split") == "train")
     if train.limit(2).count() < 2:
         return None, rows
@@ -141,7 +145,7 @@ def score_upgrade_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "site_id string, choice string, event_week date, mean_before double, prediction double, uplift double"
     if model is None:
         return spark.createDataFrame([], schema)
-    feats = scoring_rows(spark, data_dir)
+    feats = cut_lineage(scoring_rows(spark, data_dir))
     plan = planned_upgrades(spark, data_dir).select("site_id", "event_week", "choice")
     scored = model.transform(feats).join(plan, on=["site_id", "event_week"])
     mean_before = F.when(F.col("mean_before") == ul.MISSING, F.lit(0.0)).otherwise(F.col("mean_before"))
