@@ -58,8 +58,10 @@ def _features(spark: SparkSession, data_dir: str, events: DataFrame, training: b
     events = cut_lineage(events)
     members = cut_lineage(_members(spark, data_dir, events))
     traffic = up.cluster_traffic(rows, members)
-    stats = up.window_features(events.select("site_id", "event_week"), traffic, require_target=training)
-    cap = up.capacity_before(rows, events.select("site_id", "event_week"))
+    # Two planned bands of one site in one week share their window: statistics are per (site, week).
+    keys = events.select("site_id", "event_week").distinct()
+    stats = up.window_features(keys, traffic, require_target=training)
+    cap = up.capacity_before(rows, keys)
     feats = ul.assemble(events.select("site_id", "event_week", "bands", "techs"), stats, cap)
     if training:
         feats = feats.filter(F.col("target").isNotNull() & (F.col("weeks_before") > 0))
@@ -146,8 +148,8 @@ def score_upgrade_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return spark.createDataFrame([], schema)
     feats = cut_lineage(scoring_rows(spark, data_dir))
-    plan = planned_upgrades(spark, data_dir).select("site_id", "event_week", "choice")
-    scored = model.transform(feats).join(plan, on=["site_id", "event_week"])
+    # A planned event adds exactly its chosen band.
+    scored = model.transform(feats).withColumn("choice", F.col("bands")[0])
     mean_before = F.when(F.col("mean_before") == ul.MISSING, F.lit(0.0)).otherwise(F.col("mean_before"))
     out = scored.withColumn("mean_before", mean_before).withColumn(
         "uplift", F.greatest(F.lit(0.0), F.col("prediction") - F.col("mean_before"))
@@ -227,8 +229,9 @@ def value_upgrades(spark: SparkSession, data_dir: str, rate: float = WACC, years
         regions, on=site_key("site_id") == F.col("site"), how="left"
     ).drop("site")
     rates = upl.growth_rates(upl.regional_traffic_trend(spark, data_dir))
-    gains = upl.project_gain(uplift.select("site_id", "event_week", "uplift", "region"), rates)
-    priced = ec.price_gain(gains, tb.read(spark, data_dir, "unit_prices"))
+    keys = ("site_id", "event_week", "choice")
+    gains = upl.project_gain(uplift.select(*keys, "uplift", "region"), rates, keys=keys)
+    priced = ec.price_gain(gains, tb.read(spark, data_dir, "unit_prices"), keys=keys)
     priced = priced.withColumn("t", F.col("year") - F.year("event_week") + 1).filter(F.col("t").between(1, years))
     rural = (
         tb.newest_snapshot(cells).groupBy(site_key("site_id").alias("site")).agg(F.max((F.col("area_type") == "RURAL").cast("int")).alias("rural"))
@@ -237,10 +240,10 @@ def value_upgrades(spark: SparkSession, data_dir: str, rate: float = WACC, years
     plan = scored.select("site_id", "event_week", "choice").join(F.broadcast(costs), on=F.col("choice") == F.col("band"), how="left")
     plan = plan.join(rural, on=site_key("site_id") == F.col("site"), how="left").drop("site")
     plan = plan.withColumn("opex", F.when(F.col("rural") == 1, F.col("yearly_rural_opex")).otherwise(F.col("yearly_urban_opex")))
-    per_year = priced.groupBy("site_id", "event_week").agg(
+    per_year = priced.groupBy(*keys).agg(
         *[F.sum(F.when(F.col("t") == t, F.col("revenue"))).alias(f"_r{t}") for t in range(1, years + 1)]
     )
-    out = plan.join(per_year, on=["site_id", "event_week"], how="left")
+    out = plan.join(per_year, on=list(keys), how="left")
     margin = [F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) * (1 - ec.COMMISSION) for t in range(1, years + 1)]
     flows = F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *[m - F.coalesce(F.col("opex"), F.lit(0.0)) for m in margin])
     revenue = sum((F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) for t in range(1, years + 1)), F.lit(0.0))

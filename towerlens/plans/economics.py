@@ -222,15 +222,13 @@ def monthly_revenue_charges(
     )
 
 
-def price_gain(gains: DataFrame, prices: DataFrame) -> DataFrame:
+def price_gain(gains: DataFrame, prices: DataFrame, keys: tuple[str, ...] = ("site_id", "event_week")) -> DataFrame:
     """Yearly sums of weekly GB gains and their revenue at that year's data price; unknown years earn 0."""
     yearly = gains.withColumn("year", F.year("week_date").cast("int"))
     # unit_prices holds one row per calendar year, so it is broadcast.
     priced = yearly.join(F.broadcast(prices.select("year", "ppm_data")), on="year", how="left")
     revenue = F.coalesce(F.col("gain") * MB_PER_GB * F.col("ppm_data"), F.lit(0.0))
-    return priced.groupBy("site_id", "event_week", "year").agg(
-        F.sum("gain").alias("gain_gb"), F.sum(revenue).alias("revenue")
-    )
+    return priced.groupBy(*keys, "year").agg(F.sum("gain").alias("gain_gb"), F.sum(revenue).alias("revenue"))
 
 
 def _priced_gains(spark: SparkSession, data_dir: str) -> DataFrame:

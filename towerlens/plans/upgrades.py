@@ -159,7 +159,9 @@ def growth_rates(trend: DataFrame, cap: float = MAX_WEEKLY_GROWTH) -> DataFrame:
     return trend.select("region", g.alias("g"))
 
 
-def project_gain(uplift: DataFrame, rates: DataFrame, weeks: int = PROJECTION_WEEKS) -> DataFrame:
+def project_gain(
+    uplift: DataFrame, rates: DataFrame, weeks: int = PROJECTION_WEEKS, keys: tuple[str, ...] = ("site_id", "event_week")
+) -> DataFrame:
     """Weekly gain over ``weeks`` weeks after each event: 0 while quiet, then uplift grown by its region's rate.
 
     ``uplift`` has site_id, event_week, uplift and region (null for GLOBAL);
@@ -173,8 +175,7 @@ def project_gain(uplift: DataFrame, rates: DataFrame, weeks: int = PROJECTION_WE
     n = F.greatest(F.lit(0), F.least(F.col("w"), F.lit(GROWTH_TO_WEEK)) - GROWTH_FROM_WEEK)
     gain = F.when(F.col("w") <= QUIET_WEEKS, F.lit(0.0)).otherwise(F.col("uplift") * (1 + F.col("_rate") * n))
     return out.select(
-        "site_id",
-        "event_week",
+        *keys,
         F.col("w").cast("int"),
         F.date_add("event_week", F.col("w") * 7).alias("week_date"),
         gain.alias("gain"),
