@@ -69,3 +69,13 @@ def test_cluster_weekly_traffic(spark, medium_dir):
 def test_upgrade_event_window_features(spark, medium_dir, odd_dir):
     assert_same(upl.upgrade_event_window_features(spark, medium_dir), medium_dir, upl.UPGRADE_EVENT_WINDOW_FEATURES_SQL)
     assert_same(upl.upgrade_event_window_features(spark, odd_dir), odd_dir, upl.UPGRADE_EVENT_WINDOW_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (upl.past_upgrade_configuration, upl.PAST_UPGRADE_CONFIGURATION_SQL),
+    (upl.upgrade_typology, upl.UPGRADE_TYPOLOGY_SQL),
+    (upl.interfering_upgrades, upl.INTERFERING_UPGRADES_SQL),
+], ids=["past_upgrade_configuration", "upgrade_typology", "interfering_upgrades"])
+def test_upgrade_jobs_match_sql(spark, data_root, odd_dir, job, sql):
+    for data in (f"{data_root}/sf0.01", f"{data_root}/sf0.1", odd_dir):
+        assert_same(job(spark, data), data, sql)

@@ -291,3 +291,58 @@ f AS (
   FROM w GROUP BY site_id, event_week)
 SELECT * FROM f WHERE weeks_before > 0 AND target IS NOT NULL
 """
+
+
+PAST_UPGRADE_CONFIGURATION_SQL = f"""
+WITH {PAST_UPGRADES_SQL},
+k AS (
+  SELECT e.site_id, e.event_week, r.cell_band AS band,
+    count(DISTINCT r.cell_name) FILTER (WHERE r.week_date = e.event_week - INTERVAL 7 DAY) AS before,
+    count(DISTINCT r.cell_name) FILTER (WHERE r.week_date = e.event_week) AS cells_after
+  FROM events e JOIN rows r ON r.site_id = e.site_id
+   AND (r.week_date = e.event_week OR r.week_date = e.event_week - INTERVAL 7 DAY)
+  GROUP BY ALL)
+SELECT site_id, event_week, band, cells_after FROM k WHERE cells_after > before AND before = 0
+"""
+
+
+def _typology_sql() -> str:
+    return f"""
+WITH {PAST_UPGRADES_SQL}, {_cluster_sql()},
+fs AS (SELECT upper(trim(site_id)) AS member, cell_tech, cell_band, min(week_date) AS first FROM rows GROUP BY ALL),
+p AS (
+  SELECT e.site_id, e.event_week,
+    count(DISTINCT struct_pack(m := fs.member, b := fs.cell_band)) FILTER (WHERE fs.cell_tech = '3G') AS pairs_3g,
+    count(DISTINCT struct_pack(m := fs.member, b := fs.cell_band)) FILTER (WHERE fs.cell_tech = '4G') AS pairs_4g
+  FROM events e JOIN mem ON mem.cluster_site = upper(trim(e.site_id)) JOIN fs ON fs.member = mem.member
+  WHERE fs.first < e.event_week GROUP BY ALL),
+nb AS (SELECT cluster_site, count(*) AS n FROM mem WHERE member <> cluster_site GROUP BY cluster_site)
+SELECT e.site_id, e.event_week, coalesce(p.pairs_3g, 0) AS pairs_3g, coalesce(p.pairs_4g, 0) AS pairs_4g,
+       coalesce(nb.n, 0) AS neighbours
+FROM events e LEFT JOIN p ON p.site_id = e.site_id AND p.event_week = e.event_week
+LEFT JOIN nb ON nb.cluster_site = upper(trim(e.site_id))
+"""
+
+
+UPGRADE_TYPOLOGY_SQL = _typology_sql()
+
+
+def _interfering_sql() -> str:
+    from towerlens.plans.spatial import SITE_POINTS_SQL, _hav
+
+    return f"""
+WITH {PAST_UPGRADES_SQL}, {SITE_POINTS_SQL},
+pairs AS (
+  SELECT a.site AS s, b.site AS n, {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS km
+  FROM site_points a, site_points b WHERE a.site <> b.site),
+r AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY km, n) AS rk FROM pairs WHERE km > 0),
+c AS (
+  SELECT e.site_id, e.event_week, r.n AS neighbour, r.km, list_has_any(e.bands, ['L700', 'L800', 'U900']) AS low
+  FROM events e JOIN r ON r.s = upper(trim(e.site_id)) WHERE r.rk <= 2)
+SELECT DISTINCT c.site_id, c.event_week, c.neighbour, e2.event_week AS neighbour_week
+FROM c JOIN events e2 ON upper(trim(e2.site_id)) = c.neighbour
+WHERE (CASE WHEN c.low THEN c.km < 3.5 ELSE c.km < 2 END) AND abs(e2.event_week - c.event_week) <= 56
+"""
+
+
+INTERFERING_UPGRADES_SQL = _interfering_sql()
