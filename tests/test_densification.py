@@ -55,3 +55,13 @@ def test_launch_week_counts_gaps_as_silent(spark):
     assert got["A"] == (d0 + dt.timedelta(days=35), True)
     assert got["B"] == (d0 + dt.timedelta(days=28), True)
     assert got["C"] == (d0, False)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (dn.event_aligned_neighbour_panel, dn.EVENT_ALIGNED_NEIGHBOUR_PANEL_SQL),
+    (dn.launch_target, dn.LAUNCH_TARGET_SQL),
+    (dn.new_site_before_after, dn.NEW_SITE_BEFORE_AFTER_SQL),
+], ids=["event_aligned_neighbour_panel", "launch_target", "new_site_before_after"])
+def test_launch_jobs_match_sql(spark, large_dir, odd_dir, job, sql):
+    assert assert_same(job(spark, large_dir), large_dir, sql) > 0
+    assert_same(job(spark, odd_dir), odd_dir, sql)

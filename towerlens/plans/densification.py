@@ -52,7 +52,8 @@ FROM span s LEFT JOIN z USING (site_id)
 def _launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launched sites by site key, with their launch week."""
     lw = site_launch_week(spark, data_dir).filter("launched")
-    return lw.select(site_key("site_id").alias("site"), "launch_week").dropDuplicates(["site"])
+    # Raw ids that fold to one site key keep their earliest launch week.
+    return lw.groupBy(site_key("site_id").alias("site")).agg(F.min("launch_week").alias("launch_week"))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +189,66 @@ SELECT launch_site, tech, rank, neighbour, distance FROM r WHERE rank <= 7
 """
 
 
+_LAUNCHES_SQL = f"""
+lw AS (SELECT upper(trim(site_id)) AS site, min(launch_week) AS launch_week FROM ({SITE_LAUNCH_WEEK_SQL}) WHERE launched GROUP BY 1)
+"""
+
+EVENT_ALIGNED_NEIGHBOUR_PANEL_SQL = f"""
+WITH ln AS ({LAUNCH_NEIGHBOURS_PER_TECH_SQL}), {_LAUNCHES_SQL}, {sp_sql.SITE_POINTS_SQL},
+g AS (
+  SELECT DISTINCT launch_site, member FROM (
+    SELECT launch_site, neighbour AS member FROM ln
+    UNION ALL SELECT lw.site, lw.site FROM lw JOIN site_points p ON p.site = lw.site)),
+g2 AS (SELECT g.*, lw.launch_week FROM g JOIN lw ON lw.site = g.launch_site),
+wk AS (
+  SELECT upper(trim(site_id)) AS site, week_date,
+         sum(CASE WHEN isnan(total_data_traffic_dl_gb) THEN NULL ELSE total_data_traffic_dl_gb END) AS v
+  FROM (SELECT DISTINCT * FROM weekly_counters) GROUP BY 1, 2),
+p AS (
+  SELECT g2.launch_site, g2.member, CAST(t.rel AS INTEGER) AS rel_week, coalesce(wk.v, 0.0) AS data_dl_gb
+  FROM g2 CROSS JOIN range(-8, 21) t(rel)
+  LEFT JOIN wk ON wk.site = g2.member AND wk.week_date = g2.launch_week + CAST(7 * t.rel AS INTEGER)),
+live AS (SELECT * FROM p WHERE (launch_site, member) IN (
+  SELECT launch_site, member FROM p GROUP BY ALL HAVING max(abs(data_dl_gb)) <> 0)),
+ok AS (
+  SELECT launch_site FROM live GROUP BY launch_site
+  HAVING bool_or(member = launch_site) AND bool_or(member <> launch_site))
+SELECT launch_site, member, rel_week, data_dl_gb FROM live WHERE launch_site IN (SELECT launch_site FROM ok)
+"""
+
+LAUNCH_TARGET_SQL = f"""
+WITH panel AS ({EVENT_ALIGNED_NEIGHBOUR_PANEL_SQL})
+SELECT launch_site, avg(data_dl_gb) AS target FROM panel
+WHERE member = launch_site AND rel_week BETWEEN 16 AND 20 GROUP BY launch_site HAVING avg(data_dl_gb) <> 0
+"""
+
+NEW_SITE_BEFORE_AFTER_SQL = f"""
+WITH {_LAUNCHES_SQL}, {sp_sql.SITE_POINTS_SQL},
+pairs AS (
+  SELECT a.site AS s, b.site AS n, {sp_sql._hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS km
+  FROM site_points a, site_points b WHERE a.site <> b.site),
+nb AS (
+  SELECT s, n FROM (SELECT *, row_number() OVER (PARTITION BY s ORDER BY km, n) AS rk FROM pairs WHERE km > 0 AND km < 10)
+  WHERE rk <= 2),
+wk AS (
+  SELECT upper(trim(site_id)) AS site, week_date,
+    sum(CASE WHEN isnan(total_data_traffic_dl_gb) THEN NULL ELSE total_data_traffic_dl_gb END) AS data,
+    sum(CASE WHEN isnan(total_voice_traffic_kerlangs) THEN NULL ELSE total_voice_traffic_kerlangs END) AS voice
+  FROM (SELECT DISTINCT * FROM weekly_counters) GROUP BY 1, 2),
+h AS (
+  SELECT lw.site AS launch_site, (wk.week_date - lw.launch_week) // 7 AS rel, sum(wk.data) AS data, sum(wk.voice) AS voice
+  FROM lw JOIN nb ON nb.s = lw.site JOIN wk ON wk.site = nb.n
+  WHERE (wk.week_date - lw.launch_week) // 7 BETWEEN -8 AND -1 OR (wk.week_date - lw.launch_week) // 7 BETWEEN 4 AND 11
+  GROUP BY 1, 2),
+l AS (SELECT launch_site, rel, 'data' AS kpi, data AS v FROM h UNION ALL SELECT launch_site, rel, 'voice', voice FROM h),
+a AS (
+  SELECT launch_site, kpi, avg(v) FILTER (WHERE rel < 0) AS before, avg(v) FILTER (WHERE rel > 0) AS after,
+         count(v) FILTER (WHERE rel < 0) AS nb, count(v) FILTER (WHERE rel > 0) AS na
+  FROM l GROUP BY ALL)
+SELECT launch_site, kpi, before, after FROM a WHERE nb > 0 AND na > 0
+"""
+
+
 def new_site_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-site training rows split into train and test, holding out 20% of each Doane target bin."""
     rows = launch_target(spark, data_dir).filter(F.col("target") <= TARGET_CAP)
