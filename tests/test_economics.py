@@ -93,3 +93,14 @@ def test_ranked_running_total_matches_a_single_sort(spark):
         total += v
         assert (row.rank, row.k) == (i, k)
         assert row.running_total == pytest.approx(total)
+
+
+@pytest.mark.parametrize("name", ["project_upgrade_gain", "price_upgrade_gain", "split_box_mobile", "yearly_gain_growth"])
+def test_gain_chain_matches_sql(spark, medium_dir, odd_dir, name):
+    from towerlens.plans import upgrades as upl
+
+    mod = upl if name == "project_upgrade_gain" else ec
+    job = getattr(mod, name)
+    sql = getattr(mod, name.upper() + "_SQL")
+    assert assert_same(job(spark, medium_dir), medium_dir, sql) > 0
+    assert_same(job(spark, odd_dir), odd_dir, sql)

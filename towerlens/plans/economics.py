@@ -272,3 +272,35 @@ def yearly_gain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year percentage change of the total projected revenue gain."""
     totals = _priced_gains(spark, data_dir).groupBy("year").agg(F.sum("revenue").alias("total"))
     return yearly_growth(totals).select("year", "total", "growth_pct")
+
+
+def _priced_sql() -> str:
+    from towerlens.plans.upgrades import PROJECT_UPGRADE_GAIN_SQL
+
+    return f"""
+pg AS ({PROJECT_UPGRADE_GAIN_SQL}),
+pr AS (
+  SELECT pg.site_id, pg.event_week, CAST(year(pg.week_date) AS INTEGER) AS year, sum(pg.gain) AS gain_gb,
+         sum(coalesce(pg.gain * 1024 * u.ppm_data, 0.0)) AS revenue
+  FROM pg LEFT JOIN unit_prices u ON u.year = year(pg.week_date)
+  GROUP BY pg.site_id, pg.event_week, year(pg.week_date))
+"""
+
+
+PRICE_UPGRADE_GAIN_SQL = f"""
+WITH {_priced_sql()}
+SELECT site_id, event_week, year, gain_gb, revenue FROM pr
+"""
+
+SPLIT_BOX_MOBILE_SQL = f"""
+WITH {_priced_sql()}
+SELECT pr.site_id, pr.event_week, pr.year, pr.gain_gb * u.weight_box AS box_gb, pr.gain_gb * u.weight_mobile AS mobile_gb
+FROM pr LEFT JOIN unit_prices u ON u.year = pr.year
+"""
+
+YEARLY_GAIN_GROWTH_SQL = f"""
+WITH {_priced_sql()},
+t AS (SELECT year, sum(revenue) AS total FROM pr GROUP BY year),
+l AS (SELECT year, total, lag(total) OVER (ORDER BY year) AS prev FROM t)
+SELECT year, total, CASE WHEN prev <> 0 THEN 100.0 * (total - prev) / prev END AS growth_pct FROM l
+"""

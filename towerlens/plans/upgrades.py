@@ -346,3 +346,22 @@ WHERE (CASE WHEN c.low THEN c.km < 3.5 ELSE c.km < 2 END) AND abs(e2.event_week
 
 
 INTERFERING_UPGRADES_SQL = _interfering_sql()
+
+
+PROJECT_UPGRADE_GAIN_SQL = f"""
+WITH f AS ({UPGRADE_EVENT_WINDOW_FEATURES_SQL}),
+tr AS ({REGIONAL_TRAFFIC_TREND_SQL}),
+reg AS (
+  SELECT upper(trim(site_id)) AS site, min(region) AS region FROM site_cells
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM site_cells) AND region IS NOT NULL GROUP BY 1),
+g AS (SELECT region, CASE WHEN intercept <> 0 AND slope IS NOT NULL THEN least(slope / intercept, 0.5 / 52) END AS g FROM tr),
+u AS (
+  SELECT f.site_id, f.event_week, greatest(0.0, f.target - f.mean_before) AS uplift, reg.region
+  FROM f LEFT JOIN reg ON reg.site = upper(trim(f.site_id))),
+r AS (
+  SELECT u.*, coalesce(g1.g, (SELECT g FROM g WHERE region = 'GLOBAL'), 0.0) AS rate
+  FROM u LEFT JOIN g g1 ON g1.region = u.region)
+SELECT site_id, event_week, CAST(t.w AS INTEGER) AS w, CAST(event_week + CAST(7 * t.w AS INTEGER) AS DATE) AS week_date,
+  CASE WHEN t.w <= 8 THEN 0.0 ELSE uplift * (1 + rate * greatest(0, least(t.w, 104) - 52)) END AS gain
+FROM r CROSS JOIN range(1, 261) t(w)
+"""
