@@ -115,3 +115,12 @@ def test_sites_cells_per_square_counts_every_point_once(spark, medium_dir):
     grid = spatial.sites_cells_per_square(spark, medium_dir)
     assert grid.filter("sites > 0").count() > 0
     assert grid.select("gy", "gx").distinct().count() == grid.count()
+
+
+@pytest.mark.parametrize("job, sql, json_cols", [
+    (spatial.sites_cells_per_square, spatial.SITES_CELLS_PER_SQUARE_SQL, ()),
+    (spatial.candidate_cell_locations, spatial.CANDIDATE_CELL_LOCATIONS_SQL, ("cells_json",)),
+], ids=["sites_cells_per_square", "candidate_cell_locations"])
+def test_grid_and_candidate_jobs_match_sql(spark, medium_dir, odd_dir, job, sql, json_cols):
+    assert assert_same(job(spark, medium_dir), medium_dir, sql, json_cols=json_cols) > 0
+    assert_same(job(spark, odd_dir), odd_dir, sql, json_cols=json_cols)

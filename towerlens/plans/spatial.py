@@ -298,3 +298,36 @@ def coverage_grid_report(spark: SparkSession, data_dir: str, step_deg: str = GRI
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("tech", "gy", "gx", "sites", "cells", "vendors")
+
+
+SITES_CELLS_PER_SQUARE_SQL = """
+WITH r AS (
+  SELECT CAST(latitude AS DECIMAL(24, 12)) AS y, CAST(longitude AS DECIMAL(24, 12)) AS x, upper(trim(site_id)) AS site, cell_name
+  FROM site_cells
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM site_cells) AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND cell_tech = '4G'),
+o AS (SELECT floor(min(y) / 0.05) * 0.05 AS y0, floor(min(x) / 0.05) * 0.05 AS x0, max(y) AS y1, max(x) AS x1 FROM r),
+dims AS (SELECT y0, x0, CAST(floor((y1 - y0) / 0.05) + 1 AS INTEGER) AS ny, CAST(floor((x1 - x0) / 0.05) + 1 AS INTEGER) AS nx FROM o),
+p AS (SELECT r.*, (r.y - d.y0) / 0.05 AS fy, (r.x - d.x0) / 0.05 AS fx FROM r, dims d),
+c AS (
+  SELECT CAST(floor(fy) AS INTEGER) AS gy, CAST(floor(fx) AS INTEGER) AS gx, count(DISTINCT site) AS sites,
+         count(DISTINCT cell_name) AS cells
+  FROM p WHERE fy <> floor(fy) AND fx <> floor(fx) GROUP BY 1, 2),
+g AS (SELECT CAST(a.i AS INTEGER) AS gy, CAST(b.j AS INTEGER) AS gx FROM dims, range(0, dims.ny) a(i), range(0, dims.nx) b(j))
+SELECT g.gy, g.gx, coalesce(c.sites, 0) AS sites, coalesce(c.cells, 0) AS cells FROM g LEFT JOIN c USING (gy, gx)
+"""
+
+CANDIDATE_CELL_LOCATIONS_SQL = f"""
+WITH {CANDIDATE_CELLS_SQL},
+co AS (
+  SELECT cell_name AS cell, min(struct_pack(la := latitude, lo := longitude)) AS p FROM site_cells
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM site_cells) AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY cell_name),
+j AS (SELECT cc.candidate_id, cc.cell, co.p.la AS latitude, co.p.lo AS longitude FROM cand_cells cc LEFT JOIN co ON co.cell = cc.cell),
+a AS (
+  SELECT candidate_id, CAST(count(*) AS INTEGER) AS cells,
+         to_json(list({{'cell': cell, 'latitude': latitude, 'longitude': longitude}} ORDER BY cell)) AS cells_json
+  FROM j GROUP BY candidate_id)
+SELECT c.site_id AS candidate_id, coalesce(a.cells, 0) AS cells, coalesce(a.cells_json, '[]') AS cells_json
+FROM candidate_sites c LEFT JOIN a ON a.candidate_id = c.site_id
+"""
