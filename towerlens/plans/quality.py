@@ -267,3 +267,11 @@ SELECT rule_id, week_date, distinct_values, rows, distinctness,
   CASE op WHEN 'lt' THEN distinctness < b WHEN 'eq' THEN distinctness = b WHEN 'gt' THEN distinctness > b END AS passed
 FROM d
 """
+
+CHECK_NEW_COLUMNS_SQL = """
+WITH named AS (
+  SELECT DISTINCT trim(f) AS c FROM quality_rules, unnest(string_split(feature, ',')) AS t(f)
+  UNION SELECT slice_column FROM quality_rules WHERE slice_column IS NOT NULL)
+SELECT column_name FROM (DESCRIBE weekly_counters)
+WHERE column_name NOT IN (SELECT c FROM named WHERE c IS NOT NULL AND c <> '*')
+"""
