@@ -275,3 +275,24 @@ WITH named AS (
 SELECT column_name FROM (DESCRIBE weekly_counters)
 WHERE column_name NOT IN (SELECT c FROM named WHERE c IS NOT NULL AND c <> '*')
 """
+
+CHECK_COLUMN_TYPES_SQL = f"""
+WITH r AS (SELECT rule_id, feature, threshold AS declared FROM quality_rules WHERE "check" = 'type'),
+d AS (
+  SELECT column_name,
+    CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'SMALLINT' THEN 'smallint'
+      WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date'
+      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS stored
+  FROM (DESCRIBE weekly_counters)),
+v AS (SELECT feature, x FROM weekly_counters UNPIVOT (x FOR feature IN ({_KPI_LIST})) WHERE NOT isnan(x)),
+o AS (SELECT feature, count(DISTINCT x) FILTER (WHERE x <> floor(x)) AS n FROM v GROUP BY feature),
+j AS (
+  SELECT r.rule_id, r.feature, r.declared, coalesce(d.stored, 'missing') AS stored_type,
+    CASE WHEN trim(r.declared) = 'int' AND d.stored IN ('double', 'float') THEN coalesce(o.n, 0) ELSE 0 END AS offenders,
+    CASE WHEN d.stored IS NULL THEN false
+         WHEN trim(r.declared) = 'int' THEN d.stored IN ('int', 'bigint', 'smallint', 'tinyint', 'double', 'float')
+         WHEN trim(r.declared) = 'float' THEN d.stored IN ('int', 'bigint', 'smallint', 'tinyint', 'double', 'float')
+         WHEN trim(r.declared) = 'str' THEN d.stored = 'string' ELSE false END AS ok
+  FROM r LEFT JOIN d ON d.column_name = r.feature LEFT JOIN o ON o.feature = r.feature)
+SELECT rule_id, feature, declared, stored_type, offenders, ok AND offenders = 0 AS conforms FROM j
+"""
