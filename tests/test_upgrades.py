@@ -79,3 +79,8 @@ def test_upgrade_event_window_features(spark, medium_dir, odd_dir):
 def test_upgrade_jobs_match_sql(spark, data_root, odd_dir, job, sql):
     for data in (f"{data_root}/sf0.01", f"{data_root}/sf0.1", odd_dir):
         assert_same(job(spark, data), data, sql)
+
+
+def test_traffic_per_added_band(spark, data_root, odd_dir):
+    for data in (f"{data_root}/sf0.1", odd_dir):
+        assert_same(upl.traffic_per_added_band(spark, data), data, upl.TRAFFIC_PER_ADDED_BAND_SQL)

@@ -365,3 +365,38 @@ SELECT site_id, event_week, CAST(t.w AS INTEGER) AS w, CAST(event_week + CAST(7
   CASE WHEN t.w <= 8 THEN 0.0 ELSE uplift * (1 + rate * greatest(0, least(t.w, 104) - 52)) END AS gain
 FROM r CROSS JOIN range(1, 261) t(w)
 """
+
+
+TRAFFIC_PER_ADDED_BAND_SQL = f"""
+WITH {PAST_UPGRADES_SQL},
+k AS (
+  SELECT e.site_id, e.event_week, r.cell_band AS band,
+    count(DISTINCT r.cell_name) FILTER (WHERE r.week_date = e.event_week - INTERVAL 7 DAY) AS before,
+    count(DISTINCT r.cell_name) FILTER (WHERE r.week_date = e.event_week) AS cells_after
+  FROM events e JOIN rows r ON r.site_id = e.site_id
+   AND (r.week_date = e.event_week OR r.week_date = e.event_week - INTERVAL 7 DAY)
+  GROUP BY ALL),
+added AS (SELECT site_id, event_week, band FROM k WHERE cells_after > before AND before = 0),
+cb AS (
+  SELECT site_id, cell_name, min(week_date) AS start, list_distinct(list(cell_band)) AS bands
+  FROM rows WHERE site_id IS NOT NULL GROUP BY 1, 2),
+old AS (
+  SELECT a.site_id, a.event_week, a.band, cb.cell_name FROM added a
+  JOIN events ev ON ev.site_id = a.site_id AND ev.event_week = a.event_week
+  JOIN cb ON cb.site_id = a.site_id WHERE cb.start < ev.first_week),
+fresh AS (
+  SELECT a.site_id, a.event_week, a.band, nc.cell_name FROM added a
+  JOIN nc ON nc.site_id = a.site_id AND nc.event_week = a.event_week
+  JOIN cb ON cb.site_id = nc.site_id AND cb.cell_name = nc.cell_name WHERE list_contains(cb.bands, a.band)),
+mem AS (SELECT * FROM old UNION SELECT * FROM fresh),
+dd AS (
+  SELECT site_id, cell_name, week_date,
+         CASE WHEN isnan(total_data_traffic_dl_gb) THEN NULL ELSE total_data_traffic_dl_gb END AS d
+  FROM rows),
+w AS (
+  SELECT m.site_id, m.event_week, m.band, dd.week_date, sum(dd.d) AS s
+  FROM mem m JOIN dd ON dd.site_id = m.site_id AND dd.cell_name = m.cell_name
+  WHERE (dd.week_date - m.event_week) // 7 BETWEEN 5 AND 8 AND (dd.week_date - m.event_week) % 7 = 0
+  GROUP BY ALL)
+SELECT site_id, event_week, band, count(*) AS weeks, avg(s) AS mean_traffic FROM w GROUP BY ALL
+"""
