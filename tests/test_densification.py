@@ -65,3 +65,8 @@ def test_launch_week_counts_gaps_as_silent(spark):
 def test_launch_jobs_match_sql(spark, large_dir, odd_dir, job, sql):
     assert assert_same(job(spark, large_dir), large_dir, sql) > 0
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_neighbour_features(spark, large_dir, odd_dir):
+    assert assert_same(dn.neighbour_features(spark, large_dir), large_dir, dn.NEIGHBOUR_FEATURES_SQL) > 0
+    assert_same(dn.neighbour_features(spark, odd_dir), odd_dir, dn.NEIGHBOUR_FEATURES_SQL)

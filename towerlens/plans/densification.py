@@ -249,6 +249,28 @@ SELECT launch_site, kpi, before, after FROM a WHERE nb > 0 AND na > 0
 """
 
 
+NEIGHBOUR_FEATURES_SQL = f"""
+WITH panel AS ({EVENT_ALIGNED_NEIGHBOUR_PANEL_SQL}),
+ln AS ({LAUNCH_NEIGHBOURS_PER_TECH_SQL}),
+d AS (SELECT launch_site, neighbour AS member, min(distance) AS d FROM ln GROUP BY 1, 2),
+nb AS (SELECT DISTINCT launch_site, member FROM panel WHERE member <> launch_site),
+nbd AS (SELECT nb.launch_site, nb.member, d.d FROM nb LEFT JOIN d ON d.launch_site = nb.launch_site AND d.member = nb.member),
+st AS (
+  SELECT launch_site, count(*) AS neighbours, min(d) AS min_distance, avg(d) AS mean_distance, sum(d) AS dsum
+  FROM nbd GROUP BY 1),
+wt AS (
+  SELECT nbd.launch_site, nbd.member, CASE WHEN st.dsum = 0 THEN NULL ELSE 1 - nbd.d / st.dsum END AS w
+  FROM nbd JOIN st ON st.launch_site = nbd.launch_site),
+wk AS (
+  SELECT p.launch_site, p.rel_week, sum(p.data_dl_gb) AS plain, sum(p.data_dl_gb * wt.w) AS weighted
+  FROM panel p JOIN wt ON wt.launch_site = p.launch_site AND wt.member = p.member
+  WHERE p.rel_week BETWEEN -8 AND -1 GROUP BY 1, 2),
+m AS (SELECT launch_site, avg(plain) AS mean_traffic, avg(weighted) AS weighted_traffic FROM wk GROUP BY 1)
+SELECT st.launch_site, st.neighbours, m.mean_traffic, m.weighted_traffic, st.min_distance, st.mean_distance
+FROM st LEFT JOIN m ON m.launch_site = st.launch_site
+"""
+
+
 def new_site_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-site training rows split into train and test, holding out 20% of each Doane target bin."""
     rows = launch_target(spark, data_dir).filter(F.col("target") <= TARGET_CAP)
