@@ -31,6 +31,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select("b", F.col("b").alias("component")).distinct()
-    )
+    roots = edges.select("b", F.col("b").alias("component")).distinct()
+    return cut_lineage(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots))

@@ -179,8 +179,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _left_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
     """Likely pairs across components among the members of each bucket.
 
-    Per bucket, members outside its largest component are compared with all its
-    members, block by block, so neither side of a large bucket is ever in one
+    Per bucket of more than two (two were compared before), members outside its
+    largest component are compared with all its members, block by block, so neither side of a large bucket is ever in one
     task whole and only pairs that the registers support become rows.
     """
     placed = members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
@@ -188,7 +188,7 @@ def _left_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> Data
     buckets = (
         parts.groupBy("key")
         .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
-        .where("components > 1")
+        .where("components > 1 AND size > 2")
         .select("key", F.col("main.component").alias("main"), F.col("size"), (F.col("size") - F.col("main.n")).alias("apart"))
     )
     blocks = F.ceil(F.col("size") / BLOCK).cast("int"), F.ceil(F.col("apart") / BLOCK).cast("int")
@@ -255,10 +255,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ordered = F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")
     first = members.where("node <> centre").select(*ordered).distinct()
-    links = cut_lineage(_confirmed(_likely(first, met), met))
-    apart = _left_apart(members.select("key", "node"), connected_components(links), met)
-    more = cut_lineage(_confirmed(apart.join(first, ["a", "b"], "left_anti"), met))
-    labels = connected_components(links.union(more))
+    labels = connected_components(_confirmed(cut_lineage(_likely(first, met)), met))
+    apart = cut_lineage(_left_apart(members.select("key", "node"), labels, met).join(first, ["a", "b"], "left_anti"))
+    if not apart.isEmpty():
+        more = _confirmed(apart, met)
+        labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     own = nodes.select("node", "doc_id").join(labels, "node")
     names = own.groupBy("component").agg(F.min("doc_id").alias("component_id"))

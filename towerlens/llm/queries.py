@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerlens.llm import fingerprints, neardup, packing
+from towerlens.llm import chat, credentials, fingerprints, nearest, neardup, packing, pages, personal, quality
 from towerlens.sources.tables import read
 
 
@@ -28,3 +28,34 @@ def fingerprint_half_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and which document of each group is kept."""
     return neardup.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document, by pattern and by terms that disclose it."""
+    return personal.find_personal_data(read(spark, data_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, with those that look live marked."""
+    return credentials.find_secrets(read(spark, data_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a model of the labelled ones."""
+    return quality.score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five closest vectors by inner product for every fiftieth vector, searched among all."""
+    vectors = nearest.integer_vectors(read(spark, data_dir, "embeddings"))
+    return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered turn by turn."""
+    return chat.format_conversations(read(spark, data_dir, "conversations"))
