@@ -65,62 +65,97 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_secrets(
-    docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS
-) -> DataFrame:
-    """Secrets of every document and whether they look live.
-
-    Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans`` and
-    ``n_live, n_example``. ``spans`` lists ``kind:start:end`` in code points by
-    start; kinds are the three patterns, and ``live`` for the value of a
-    credential that fewer than ``example_owners`` owners have. ``base_sha256`` is the
-    SHA-256 of the pattern spans alone. Null texts count as empty, null owners
-    as no owner; rows that share a ``doc_id`` each get a row.
-    """
+def _judged(docs: DataFrame, repository: str, owner: str, example_owners: int) -> DataFrame:
+    """``doc_id, text_key, base, live, n_live, n_example`` per document, with the spans as arrays."""
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(*[_spans(text, k) for k in range(len(PATTERNS))]))
     found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col(repository).alias("repository"), F.col(owner).alias("owner"), base.alias("base")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.unhex(F.md5(text)).alias("text_key"),
+        F.col(repository).alias("repository"),
+        F.col(owner).alias("owner"),
+        base.alias("base"),
     )
     found = cut_lineage(found.withColumn("_row", F.monotonically_increasing_id()))
 
+    # Pre-aggregated per owner, so that a value which fills the corpus is never gathered in one task.
     candidates = found.select("_row", "repository", "owner", F.explode("base").alias("span"))
     candidates = candidates.withColumn("value", F.unhex(F.sha2("span.value", 256)))
     per_owner = candidates.groupBy("value", "owner").agg(F.approx_count_distinct("repository").alias("repositories"))
     ownership = per_owner.groupBy("value").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-    live_start = F.col("span.end") - F.length("span.value")
-    judged = (
+    few_owners = F.col("owners") < example_owners
+    live = F.struct(
+        (F.col("span.end") - F.length("span.value")).alias("start"),
+        F.lit(len(PATTERNS)).alias("rank"),
+        F.col("span.end").alias("end"),
+        F.lit("live").alias("kind"),
+        F.col("span.value").alias("value"),
+    )
+    verdicts = (
         candidates.join(ownership, "value")
-        .withColumn("live", F.col("owners") < example_owners)
         .groupBy("_row")
         .agg(
-            F.count_if("live").alias("n_live"),
-            F.count_if(~F.col("live")).alias("n_example"),
-            F.collect_set(
-                F.when(
-                    F.col("live"),
-                    F.struct(
-                        live_start.alias("start"),
-                        F.lit(len(PATTERNS)).alias("rank"),
-                        F.col("span.end").alias("end"),
-                        F.lit("live").alias("kind"),
-                        F.col("span.value").alias("value"),
-                    ),
-                )
-            ).alias("live_spans"),
+            F.count_if(few_owners).alias("n_live"),
+            F.count_if(~few_owners).alias("n_example"),
+            F.array_sort(F.collect_set(F.when(few_owners, live))).alias("live"),
         )
     )
-    spans = F.array_sort(F.concat("base", F.coalesce("live_spans", F.array().cast(found.schema["base"].dataType))))
+    none = F.array().cast(found.schema["base"].dataType)
+    return found.join(verdicts, "_row", "left").select(
+        *("doc_id", "text_key", "base"),
+        F.coalesce("live", none).alias("live"),
+        F.coalesce("n_live", F.lit(0)).alias("n_live"),
+        F.coalesce("n_example", F.lit(0)).alias("n_example"),
+    )
 
 
+def find_secrets(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS
+) -> DataFrame:
+    """Secrets of every document and whether they look live.
+
+    Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans`` and
+    ``n_live, n_example``. ``spans`` lists ``kind:start:end`` in code points by
+    start; kinds are the three patterns, and ``live`` for the value of a
+    credential that fewer than ``example_owners`` owners have. ``base_sha256`` is the
+    SHA-256 of the pattern spans alone. Null texts count as empty, null owners
+    as no owner; rows that share a ``doc_id`` each get a row.
+    """
+
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.join(judged, "_row", "left").select(
+    return _judged(docs, repository, owner, example_owners).select(
         "doc_id",
         *[count(kind) for kind, *_ in PATTERNS],
         F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
-        _written(spans).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"),
-        F.coalesce("n_example", F.lit(0)).alias("n_example"),
+        _written(F.array_sort(F.concat("base", "live"))).alias("spans"),
+        "n_live",
+        "n_example",
     )
+
+
+def redact_live_secrets(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS
+) -> DataFrame:
+    """The documents with every live-looking value replaced by ``[secret]``; all columns and rows stay.
+
+    ``n_chars``, where there is such a column, follows the new text.
+    """
+    judged = _judged(docs, repository, owner, example_owners).where(F.size("live") > 0)
+    spans = judged.groupBy("text_key").agg(F.any_value("live").alias("live"))
+    text = F.col("text")
+
+    def step(state: Column, span: Column) -> Column:
+        kept = F.substring(text, state["done"] + 1, F.greatest(span["start"] - state["done"], F.lit(0)))
+        mark = F.when(span["start"] >= state["done"], F.lit("[secret]")).otherwise("")
+        return F.struct(F.greatest(span["end"], state["done"]).alias("done"), F.concat(state["out"], kept, mark).alias("out"))
+
+    start = F.struct(F.lit(0).alias("done"), F.lit("").alias("out"))
+    clean = F.aggregate("live", start, step, lambda s: F.concat(s["out"], F.substring(text, s["done"] + 1, F.length(text))))
+    joined = docs.withColumn("text_key", F.unhex(F.md5("text"))).join(spans, "text_key", "left")
+    out = joined.withColumn("text", F.when(F.col("live").isNotNull(), clean).otherwise(text))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        out = out.withColumn("n_chars", F.when(F.col("live").isNotNull(), length).otherwise(F.col("n_chars")))
+    return out.select(docs.columns)

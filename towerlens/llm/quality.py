@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,18 +154,27 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
 
 
+def quality_score(docs: DataFrame, labels: DataFrame, text: str = "text") -> Column:
+    """Column with the chance that a text is of quality 1, by a model fitted on the documents not held out."""
+    machine = fit_quality_model(docs, labels.where(~held_out()))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([machine.score(*text_features(value)) for value in texts], dtype=float)
+
+    return score(F.coalesce(text, F.lit("")))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
-    ``score`` is the chance that a document is of quality 1, from its whole text
-    alone; null texts count as empty. Labels of held-out documents are not used.
+    ``score`` comes from the whole text alone; null texts count as empty. Labels
+    of held-out documents are not used.
     """
-    machine = fit_quality_model(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(docs, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= accepted).cast("int"))
 
-    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            value = machine.score(*text_features(text))
-            yield doc_id, value, int(value >= accepted)
 
-    scored = map_rows(whole_texts(docs), score, "doc_id long, score double, predicted int")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+def keep_accepted(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
+    """The documents that the classifier accepts, with all their columns."""
+    return docs.where(quality_score(docs, labels) >= accepted)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerlens.llm import chat, credentials, fingerprints, nearest, neardup, packing, pages, personal, quality
+from towerlens.llm import chat, credentials, fingerprints, nearest, neardup, packing, pages, personal, pieces, quality
 from towerlens.sources.tables import read
 
 
@@ -59,3 +59,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered turn by turn."""
     return chat.format_conversations(read(spark, data_dir, "conversations"))
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, as a count and checksum, and whether they decode to its text."""
+    return pieces.encode_documents(read(spark, data_dir, "documents"), tokenizer_dir(), with_ids=False)
