@@ -143,7 +143,7 @@ def redact_live_secrets(
     ``n_chars``, where there is such a column, follows the new text.
     """
     judged = _judged(docs, repository, owner, example_owners).where(F.size("live") > 0)
-    spans = judged.groupBy("text_key").agg(F.any_value("live").alias("live"))
+    spans = judged.groupBy(F.col("text_key").alias("_text_key")).agg(F.any_value("live").alias("_live"))
     text = F.col("text")
 
     def step(state: Column, span: Column) -> Column:
@@ -152,10 +152,10 @@ def redact_live_secrets(
         return F.struct(F.greatest(span["end"], state["done"]).alias("done"), F.concat(state["out"], kept, mark).alias("out"))
 
     start = F.struct(F.lit(0).alias("done"), F.lit("").alias("out"))
-    clean = F.aggregate("live", start, step, lambda s: F.concat(s["out"], F.substring(text, s["done"] + 1, F.length(text))))
-    joined = docs.withColumn("text_key", F.unhex(F.md5("text"))).join(spans, "text_key", "left")
-    out = joined.withColumn("text", F.when(F.col("live").isNotNull(), clean).otherwise(text))
+    clean = F.aggregate("_live", start, step, lambda s: F.concat(s["out"], F.substring(text, s["done"] + 1, F.length(text))))
+    joined = docs.withColumn("_text_key", F.unhex(F.md5("text"))).join(spans, "_text_key", "left")
+    out = joined.withColumn("text", F.when(F.col("_live").isNotNull(), clean).otherwise(text))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("live").isNotNull(), length).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.col("_live").isNotNull(), length).otherwise(F.col("n_chars")))
     return out.select(docs.columns)

@@ -127,7 +127,7 @@ def fingerprint_half_edits(docs: DataFrame) -> DataFrame:
     cuts = sorted({c for c in edge["cuts"] or [] if c > edge["first"]})
     last = len(cuts)
 
-    starts = F.array(*[F.lit(c).cast("long") for c in cuts])
+    starts = F.array(*map(F.lit, cuts)).cast("array<long>")
     own = F.when(F.col("doc_id").isNull(), last).otherwise(F.size(F.filter(starts, lambda c: c <= F.col("doc_id"))))
     before = F.when(F.col("doc_id").eqNullSafe(F.lit(edge["first"])), last).when(F.array_contains(starts, F.col("doc_id")), own - 1)
     places = F.array_compact(

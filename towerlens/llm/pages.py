@@ -101,24 +101,27 @@ def _is_boilerplate(tag: str, names: str) -> bool:
 def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sample: int = TRAINING_PAGES) -> dict[str, float]:
     """Log-odds that a word inside an element belongs to the content, per element name and class.
 
-    Learned from at most ``sample`` pages that label their content with ``article``.
+    Learned from at most ``sample`` pages that label their content with
+    ``article``. Words inside it speak for all elements around them, words
+    elsewhere against the outermost one.
     """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         total: Counter = Counter()
         for (page,) in rows:
-            elements = _OpenElements(frozenset())
+            elements = _OpenElements(())
             for text, tag, names in _nodes(page):
                 if text:
                     words, inside = len(text.split()), bool(elements.count["article"])
-                    for name in elements.value:
+                    for name in set(elements.value) if inside else elements.value[:1]:
                         total[name, inside] += words
                 elif tag[0] == "/":
                     elements.close(tag[1:])
                 elif tag not in VOID_TAGS:
                     if tag == "p":
                         elements.close("p")
-                    elements.open(tag, elements.value | {f"{tag} {names}".strip()})
+                    passed = tag in INLINE_TAGS or tag in PAGE_TAGS
+                    elements.open(tag, elements.value + (f"{tag} {names}".strip(),) * (not passed))
         yield from ((name, inside, words) for (name, inside), words in total.items())
 
     labelled = pages.where(F.lower(html).contains("<article"))
@@ -149,7 +152,8 @@ def main_text(html: str, weights: dict[str, float]) -> str:
             elif tag not in VOID_TAGS:
                 if tag == "p":
                     elements.close("p")
-                known = weights.get(f"{tag} {names}".strip(), weights.get(tag, _LIMIT))
+                passed = tag in INLINE_TAGS or tag in PAGE_TAGS
+                known = _LIMIT if passed else weights.get(f"{tag} {names}".strip(), weights.get(tag, _LIMIT))
                 if _is_boilerplate(tag, names) or (tag == "header" and not elements.count["article"]):
                     known = -_LIMIT
                 elements.open(tag, min(elements.value, known))
