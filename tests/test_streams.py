@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, normalise
-from towerlens.plans import streams
+from towerlens.plans import chatbot, streams
 
 
 def _split_copy(spark, src_dir: str, table: str, order_col: str, parts: int) -> str:
@@ -80,3 +80,30 @@ def test_running_outliers_match_sql_across_restart(spark, medium_dir, tmp_path):
     streamed = sorted(again.collect())
     assert [r[:4] for r in batch] == [r[:4] for r in streamed]
     assert all(abs(a.prior_mean - b.prior_mean) <= 1e-9 * abs(a.prior_mean) for a, b in zip(batch, streamed))
+
+
+def _arriving(spark, src_dir: str, table: str, order: str, newest_first: bool) -> str:
+    """The table as four files that arrive by ``order`` or against it, named by a URI."""
+    root = tempfile.mkdtemp(prefix="stream-data-", dir="/tmp")
+    rows = spark.read.parquet(os.path.join(src_dir, f"{table}.parquet"))
+    seconds = F.unix_micros(order)
+    cuts = rows.select(seconds.cast("double").alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0.0)
+    part = sum((seconds > c).cast("int") for c in cuts)
+    for i in sorted(range(4), reverse=newest_first):
+        rows.filter(part == i).coalesce(1).write.mode("append").parquet(os.path.join(root, f"{table}.parquet"))
+        time.sleep(1.1)
+    return f"file://{root}"
+
+
+def test_streams_do_not_depend_on_arrival_order(spark, odd_dir, tmp_path):
+    for newest_first in (False, True):
+        counters = _arriving(spark, odd_dir, "weekly_counters", "extracted_at", newest_first)
+        folder = str(tmp_path / f"running{newest_first}")
+        streamed = streams.running_kpi_outliers(spark, counters, folder=folder, files_per_batch=1)
+        assert _rows(streamed) == _rows(streams.running_kpi_outliers_batch(spark, odd_dir))
+        whole = streams.upsert_weekly_counters(spark, odd_dir, folder=str(tmp_path / f"whole{newest_first}"))
+        split = streams.upsert_weekly_counters(spark, counters, folder=str(tmp_path / f"split{newest_first}"), files_per_batch=1)
+        assert _rows(split) == _rows(whole)
+        events = _arriving(spark, odd_dir, "bot_events", "event_ts", newest_first)
+        drift = chatbot.bot_weekly_drift(spark, events, files_per_batch=1)
+        assert _rows(drift) == _rows(chatbot.weekly_drift_batch(spark, odd_dir))

@@ -14,8 +14,6 @@ from towerlens.session import job_folder
 from towerlens.sources import tables as tb
 from towerlens.streaming import running, upsert
 
-DEDUPE_WATERMARK = "30 days"
-
 
 def normalise_weekly(rows: DataFrame) -> DataFrame:
     """NaN in any KPI, -1 throughput and 9999 downlink data as null; other values kept."""
@@ -80,39 +78,38 @@ def queue_values(rows: DataFrame) -> DataFrame:
 def running_kpi_outliers(
     spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Streamed per-cell running outlier test on queued users against the mean of earlier values.
+    """Per-cell running outlier test on queued users against the mean of earlier values, over streamed exports.
 
-    Exact copies are removed within a watermark on the export time; the
-    outliers of each batch go to a log partitioned by batch id, so a replayed
-    batch replaces its own rows.
+    The stream collects the exports in a table partitioned by batch id, so a
+    replayed batch replaces its own rows. A late value changes the history of
+    all later ones, so the test runs over the collected rows once the stream is
+    drained; the result does not depend on the order in which files arrive.
     """
     folder = folder or job_folder(spark, "running_kpi_outliers", data_dir)
-    sink = f"{folder}/outliers"
-    rows = tb.stream_table(spark, data_dir, "weekly_counters", tb.WEEKLY_SCHEMA, files_per_batch)
-    rows = rows.withWatermark("extracted_at", DEDUPE_WATERMARK).dropDuplicatesWithinWatermark()
-    flagged = running.running_outliers_stream(queue_values(rows))
+    seen = f"{folder}/seen"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
+            batch.dropDuplicates()
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(sink)
+            .parquet(seen)
         )
 
     query = (
-        flagged.writeStream.outputMode("append")
-        .foreachBatch(each)
+        tb.stream_table(spark, data_dir, "weekly_counters", tb.WEEKLY_SCHEMA, files_per_batch)
+        .writeStream.foreachBatch(each)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not upsert.path_exists(spark, sink):
+    if not upsert.path_exists(spark, seen):
         return spark.createDataFrame([], running.OUTPUT_SCHEMA)
-    log = spark.read.schema(running.OUTPUT_SCHEMA + ", batch_id long").parquet(sink)
-    return log.select("cell_name", "week_date", "value", "prior_count", "prior_mean")
+    rows = spark.read.schema(tb.WEEKLY_SCHEMA).parquet(seen)
+    return running.running_outliers_batch(queue_values(rows.select(*tb.WEEKLY_SCHEMA.names).dropDuplicates()))
 
 
 def running_kpi_outliers_batch(spark: SparkSession, data_dir: str) -> DataFrame:

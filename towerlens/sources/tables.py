@@ -209,15 +209,17 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType
     """A table read as a file stream with an explicit schema.
 
     A table stored as one Parquet file is streamed from its folder with a file
-    name filter; a table stored as a folder of files is streamed directly.
+    name filter; a table stored as a folder of files is streamed directly. The
+    path may be in any file system that Spark reads.
     """
-    import os
-
     path = table_path(base, name)
     schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    folder, _, file = path.rpartition("/")
+    return reader.option("pathGlobFilter", file).parquet(folder or ("/" if path.startswith("/") else "."))

@@ -1,79 +1,20 @@
-"""Running per-entity outlier test on a stream, with count, sum and sum of squares kept as state.
-
-Each value is compared with the mean of the entity's earlier values once more
-than ``min_count`` of them have been seen; every value, outlier or not, then
-joins the history. State lives in the stream's state store, so a restart
-resumes from the last committed batch. Values of one entity must arrive in
-time order across batches; within a batch they are sorted by the order columns.
-"""
+"""Running per-entity outlier test: each value against the mean of the entity's earlier values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OUTLIER_FACTOR = 3.0
 MIN_HISTORY = 10
 
-STATE_SCHEMA = "count long, total double, squares double"
 OUTPUT_SCHEMA = "cell_name string, week_date date, value double, prior_count long, prior_mean double"
 
 
-def flag_running(values: np.ndarray, count: int, total: float, k: float, min_count: int, use_std: bool = False):
-    """Prior count and mean of each value in order, and whether it is an outlier.
-
-    With ``use_std`` the band is k sample deviations of the earlier values
-    instead of k times their mean.
-    """
-    n = values.size
-    prior_count = count + np.arange(n)
-    prior_total = total + np.concatenate(([0.0], np.cumsum(values)[:-1])) if n else np.array([])
-    with np.errstate(invalid="ignore", divide="ignore"):
-        prior_mean = np.where(prior_count > 0, prior_total / np.maximum(prior_count, 1), np.nan)
-    band = k * prior_mean
-    if use_std:
-        sq = np.concatenate(([0.0], np.cumsum(values**2)[:-1])) if n else np.array([])
-        var = (sq - prior_count * prior_mean**2) / np.maximum(prior_count - 1, 1)
-        band = k * np.sqrt(np.maximum(var, 0.0))
-    out = (prior_count > min_count) & ((values > prior_mean + band) | (values < prior_mean - band))
-    return prior_count, prior_mean, out
-
-
-def _step(k: float, min_count: int):
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, total, squares = state.get if state.exists else (0, 0.0, 0.0)
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["week_date", "extracted_at", "value"], kind="mergesort")
-        vals = pdf["value"].to_numpy(dtype=float)
-        prior_count, prior_mean, out = flag_running(vals, int(count), float(total), k, min_count)
-        state.update((int(count + vals.size), float(total + vals.sum()), float(squares + (vals**2).sum())))
-        sel = pdf.loc[out]
-        yield pd.DataFrame(
-            {
-                "cell_name": sel["cell_name"],
-                "week_date": sel["week_date"],
-                "value": sel["value"],
-                "prior_count": prior_count[out].astype("int64"),
-                "prior_mean": prior_mean[out],
-            }
-        )
-
-    return step
-
-
-def running_outliers_stream(values: DataFrame, k: float = OUTLIER_FACTOR, min_count: int = MIN_HISTORY) -> DataFrame:
-    """Stateful running test over a stream of (cell_name, week_date, extracted_at, value)."""
-    return values.groupBy("cell_name").applyInPandasWithState(
-        _step(k, min_count), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def running_outliers_batch(values: DataFrame, k: float = OUTLIER_FACTOR, min_count: int = MIN_HISTORY) -> DataFrame:
-    """The same test over a whole table with an expanding window, for checks and backfills."""
+    """Values beyond ``k`` times the mean of more than ``min_count`` earlier values, over a table of
+    (cell_name, week_date, extracted_at, value); every value, outlier or not, then joins the history.
+    """
     w = Window.partitionBy("cell_name").orderBy("week_date", "extracted_at", "value").rowsBetween(
         Window.unboundedPreceding, -1
     )
