@@ -12,3 +12,21 @@ def test_inventory_name_pattern(spark, medium_dir):
 
 def test_inventory_name_pattern_on_odd_rows(spark, odd_dir):
     assert_same(preparation.inventory_name_pattern(spark, odd_dir), odd_dir, preparation.INVENTORY_NAME_PATTERN_SQL)
+
+
+def test_variation_follows_the_technology_of_the_cell(spark):
+    """A 3G cell with steady voice stays, although its data swing and some rows lack the technology."""
+    import datetime as dt
+
+    from towerlens.operators.preparation import exclusion_report
+    from towerlens.sources import tables as tb
+
+    monday = dt.date(2023, 1, 2)
+    rows = []
+    for i in range(60):
+        day = monday + dt.timedelta(weeks=i)
+        kpis = {c: 1.0 for c in tb.KPI_COLUMNS} | {tb.VOICE: 100.0 + i % 2, tb.DATA: 1000.0 * (i % 15 == 0)}
+        for cell, tech in (("steady", None if i % 3 == 0 else "3G"), ("swinging", "4G")):
+            rows.append((202301, day, cell, tech, "U900", "s", *[kpis[c] for c in tb.KPI_COLUMNS], dt.datetime(2024, 3, 1)))
+    report = exclusion_report(spark.createDataFrame(rows, tb.WEEKLY_SCHEMA))
+    assert [tuple(r) for r in report.collect()] == [("swinging", "high_variation")]
