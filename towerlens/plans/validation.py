@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from towerlens.operators import quality as dq
@@ -124,13 +124,11 @@ def stream_validate_counters(
         rows = batch
         if path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).filter(F.col("stream_batch") != batch_id).drop("stream_batch")
-            first = weeks.agg(F.min("week_date")).first()[0]
-            if first is not None:
-                before = seen.filter(F.col("week_date") < F.lit(first)).agg(F.max("week_date")).first()[0]
-                wanted = weeks.select("week_date")
-                if before is not None:
-                    wanted = wanted.unionByName(spark.createDataFrame([(before,)], "week_date date"))
-                rows = seen.join(F.broadcast(wanted.distinct()), on="week_date", how="left_semi").select(*batch.columns).unionByName(batch)
+            # Every week of the batch needs the known week right before it; the calendar bounds both tables.
+            known = seen.select("week_date").union(weeks).distinct()
+            known = known.withColumn("before", F.lag("week_date").over(Window.orderBy("week_date")))
+            wanted = known.join(weeks, "week_date").select(F.explode(F.array("week_date", "before")).alias("week_date"))
+            rows = seen.join(F.broadcast(wanted.distinct()), on="week_date", how="left_semi").select(*batch.columns).unionByName(batch)
         report = va.anomaly_report(rows, rules, inventory).join(F.broadcast(weeks), on="week_date", how="left_semi")
         numbered = va.number_anomalies(report, batch_id_of(F.col("week_date"))).withColumn("stream_batch", F.lit(batch_id))
         _write(numbered, report_path, partition="stream_batch")

@@ -43,7 +43,7 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write.
 
     Taken from ``spark.towerlens.output.dir``, else a folder under the
-    cluster's ``spark.checkpoint.dir``, else under the SQL warehouse.
+    cluster's ``spark.checkpoint.dir``, else, in local mode only, under the SQL warehouse.
     """
     explicit = _conf(spark, OUTPUT_DIR_KEY)
     if explicit:
@@ -51,6 +51,8 @@ def output_root(spark: SparkSession) -> str:
     checkpoint = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/towerlens-output"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"no folder that all executors share: set {OUTPUT_DIR_KEY} or spark.checkpoint.dir")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
     return warehouse.rstrip("/") + "/towerlens-output"
 
