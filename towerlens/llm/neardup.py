@@ -40,8 +40,9 @@ SCALE_RATE = 30.0
 # Likelihood-ratio statistic beyond which a pair counts as less similar than asked (five standard deviations).
 RULED_OUT = 25.0
 
-# Bucket members (or texts) that one comparison group holds at most, on average.
+# Bucket members (or texts), and their shingles, that one comparison group holds at most, on average.
 BLOCK = 2000
+BLOCK_SHINGLES = 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BAND_MARKS = np.random.default_rng(11).integers(-(2**62), 2**62, BANDS)
@@ -176,23 +177,77 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return map_rows(ordered, compare, "a binary, b binary")
 
 
+def _overlapping(own: np.ndarray, known: np.ndarray, codes: list[np.ndarray]) -> np.ndarray:
+    """Which of several shingle sets overlap with ``own`` as asked; ``codes`` are their positions in ``known``."""
+    places = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    held = np.zeros(len(known), np.int64)
+    held[places[known[places] == own]] = 1
+    sizes = np.array([len(c) for c in codes])
+    shared = np.add.reduceat(held[np.concatenate(codes)], np.cumsum(sizes) - sizes)
+    return 100 * shared >= SIMILARITY_PERCENT * (len(own) + sizes - shared)
+
+
+def _joining_links(pivots: list[tuple], others: list[tuple]) -> Iterator[tuple]:
+    """Links ``(a, b)`` that join the components of two lists of ``(node, component, size, bands, text)``.
+
+    Every pair across components is judged by its registers and, where they
+    allow it, on the full shingle sets. A link found merges its components at
+    once, so there are always fewer links than components.
+    """
+    names, components, sizes, bands, texts = zip(*others)
+    sizes, sketches = np.array(sizes), _sketch(bands)
+    ids = np.unique(np.array([p[1] for p in pivots] + list(components), dtype=object), return_inverse=True)[1]
+    known, codes = None, []
+    for i, (node, _, size, own_bands, text) in enumerate(pivots):
+        theirs, sketch = ids[len(pivots) :], _sketch(own_bands)
+        near = np.flatnonzero(theirs != ids[i])
+        near = near[(sketches[near] == sketch).sum(axis=1) * 2 > REGISTERS]
+        if not len(near):
+            continue
+        near = near[may_be_similar(sketch, sketches[near], np.full(len(near), size), sizes[near])]
+        if not len(near):
+            continue
+        if known is None:
+            sets = [shingle_set(t) for t in texts]
+            known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+            codes = np.split(flat, np.cumsum([len(s) for s in sets])[:-1])
+        for k in near[_overlapping(shingle_set(text), known, [codes[k] for k in near])]:
+            if theirs[k] != ids[i]:
+                ids[ids == theirs[k]] = ids[i]
+                yield node, names[k]
+
+
 def _left_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Likely pairs across components among the members of each bucket.
+    """Links ``(a, b)`` between components whose documents meet in a bucket.
 
     Per bucket of more than two (two were compared before), members outside its
-    largest component are compared with all its members, block by block, so neither side of a large bucket is ever in one
-    task whole and only pairs that the registers support become rows.
+    largest component are compared with all its members, block by block. Blocks
+    are bounded in members and in shingles, so a large bucket or one of very
+    long texts is never in one task whole, and only links become rows.
     """
-    placed = members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    placed = members.join(labels, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
     buckets = (
         parts.groupBy("key")
-        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+        .agg(
+            F.sum("n").alias("size"),
+            F.sum("shingles").alias("shingles"),
+            F.max(F.struct("n", "component", "shingles")).alias("main"),
+            F.count("*").alias("components"),
+        )
         .where("components > 1 AND size > 2")
-        .select("key", F.col("main.component").alias("main"), F.col("size"), (F.col("size") - F.col("main.n")).alias("apart"))
     )
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int"), F.ceil(F.col("apart") / BLOCK).cast("int")
-    rows = placed.join(buckets, "key").withColumns({"blocks": blocks[0], "apart_blocks": blocks[1]})
+
+    def blocks(size: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(size / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+    buckets = buckets.select(
+        "key",
+        F.col("main.component").alias("main"),
+        blocks(F.col("size"), F.col("shingles")).alias("blocks"),
+        blocks(F.col("size") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("apart_blocks"),
+    )
+    rows = placed.join(buckets, "key")
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
@@ -211,22 +266,13 @@ def _left_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> Data
             sides: tuple[list, list] = ([], [])
             for row in group:
                 sides[row[3]].append(row[4:])
-            if not all(sides):
-                continue
-            names, components, sizes, bands = zip(*sides[1])
-            sizes, sketches = np.array(sizes), _sketch(bands)
-            components = np.array(components, dtype=object)
-            for node, component, size, own_bands in sides[0]:
-                sketch = _sketch(own_bands)
-                near = np.flatnonzero(((sketches == sketch).sum(axis=1) * 2 > REGISTERS) & (components != component))
-                if len(near):
-                    fit = may_be_similar(sketch.repeat(len(near), 0), sketches[near], np.full(len(near), size), sizes[near])
-                    yield from ((min(node, names[i]), max(node, names[i])) for i in near[fit])
-
-    dealt = pivots.union(others).join(nodes.select("node", "n_shingles", "bands"), "node")
-    dealt = dealt.select("key", "block", "apart", "role", "node", "component", "n_shingles", "bands")
+            if all(sides):
+                yield from _joining_links(*sides)
+
+    dealt = pivots.union(others).join(nodes, "node")
+    dealt = dealt.select("key", "block", "apart", "role", "node", "component", "n_shingles", "bands", "text")
     ordered = dealt.repartition("key", "block", "apart").sortWithinPartitions("key", "block", "apart")
-    return map_rows(ordered, compare, "a binary, b binary").distinct()
+    return map_rows(ordered, compare, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -244,7 +290,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"))
     )
-    keyed = nodes.select("node", F.explode("bands").alias("key"))
+    keyed = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
     members = cut_lineage(keyed.join(shared.select("key", "centre"), "key"))
 
@@ -256,9 +302,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ordered = F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")
     first = members.where("node <> centre").select(*ordered).distinct()
     labels = connected_components(_confirmed(cut_lineage(_likely(first, met)), met))
-    apart = cut_lineage(_left_apart(members.select("key", "node"), labels, met).join(first, ["a", "b"], "left_anti"))
-    if not apart.isEmpty():
-        more = _confirmed(apart, met)
+    more = cut_lineage(_left_apart(members.drop("centre"), labels, met))
+    if not more.isEmpty():
         labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     own = nodes.select("node", "doc_id").join(labels, "node")
