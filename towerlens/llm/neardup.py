@@ -44,6 +44,9 @@ RULED_OUT = 25.0
 BLOCK = 2000
 BLOCK_SHINGLES = 2_000_000
 
+# Partners of one document that are compared in one group; each group holds a copy of that document's text.
+PARTNERS = 100
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BAND_MARKS = np.random.default_rng(11).integers(-(2**62), 2**62, BANDS)
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, (REGISTERS, 1)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -151,7 +154,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs whose full shingle sets overlap as asked.
 
-    Partners of one node are compared in groups of about ``BLOCK``, each with a copy of that node's text.
+    Partners of one node are compared in groups of about ``PARTNERS``, each with a copy of that node's text.
     """
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -166,7 +169,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
                 if 100 * shared >= SIMILARITY_PERCENT * (len(own) + len(other) - shared):
                     yield a, b
 
-    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
     dealt = pairs.join(groups, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
     text_b = nodes.select(F.col("node").alias("b"), "text")
     text_a = nodes.select(F.col("node").alias("a"), "text")
