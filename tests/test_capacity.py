@@ -34,3 +34,21 @@ def test_scored_uplift_laws(spark, large_dir):
         assert r.uplift == pytest.approx(max(0.0, r.prediction - r.mean_before))
     keys = [(r.site_id, r.choice) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_only_finished_runs_are_reused(spark, tmp_path):
+    for run, parts in {"20240101": ["model", "importances"], "20240201": ["model"]}.items():
+        for part in parts:
+            (tmp_path / run / part).mkdir(parents=True)
+            (tmp_path / run / part / "_SUCCESS").touch()
+    assert capacity.latest_run(spark, str(tmp_path), "importances") == f"{tmp_path}/20240101"
+    assert capacity.latest_run(spark, str(tmp_path / "none"), "importances") is None
+
+
+def test_new_weeks_lead_to_a_new_model(spark, tmp_path):
+    folders = []
+    for week in ("2024-01-01", "2024-01-08"):
+        rows = spark.sql(f"SELECT DATE'{week}' AS week_date")
+        rows.write.mode("overwrite").parquet(str(tmp_path / "weekly_counters.parquet"))
+        folders.append(capacity.model_folder(spark, "uplift_model", str(tmp_path)))
+    assert folders[0] != folders[1]

@@ -13,8 +13,6 @@ from __future__ import annotations
 import itertools
 import math
 
-import numpy as np
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -54,6 +52,9 @@ def explained_variance(vectors: DataFrame, k: int) -> list[float]:
     return [float(x) for x in model.explainedVariance.toArray()]
 
 
+VECTORS_PER_PARTITION = 50_000
+
+
 def kmeans_sweep(
     vectors: DataFrame, ks: list[int], seed: int = 11, restarts: int = 10, threads: int = 8
 ) -> list[tuple[int, list[int], float, float]]:
@@ -65,7 +66,8 @@ def kmeans_sweep(
     from concurrent.futures import ThreadPoolExecutor
 
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction", distanceMeasure="squaredEuclidean")
-    data = vectors.cache()
+    # Few, even partitions: a fit runs dozens of short passes, each with one task per partition.
+    data = vectors.repartition(1 + vectors.count() // VECTORS_PER_PARTITION).cache()
 
     def fit(job: tuple[int, int]):
         k, r = job
@@ -85,96 +87,6 @@ def kmeans_sweep(
     return out
 
 
-MAX_BROADCAST_POINTS = 200_000
-
-
-def kmeans_numpy(x: np.ndarray, k: int, rng: np.random.Generator, max_iter: int = 300) -> tuple[float, np.ndarray]:
-    """k-means++ seeding then Lloyd iterations until the assignment is stable; returns (cost, labels)."""
-    n = len(x)
-    centers = [x[rng.integers(n)]]
-    d2 = ((x - centers[0]) ** 2).sum(1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.choice(n, p=d2 / total) if total > 0 else rng.integers(n)
-        centers.append(x[idx])
-        d2 = np.minimum(d2, ((x - x[idx]) ** 2).sum(1))
-    c = np.array(centers)
-    labels = np.full(n, -1)
-    for _ in range(max_iter):
-        dist = ((x[:, None, :] - c[None]) ** 2).sum(-1)
-        new = dist.argmin(1)
-        if np.array_equal(new, labels):
-            break
-        labels = new
-        for j in range(k):
-            members = x[labels == j]
-            if len(members):
-                c[j] = members.mean(0)
-    cost = float(((x - c[labels]) ** 2).sum())
-    return cost, labels
-
-
-def silhouette_squared(x: np.ndarray, labels: np.ndarray, k: int) -> float:
-    """Mean silhouette with squared Euclidean distance, from per-cluster sums in O(n k)."""
-    sq = (x**2).sum(1)
-    stats = []
-    for j in range(k):
-        m = labels == j
-        cnt = int(m.sum())
-        stats.append((cnt, x[m].sum(0) if cnt else np.zeros(x.shape[1]), sq[m].sum() if cnt else 0.0))
-    # Sum of squared distances from each point to every member of cluster j.
-    tot = np.column_stack([c * sq - 2 * x @ s + q for c, s, q in stats])
-    counts = np.array([c for c, _, _ in stats], dtype=float)
-    out = np.zeros(len(x))
-    for i in range(len(x)):
-        own = labels[i]
-        if counts[own] <= 1:
-            continue
-        a = tot[i, own] / (counts[own] - 1)
-        others = [tot[i, j] / counts[j] for j in range(k) if j != own and counts[j] > 0]
-        if not others:
-            continue
-        b = min(others)
-        out[i] = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
-    return float(out.mean())
-
-
-def kmeans_sweep_broadcast(
-    vectors: DataFrame, ks: list[int], seed: int = 11, restarts: int = 10
-) -> list[tuple[int, list[int], float, float]]:
-    """The k-means sweep as one Spark job over (k, restart) tasks sharing the broadcast vectors.
-
-    Only for point sets within ``MAX_BROADCAST_POINTS`` (checked by the caller).
-    """
-    import json
-
-    import pandas as pd
-
-    spark = vectors.sparkSession
-    x = np.array([list(r[0]) for r in vectors.select(vector_to_array("features")).collect()], dtype=float)
-    shared = spark.sparkContext.broadcast(x)
-    tasks = [(k, r) for k in ks for r in range(restarts)]
-    grid = spark.createDataFrame(tasks, "k int, restart int").repartition(max(1, min(len(tasks), spark.sparkContext.defaultParallelism)))
-
-    def run(batches):
-        pts = shared.value
-        for b in batches:
-            rows = []
-            for k, r in zip(b["k"], b["restart"]):
-                cost, labels = kmeans_numpy(pts, int(k), np.random.default_rng(seed + 1000 * int(r) + int(k)))
-                sizes = sorted(np.bincount(labels, minlength=int(k)).tolist(), reverse=True)
-                rows.append((int(k), int(r), cost, json.dumps(sizes), silhouette_squared(pts, labels, int(k))))
-            yield pd.DataFrame(rows, columns=["k", "restart", "cost", "sizes", "silhouette"])
-
-    fits = grid.mapInPandas(run, "k int, restart int, cost double, sizes string, silhouette double").collect()
-    shared.unpersist()
-    out = []
-    for k in ks:
-        best = min((f for f in fits if f.k == k), key=lambda f: (f.cost, f.restart))
-        out.append((k, json.loads(best.sizes), best.cost, best.silhouette))
-    return out
-
-
 def _points(vectors: DataFrame, key: str) -> DataFrame:
     return vectors.select(key, vector_to_array("features").alias("x"))
 

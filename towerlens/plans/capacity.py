@@ -91,27 +91,38 @@ def fit_uplift(spark: SparkSession, data_dir: str) -> tuple[PipelineModel | None
 
 
 def _model_root(spark: SparkSession, data_dir: str, root: str | None) -> str:
-    return f"{root}/models/uplift" if root else job_folder(spark, "uplift_model", data_dir)
+    return f"{root}/models/uplift" if root else model_folder(spark, "uplift_model", data_dir)
 
 
-def latest_run(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest run id folder under ``folder`` (run ids sort by time), or None."""
+def model_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder for the models of a job on this input as of its newest week, so that new weeks lead to a new model."""
+    newest = tb.read(spark, data_dir, "weekly_counters").agg(F.max("week_date").cast("date")).first()[0]
+    return f"{job_folder(spark, job, data_dir)}/{newest}"
+
+
+def latest_run(spark: SparkSession, folder: str, last_part: str) -> str | None:
+    """Path of the newest finished run under ``folder`` (run ids sort by time), or None.
+
+    A run is finished once ``last_part``, the table it writes last, is complete.
+    """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    path = hadoop_path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
-    runs = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    runs = sorted(name for name in names if fs.exists(hadoop_path(f"{folder}/{name}/{last_part}/_SUCCESS")))
     return f"{folder}/{runs[-1]}" if runs else None
 
 
 def uplift_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
     """The newest saved uplift model of this input, trained and saved first when there is none."""
     folder = _model_root(spark, data_dir, None)
-    run = latest_run(spark, folder)
+    run = latest_run(spark, folder, "importances")
     if run is None:
         train_uplift_model(spark, data_dir)
-        run = latest_run(spark, folder)
+        run = latest_run(spark, folder, "importances")
     return PipelineModel.load(f"{run}/model") if run else None
 
 

@@ -64,13 +64,7 @@ def kmeans_site_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _vectors(spark, data_dir)
     n = vectors.count()
     ks = [k for k in KS if k < n]
-    if not ks:
-        rows = []
-    elif n <= cl.MAX_BROADCAST_POINTS:
-        # The site vectors fit the checked bound: one parallel job over (k, restart) fits.
-        rows = cl.kmeans_sweep_broadcast(vectors, ks)
-    else:
-        rows = cl.kmeans_sweep(vectors, ks)
+    rows = cl.kmeans_sweep(vectors, ks) if ks else []
     return spark.createDataFrame(rows, "k int, sizes array<bigint>, wcss double, silhouette double")
 
 

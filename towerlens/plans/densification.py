@@ -345,7 +345,7 @@ def train_new_site_model(spark: SparkSession, data_dir: str, root: str | None =
     import datetime as dt
 
     from towerlens.operators import uplift as ul
-    from towerlens.session import job_folder
+    from towerlens.plans.capacity import model_folder
 
     rows = cut_lineage(launch_features(spark, data_dir))
     schema = "split string, rows bigint, mae double, r2 double"
@@ -356,7 +356,7 @@ def train_new_site_model(spark: SparkSession, data_dir: str, root: str | None =
     scaled = rows.withColumn("z", (F.col("target") - mu) / sd)
     model = _new_site_pipeline().fit(scaled.filter(F.col("split") == "train"))
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    base = f"{root}/models/new_site/{run_id}" if root else f"{job_folder(spark, 'new_site_model', data_dir)}/{run_id}"
+    base = f"{root}/models/new_site/{run_id}" if root else f"{model_folder(spark, 'new_site_model', data_dir)}/{run_id}"
     model.write().overwrite().save(f"{base}/model")
     spark.createDataFrame([(mu, sd)], "target_mean double, target_sd double").write.mode("overwrite").parquet(f"{base}/target_scale")
     scored = model.transform(scaled).withColumn("prediction", F.col("prediction") * sd + mu)
@@ -371,14 +371,13 @@ def new_site_model(spark: SparkSession, data_dir: str):
     """The newest saved new-site model of this input and its target scaling, trained first when there is none."""
     from pyspark.ml import PipelineModel
 
-    from towerlens.plans.capacity import latest_run
-    from towerlens.session import job_folder
+    from towerlens.plans.capacity import latest_run, model_folder
 
-    folder = job_folder(spark, "new_site_model", data_dir)
-    run = latest_run(spark, folder)
+    folder = model_folder(spark, "new_site_model", data_dir)
+    run = latest_run(spark, folder, "target_scale")
     if run is None:
         train_new_site_model(spark, data_dir)
-        run = latest_run(spark, folder)
+        run = latest_run(spark, folder, "target_scale")
     if run is None:
         return None, 0.0, 1.0
     scale = spark.read.parquet(f"{run}/target_scale").first()
