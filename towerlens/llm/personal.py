@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 from itertools import islice
 
@@ -30,11 +31,13 @@ DISCLOSURE = 0.8
 # Documents in which an entity and a term must meet before their ratio means anything.
 LEAST_MEETINGS = 3
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# An e-mail address is a run of mailbox characters, then a host.
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# Only the first digit of a run can start an address, which keeps long runs of digits linear.
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_BLANK = re.compile(r"\s")
 _WORD = re.compile(r"\w{3,}")
 
 
@@ -46,15 +49,14 @@ def _luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Matches of the e-mail pattern, looked for only in the unbroken runs around an @."""
+    """E-mail addresses, looked for around every @ in time linear in the text."""
     at, done = text.find("@"), 0
     while at >= 0:
-        start = at
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        blank = _BLANK.search(text, at)
-        done = blank.start() if blank else len(text)
-        yield from (m.span() for m in _EMAIL.finditer(text, start, done))
+        start = done + len(text[done:at].rstrip(_MAILBOX))
+        host = _HOST.match(text, at) if start < at else None
+        done = host.end() if host else at + 1
+        if host:
+            yield start, done
         at = text.find("@", done)
 
 
