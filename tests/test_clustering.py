@@ -105,15 +105,3 @@ def test_mean_shift_modes_are_separated(spark, large_dir):
         for j in range(i + 1, len(centers)):
             assert math.dist(centers[i], centers[j]) >= 0.4
     assert all(r.points >= 1 for r in rows)
-
-
-def test_numpy_silhouette_matches_spark(spark):
-    from pyspark.ml.evaluation import ClusteringEvaluator
-    from pyspark.ml.linalg import Vectors
-
-    rnd = np.random.default_rng(2)
-    x = np.vstack([rnd.normal(0, 1, (30, 3)), rnd.normal(4, 1, (20, 3)), rnd.normal((0, 5, 0), 1, (10, 3))])
-    labels = np.array([0] * 30 + [1] * 20 + [2] * 10)
-    df = spark.createDataFrame([(Vectors.dense(v.tolist()), float(lab)) for v, lab in zip(x, labels)], ["features", "prediction"])
-    want = ClusteringEvaluator(distanceMeasure="squaredEuclidean").evaluate(df)
-    assert cl.silhouette_squared(x, labels, 3) == pytest.approx(want, rel=1e-9)

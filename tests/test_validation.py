@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 import time
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -61,3 +63,36 @@ def test_stream_validation_equals_one_pass(spark, medium_dir, tmp_path):
     a = sorted(tuple(r) for r in streamed.select(*key).collect())
     b = sorted(tuple(r) for r in whole.select(*key).collect())
     assert a == b and len(a) > 0
+
+
+def test_every_rule_runs_with_its_own_threshold(spark, medium_dir):
+    """Thresholds changed so that nearly every rule must fail, then so that none of them can."""
+    rows = spark.read.parquet(os.path.join(medium_dir, "weekly_counters.parquet")).filter("week_period BETWEEN 202420 AND 202424").cache()
+    inventory = spark.read.parquet(os.path.join(medium_dir, "site_cells.parquet")).select("cell_name")
+    rules = dq.load_rules(spark.read.parquet(os.path.join(medium_dir, "quality_rules.parquet")))
+    strict = {
+        "size_ratio": "2:3", "entity_turnover": "-1:-1", "group_size": "0", "type": "str", "pattern": "^nothing", "domain": "5G",
+        "join_share": "1.1:site_cells.cell_name", "drift": "-1", "top_share": "0", "range": "1e12:", "outliers": "0", "presence": "1e12",
+        "distinctness": "gt:2",
+    }
+    loose = {
+        "size_ratio": ":", "entity_turnover": ":", "group_size": "1e9", "pattern": "", "join_share": "0:site_cells.cell_name",
+        "drift": "2", "top_share": "1e12", "range": ":", "outliers": "1e9", "presence": "0", "distinctness": "gt:-1",
+    }
+
+    def failing(thresholds: dict[str, str]) -> set[int]:
+        changed = [replace(r, threshold=thresholds[r.check]) for r in rules if r.check in thresholds]
+        return {r.rule_id for r in va.anomaly_report(rows, changed, inventory).select("rule_id").distinct().collect()}
+
+    assert failing(strict) == {r.rule_id for r in rules if r.check in strict}
+    assert failing(loose) == set()
+
+
+def test_running_outliers_follow_their_rule(spark):
+    week = dt.date(2024, 1, 1)
+    values = [1.0] * 12 + [9.0, 1.0]
+    rows = [("A_L18_1", week + dt.timedelta(weeks=i), dt.datetime(2024, 1, 1), v) for i, v in enumerate(values)]
+    history = spark.createDataFrame(rows, "cell_name string, week_date date, extracted_at timestamp, queue double")
+    for threshold, found in (("3", [week + dt.timedelta(weeks=12)]), ("10", [])):
+        rule = dq.Rule(20, "feature", "queue", "running_outliers", threshold)
+        assert [r.week_date for r in va.running_report(history, [rule]).collect()] == found

@@ -85,8 +85,9 @@ def value(df: DataFrame, col: str) -> Column:
 # ---------------------------------------------------------------- schema-level checks
 
 
-def column_types(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Declared contract type against the stored type, with non-conforming value counts."""
+def column_types(df: DataFrame, rules: list[Rule], period: str | None = None) -> DataFrame:
+    """Declared contract type against the stored type, with non-conforming value counts, per period if one is named."""
+    keys = [period] if period else []
     spark = df.sparkSession
     type_rules = [r for r in rules if r.check == "type"]
     aggs, meta = [], []
@@ -109,7 +110,10 @@ def column_types(df: DataFrame, rules: list[Rule]) -> DataFrame:
             meta.append((r, stored, True, None))
         else:
             meta.append((r, stored, False, None))
-    agg = df.agg(*aggs) if aggs else spark.range(1).select(F.lit(1).alias("_one"))
+    if period:
+        agg = df.groupBy(period).agg(*aggs) if aggs else df.select(period).distinct()
+    else:
+        agg = df.agg(*aggs) if aggs else spark.range(1).select(F.lit(1).alias("_one"))
     structs = []
     for r, stored, ok, col in meta:
         off = F.col(col).cast("long") if col else F.lit(0).cast("long")
@@ -125,9 +129,11 @@ def column_types(df: DataFrame, rules: list[Rule]) -> DataFrame:
         )
     if not structs:
         return spark.createDataFrame(
-            [], "rule_id bigint, feature string, declared string, stored_type string, offenders bigint, conforms boolean"
+            [],
+            f"{period} date, " * bool(period)
+            + "rule_id bigint, feature string, declared string, stored_type string, offenders bigint, conforms boolean",
         )
-    return _explode_rows(agg, [], structs)
+    return _explode_rows(agg, keys, structs)
 
 
 def named_columns(rules: list[Rule]) -> set[str]:

@@ -9,155 +9,149 @@ get up to ``n`` offending rows as JSON, picked in a fixed hashed order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlens.operators import quality as dq
-from towerlens.sources.tables import KPI_COLUMNS
+from towerlens.streaming.running import running_outliers_batch
 
 REPORT_SCHEMA = (
     "week_date date, check string, rule_id bigint, feature string, observed double, threshold string, description string"
 )
-MAX_NEW_CELLS = 300
-MAX_LOST_CELLS = 200
-MAX_ROWS_PER_SITE = 24
-MIN_JOIN_SHARE = 0.99
-SIZE_BOUNDS = (0.9, 1.2)
-DRIFT_LIMIT = 0.1
-TOP_SHARE_LIMIT = 0.5
-OUTLIER_K = 3.0
 EXAMPLES = 5
 
 PERIOD = "week_date"
 
 
-def _report(df: DataFrame, check: str, rule_id: Column, feature: Column, observed: Column, threshold: Column, description: Column) -> DataFrame:
-    return df.select(
-        F.col(PERIOD).alias("week_date"),
+# Checks whose anomalies each name one entity of the data instead of the rule's feature.
+ENTITY_CHECKS = ("group_size", "unique_key", "mapping")
+
+
+def _of_rule(rules: list[dq.Rule], attribute: str) -> Column:
+    """Attribute of the rule that a row's ``rule_id`` names."""
+    if not rules:
+        return F.lit(None).cast("string")
+    pairs = [x for r in rules for x in (F.lit(r.rule_id).cast("long"), F.lit(getattr(r, attribute)))]
+    return F.element_at(F.create_map(*pairs), F.col("rule_id"))
+
+
+def _counted(count: str, text: str) -> Column:
+    return F.concat(F.col(count).cast("string"), F.lit(text))
+
+
+def _rule_anomalies(rows: DataFrame, rule: dq.Rule, inventory_cells: DataFrame | None) -> DataFrame | None:
+    """``week_date, check, feature, observed, description`` for a rule that compares weeks, groups or tables."""
+    if not set(rule.features) <= set(rows.columns):
+        return None
+    rows = rows.filter(rule.applies()) if rule.scope == "slice" else rows
+    name, limit = (rule.features or ["*"])[0], rule.threshold
+    feature = F.lit(rule.feature)
+    if rule.check == "size_ratio":
+        low, high = dq.parse_bounds(limit)
+        found = dq.size_drift(rows, PERIOD, low or 0.0, float("inf") if high is None else high).filter("drifted")
+        parts = "size_drift", feature, F.col("ratio"), F.concat(_counted("rows", " rows after "), F.col("previous_rows").cast("string"))
+    elif rule.check == "entity_turnover":
+        new, lost = (float("inf") if bound is None else bound for bound in dq.parse_bounds(limit))
+        found = dq.turnover(rows, name, PERIOD).filter((F.col("appeared") > new) | (F.col("disappeared") > lost))
+        text = F.concat(_counted("appeared", " new, "), _counted("disappeared", " lost"))
+        parts = "entity_turnover", feature, F.col("appeared") + F.col("disappeared"), text
+    elif rule.check == "group_size":
+        found = rows.filter(F.col(name).isNotNull()).groupBy(PERIOD, name).agg(F.count("*").alias("n")).filter(F.col("n") > float(limit))
+        parts = "group_size", F.col(name), F.col("n"), F.concat(F.lit(f"rows of {name} "), F.col(name).cast("string"))
+    elif rule.check == "unique":
+        found = rows.groupBy(PERIOD, *(c for c in rule.features if c != PERIOD)).agg(F.count("*").alias("n")).filter("n > 1")
+        parts = "unique_key", F.col(name), F.col("n"), F.lit(f"{rule.feature} occurs more than once")
+    elif rule.check == "mapping":
+        found = rows.groupBy(PERIOD, name).agg(F.count_distinct(limit).alias("n")).filter("n > 1")
+        parts = "mapping", F.col(name), F.col("n"), F.lit(f"{name} maps to several values of {limit}")
+    elif rule.check == "join_share" and inventory_cells is not None:
+        share, _, reference = limit.partition(":")
+        known = reference.rpartition(".")[2] or name
+        found = dq.join_coverage(rows, name, inventory_cells, known, PERIOD, float(share)).filter("below")
+        parts = "join_quality", feature, F.col("share"), F.concat(_counted("matched", " of "), _counted("cells", " known"))
+    elif rule.check == "drift":
+        found = dq.share_drift(rows, name, PERIOD, float(limit)).filter("drifted")
+        parts = "drift", feature, F.col("distance"), F.concat(F.lit("value that moved most: "), F.col("top_value"))
+    elif rule.check == "top_share":
+        found = dq.top_value(rows, name, PERIOD, float(limit)).filter("flagged")
+        parts = "top_frequency", feature, F.col("share"), F.concat(F.lit("commonest value "), F.col("top_value"))
+    elif rule.check == "outliers":
+        found = dq.extreme_outliers(rows, [name], PERIOD, float(limit)).filter("low_outlier OR high_outlier")
+        side = F.when(F.col("high_outlier"), "maximum above the band").otherwise("minimum below the band")
+        parts = "outlier", feature, F.when(F.col("high_outlier"), F.col("max_value")).otherwise(F.col("min_value")), side
+    elif rule.check == "pattern":
+        failed = F.count(F.when(dq.pattern_failures(rows, name, limit), 1))
+        found = rows.groupBy(PERIOD).agg(failed.alias("n")).filter("n > 0")
+        parts = "pattern", feature, F.col("n"), _counted("n", " values do not match")
+    else:
+        return None
+    return found.select(PERIOD, F.lit(rule.rule_id).cast("long").alias("rule_id"), *_named(*parts))
+
+
+def _named(check: str, feature: Column, observed: Column, description: Column) -> list[Column]:
+    return [
         F.lit(check).alias("check"),
-        rule_id.cast("long").alias("rule_id"),
         feature.cast("string").alias("feature"),
         observed.cast("double").alias("observed"),
-        threshold.cast("string").alias("threshold"),
         description.cast("string").alias("description"),
-    )
+    ]
 
 
-def _rule_features(rules: list[dq.Rule]) -> dict[int, str]:
-    return {r.rule_id: r.feature for r in rules}
+def anomaly_report(rows: DataFrame, rules: list[dq.Rule], inventory_cells: DataFrame | None = None) -> DataFrame:
+    """All anomalies of every period in ``rows`` against the period before it, in one report.
+
+    Every check runs because a rule asks for it, with that rule's threshold.
+    ``running_outliers`` rules need the whole history: see :func:`running_report`.
+    """
+    feature = _of_rule(rules, "feature")
+    types = dq.column_types(rows, rules, PERIOD).filter(~F.col("conforms"))
+    domains = dq.domains(rows, rules, PERIOD)
+    distinct = dq.distinctness(rows, rules, PERIOD).filter(~F.col("passed"))
+    ranges = dq.ranges(rows, rules, PERIOD)
+    presence = dq.presence(rows, rules, PERIOD).filter("failed")
+    outside = F.concat(F.lit("values outside the domain: "), F.array_join("outside", ","), F.lit("; null rows: "), F.col("null_rows").cast("string"))
+    found = [
+        (types, "type", F.col("offenders"), F.concat(F.lit("stored as "), F.col("stored_type"))),
+        (domains, "domain", F.size("outside") + F.col("null_rows"), outside),
+        (distinct, "distinctness", F.col("distinctness"), F.concat(F.lit("distinct values: "), F.col("distinct_values").cast("string"))),
+        (presence, "presence", F.col("share"), F.concat(_counted("present", " of "), _counted("rows", " rows filled"))),
+    ]
+    for side in ("min", "max"):
+        text = _counted("violations", f" values beyond the {side} bound")
+        found.append((ranges.filter(F.col("bound") == side), f"range_{side}", F.col("extreme"), text))
+    parts = [df.select(PERIOD, "rule_id", *_named(check, feature, seen, text)) for df, check, seen, text in found]
+    parts += [part for r in rules if (part := _rule_anomalies(rows, r, inventory_cells)) is not None]
+    return _report(parts, rules)
 
 
-def _feature_of(rules: list[dq.Rule]) -> Column:
-    mapping = _rule_features(rules)
-    if not mapping:
-        return F.lit(None).cast("string")
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k).cast("long"), F.lit(v)]
-    return F.element_at(F.create_map(*pairs), F.col("rule_id"))
+def _report(parts: list[DataFrame], rules: list[dq.Rule]) -> DataFrame:
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    threshold = _of_rule(rules, "threshold").alias("threshold")
+    return report.select(F.col(PERIOD).alias("week_date"), "check", "rule_id", "feature", "observed", threshold, "description")
 
 
-def anomaly_report(rows: DataFrame, rules: list[dq.Rule], inventory_cells: DataFrame | None = None) -> DataFrame:
-    """All anomalies of every period in ``rows`` against the period before it, in one report."""
-    feat = _feature_of(rules)
-    thr = {r.rule_id: r.threshold for r in rules}
-    thr_col = (
-        F.element_at(F.create_map(*[x for k, v in thr.items() for x in (F.lit(k).cast("long"), F.lit(v))]), F.col("rule_id"))
-        if thr
-        else F.lit(None).cast("string")
-    )
-    parts = []
-    dom = dq.domains(rows, rules, PERIOD)
-    parts.append(
-        _report(
-            dom,
-            "domain",
-            F.col("rule_id"),
-            feat,
-            F.size("outside") + F.col("null_rows"),
-            thr_col,
-            F.concat(F.lit("values outside the domain: "), F.array_join("outside", ","), F.lit("; null rows: "), F.col("null_rows").cast("string")),
-        )
-    )
-    dis = dq.distinctness(rows, rules, PERIOD).filter(~F.col("passed"))
-    parts.append(
-        _report(dis, "distinctness", F.col("rule_id"), feat, F.col("distinctness"), thr_col,
-                F.concat(F.lit("distinct values: "), F.col("distinct_values").cast("string")))
-    )
-    rng = dq.ranges(rows, rules, PERIOD)
-    for side in ("min", "max"):
-        parts.append(
-            _report(rng.filter(F.col("bound") == side), f"range_{side}", F.col("rule_id"), F.col("feature"), F.col("extreme"),
-                    thr_col, F.concat(F.col("violations").cast("string"), F.lit(f" values beyond the {side} bound")))
-        )
-    pre = dq.presence(rows, rules, PERIOD).filter("failed")
-    parts.append(
-        _report(pre, "presence", F.col("rule_id"), feat, F.col("share"), F.col("threshold"),
-                F.concat(F.col("present").cast("string"), F.lit(" of "), F.col("rows").cast("string"), F.lit(" rows filled")))
-    )
-    kpis = [c for c in KPI_COLUMNS if c in rows.columns]
-    out = dq.extreme_outliers(rows, kpis, PERIOD, OUTLIER_K).filter(F.col("low_outlier") | F.col("high_outlier"))
-    parts.append(
-        _report(out, "outlier", F.lit(None), F.col("column_name"),
-                F.when(F.col("high_outlier"), F.col("max_value")).otherwise(F.col("min_value")), F.lit(f"mean +/- {OUTLIER_K} sd"),
-                F.when(F.col("high_outlier"), F.lit("maximum above the band")).otherwise(F.lit("minimum below the band")))
-    )
-    if "cell_band" in rows.columns:
-        top = dq.top_value(rows, "cell_band", PERIOD, TOP_SHARE_LIMIT).filter("flagged")
-        parts.append(
-            _report(top, "top_frequency", F.lit(None), F.lit("cell_band"), F.col("share"), F.lit(str(TOP_SHARE_LIMIT)),
-                    F.concat(F.lit("commonest value "), F.col("top_value")))
-        )
-        drift = dq.share_drift(rows, "cell_band", PERIOD, DRIFT_LIMIT).filter("drifted")
-        parts.append(
-            _report(drift, "drift", F.lit(None), F.lit("cell_band"), F.col("distance"), F.lit(str(DRIFT_LIMIT)),
-                    F.concat(F.lit("value that moved most: "), F.col("top_value")))
-        )
-    size = dq.size_drift(rows, PERIOD, *SIZE_BOUNDS).filter("drifted")
-    parts.append(
-        _report(size, "size_drift", F.lit(None), F.lit("*"), F.col("ratio"), F.lit(f"{SIZE_BOUNDS[0]}:{SIZE_BOUNDS[1]}"),
-                F.concat(F.col("rows").cast("string"), F.lit(" rows after "), F.col("previous_rows").cast("string")))
-    )
-    turn = dq.turnover(rows, "cell_name", PERIOD).filter(
-        (F.col("appeared") > MAX_NEW_CELLS) | (F.col("disappeared") > MAX_LOST_CELLS)
-    )
-    parts.append(
-        _report(turn, "entity_turnover", F.lit(None), F.lit("cell_name"), F.col("appeared") + F.col("disappeared"),
-                F.lit(f"{MAX_NEW_CELLS}:{MAX_LOST_CELLS}"),
-                F.concat(F.col("appeared").cast("string"), F.lit(" new, "), F.col("disappeared").cast("string"), F.lit(" lost")))
-    )
-    groups = rows.filter(F.col("site_id").isNotNull()).groupBy(PERIOD, "site_id").agg(F.count(F.lit(1)).alias("n"))
-    groups = groups.filter(F.col("n") > MAX_ROWS_PER_SITE)
-    parts.append(
-        _report(groups, "group_size", F.lit(None), F.col("site_id"), F.col("n"), F.lit(str(MAX_ROWS_PER_SITE)),
-                F.concat(F.lit("rows of site "), F.col("site_id")))
-    )
-    dup = rows.groupBy(PERIOD, "cell_name", "week_period").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    parts.append(
-        _report(dup, "unique_key", F.lit(None), F.col("cell_name"), F.col("n"), F.lit("cell_name,week_period"),
-                F.lit("key occurs more than once"))
-    )
-    mapping = rows.groupBy(PERIOD, "cell_name").agg(F.count_distinct("site_id").alias("n")).filter(F.col("n") > 1)
-    parts.append(
-        _report(mapping, "mapping", F.lit(None), F.col("cell_name"), F.col("n"), F.lit("site_id"),
-                F.lit("cell maps to several sites"))
-    )
-    if inventory_cells is not None:
-        cov = dq.join_coverage(rows, "cell_name", inventory_cells, "cell_name", PERIOD, MIN_JOIN_SHARE).filter("below")
-        parts.append(
-            _report(cov, "join_quality", F.lit(None), F.lit("cell_name"), F.col("share"), F.lit(str(MIN_JOIN_SHARE)),
-                    F.concat(F.col("matched").cast("string"), F.lit(" of "), F.col("cells").cast("string"), F.lit(" cells known")))
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+def running_report(history: DataFrame, rules: list[dq.Rule]) -> DataFrame:
+    """Anomalies of the ``running_outliers`` rules: per week, how many values lie far from their cell's earlier mean.
+
+    ``history`` holds all weeks up to the ones of interest.
+    """
+    parts = [history.sparkSession.createDataFrame([], REPORT_SCHEMA).drop("threshold")]
+    for r in rules:
+        if r.check != "running_outliers" or r.feature not in history.columns:
+            continue
+        rows = history.filter(r.applies()).dropDuplicates()
+        values = rows.select("cell_name", PERIOD, "extracted_at", dq.value(rows, r.feature).alias("value"))
+        far = running_outliers_batch(values.filter("value IS NOT NULL AND value <> -1"), float(r.threshold))
+        weeks = far.groupBy(PERIOD).agg(F.count("*").alias("n"))
+        text = _counted("n", " values far from the mean of earlier weeks")
+        parts.append(weeks.select(PERIOD, F.lit(r.rule_id).cast("long").alias("rule_id"), *_named("running_outlier", F.lit(r.feature), F.col("n"), text)))
+    return _report(parts, rules)
 
 
 def number_anomalies(report: DataFrame, batch_id: Column) -> DataFrame:
     """Add ``anomaly_id`` = check-batch-date-n, numbering anomalies of one check within a batch and date."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("batch_id", "week_date", "check").orderBy(
         F.col("rule_id").asc_nulls_first(), "feature", "description"
     )
@@ -183,11 +177,29 @@ def _violations(rows: DataFrame, rules: list[dq.Rule], inventory_cells: DataFram
             ),
         )
 
+    out = rows
     for r in rules:
-        if r.feature not in rows.columns:
+        if not r.features or not set(r.features) <= set(rows.columns):
             continue
-        v = dq.value(rows, r.feature)
         app = r.applies()
+        if r.check in ("unique", "group_size"):
+            # Copies of a key or the rows of a group, counted within the rule's slice.
+            count = f"_n{r.rule_id}"
+            window = Window.partitionBy(PERIOD, *(c for c in r.features if c != PERIOD))
+            out = out.withColumn(count, F.count(F.when(app, 1)).over(window))
+            entity = F.col(r.features[0])
+            if r.check == "unique":
+                keys.append(key("unique_key", r.rule_id, entity, app & (F.col(count) > 1)))
+            else:
+                keys.append(key("group_size", r.rule_id, entity, app & entity.isNotNull() & (F.col(count) > float(r.threshold))))
+            continue
+        if r.check == "join_share" and inventory_cells is not None:
+            name, flag = r.features[0], f"_known{r.rule_id}"
+            known = inventory_cells.select(F.col(r.threshold.rpartition(".")[2]).alias(name)).distinct()
+            out = out.join(known.withColumn(flag, F.lit(True)), on=name, how="left")
+            keys.append(key("join_quality", r.rule_id, name, app & F.col(flag).isNull()))
+            continue
+        v = dq.value(rows, r.features[0])
         if r.check == "domain":
             allowed = r.threshold.split(",")
             keys.append(key("domain", r.rule_id, r.feature, app & (v.isNull() | ~v.cast("string").isin(allowed))))
@@ -199,20 +211,8 @@ def _violations(rows: DataFrame, rules: list[dq.Rule], inventory_cells: DataFram
                 keys.append(key("range_max", r.rule_id, r.feature, app & F.coalesce(v > hi, F.lit(False))))
         elif r.check == "presence":
             keys.append(key("presence", r.rule_id, r.feature, app & v.isNull()))
-    keys.append(key("group_size", None, F.col("site_id"), F.col("_site_rows") > MAX_ROWS_PER_SITE))
-    keys.append(key("unique_key", None, F.col("cell_name"), F.col("_key_rows") > 1))
-    from pyspark.sql import Window
-
-    out = rows.withColumns(
-        {
-            "_site_rows": F.count(F.lit(1)).over(Window.partitionBy(PERIOD, "site_id")),
-            "_key_rows": F.count(F.lit(1)).over(Window.partitionBy(PERIOD, "cell_name", "week_period")),
-        }
-    )
-    if inventory_cells is not None:
-        known = inventory_cells.select("cell_name").distinct().withColumn("_known", F.lit(True))
-        out = out.join(known, on="cell_name", how="left")
-        keys.append(key("join_quality", None, "cell_name", F.col("_known").isNull()))
+        elif r.check == "pattern":
+            keys.append(key("pattern", r.rule_id, r.feature, app & dq.pattern_failures(rows, r.feature, r.threshold)))
     payload = F.to_json(F.struct(*[F.col(c) for c in rows.columns]), {"ignoreNullFields": "false"})
     return out.select(
         PERIOD, F.xxhash64(*[F.col(c) for c in rows.columns]).alias("_h"), payload.alias("row_json"),
@@ -221,20 +221,15 @@ def _violations(rows: DataFrame, rules: list[dq.Rule], inventory_cells: DataFram
 
 
 def _join_key(check: Column, rule_id: Column, feature: Column) -> Column:
-    """One exact key per anomaly: its rule for contract checks, the entity it names for built-in ones."""
-    return (
-        F.when(rule_id.isNotNull(), F.concat(check, F.lit("#"), rule_id.cast("string")))
-        .when(check == "join_quality", check)
-        .otherwise(F.concat(check, F.lit("@"), F.coalesce(feature, F.lit(""))))
-    )
+    """One exact key per anomaly: its check and rule, and the entity where the anomaly names one."""
+    entity = F.when(check.isin(*ENTITY_CHECKS), F.coalesce(feature, F.lit(""))).otherwise("")
+    return F.concat(check, F.lit("#"), rule_id.cast("string"), F.lit("@"), entity)
 
 
 def anomaly_examples(
     rows: DataFrame, numbered: DataFrame, rules: list[dq.Rule], inventory_cells: DataFrame | None = None, n: int = EXAMPLES
 ) -> DataFrame:
     """Up to ``n`` offending rows per row-level anomaly as JSON, in a fixed hashed order."""
-    from pyspark.sql import Window
-
     viol = _violations(rows, rules, inventory_cells).select(
         PERIOD, "_h", "row_json", _join_key(F.col("_k.check"), F.col("_k.rule_id"), F.col("_k.feature")).alias("_jk")
     )

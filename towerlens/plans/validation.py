@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from towerlens.operators import quality as dq
 from towerlens.operators import validation as va
-from towerlens.session import job_folder, output_root
+from towerlens.session import job_folder
 from towerlens.sources import tables as tb
+from towerlens.sources.sinks import cut_lineage
 from towerlens.streaming.upsert import path_exists
 
 TABLE = "weekly_counters"
@@ -50,7 +51,7 @@ def validate_counter_batch(
     anomaly, a SUCCESS or FAILURE run row, and keeps the week's rows as the
     baseline for the next run. Returns the run's anomalies.
     """
-    base = (root or output_root(spark)) + "/validation"
+    base = f"{root}/validation" if root else job_folder(spark, "validation", data_dir)
     rows = tb.weekly(spark, data_dir)
     if week is None:
         # The newest week is one scalar read on the driver.
@@ -69,7 +70,9 @@ def validate_counter_batch(
         prev = rows.filter(F.col("week_date") == F.lit(week_d - dt.timedelta(days=7)))
     rules = _rules(spark, data_dir)
     inventory = _inventory(spark, data_dir)
-    report = va.anomaly_report(prev.unionByName(batch), rules, inventory).filter(F.col("week_date") == F.lit(week_d))
+    report = va.anomaly_report(prev.unionByName(batch), rules, inventory)
+    report = report.unionByName(va.running_report(rows.filter(F.col("week_date") <= F.lit(week_d)), rules))
+    report = report.filter(F.col("week_date") == F.lit(week_d))
     numbered = va.number_anomalies(report, batch_id_of(F.col("week_date")))
     _write(numbered, f"{base}/anomalies")
     # Read back with the report schema: a clean batch writes no data files.
@@ -97,7 +100,9 @@ def anomaly_examples(spark: SparkSession, data_dir: str, n: int = va.EXAMPLES) -
     rows = tb.weekly(spark, data_dir)
     rules = _rules(spark, data_dir)
     inventory = _inventory(spark, data_dir)
-    numbered = va.number_anomalies(va.anomaly_report(rows, rules, inventory), batch_id_of(F.col("week_date")))
+    report = va.anomaly_report(rows, rules, inventory)
+    # Stored once: both the examples and the result read the numbered report.
+    numbered = cut_lineage(va.number_anomalies(report, batch_id_of(F.col("week_date"))))
     examples = va.anomaly_examples(rows, numbered, rules, inventory, n)
     return numbered.select("anomaly_id", "check", "feature").join(examples, on="anomaly_id").select(
         "anomaly_id", "check", "feature", "example", "row_json"
@@ -112,7 +117,8 @@ def stream_validate_counters(
     Each micro-batch is validated together with the rows already seen of its
     weeks and of the week before them; its report is appended to a log
     partitioned by stream batch, and its rows join the seen table, so a replay
-    replaces its own output.
+    replaces its own output. Running outliers, which need every earlier week,
+    are left to the ``running_kpi_outliers`` stream.
     """
     folder = folder or job_folder(spark, "stream_validate_counters", data_dir)
     seen_path, report_path = f"{folder}/seen", f"{folder}/anomalies"
