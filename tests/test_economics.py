@@ -104,3 +104,13 @@ def test_gain_chain_matches_sql(spark, medium_dir, odd_dir, name):
     sql = getattr(mod, name.upper() + "_SQL")
     assert assert_same(job(spark, medium_dir), medium_dir, sql) > 0
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_running_costs_cover_five_years_from_the_first_month(spark):
+    dates = spark.sql("SELECT explode(array(DATE'2024-01-01', DATE'2024-06-03', DATE'2024-12-30')) AS start")
+    shares = dates.select("start", *[fin.active_share("start", t, 260).alias(f"y{t}") for t in range(1, 8)]).orderBy("start").collect()
+    assert [[round(12 * share) for share in row[1:]] for row in shares] == [
+        [12, 12, 12, 12, 12, 0, 0],
+        [7, 12, 12, 12, 12, 5, 0],
+        [1, 12, 12, 12, 12, 11, 0],
+    ]

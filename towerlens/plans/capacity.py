@@ -230,8 +230,9 @@ def value_upgrades(spark: SparkSession, data_dir: str, rate: float = WACC, years
 
     The scored uplift is projected over 260 weeks with the region's capped
     trend and priced per year; net of commission it is the margin gain. Opex
-    depends on the band and on the site being rural or urban; capex falls in
-    year 0. Years run from the upgrade's year.
+    depends on the band and on the site being rural or urban, and is charged for
+    the months in which the gain is counted; capex falls in year 0.
+    Years run from the upgrade's year.
     """
     scored = score_upgrade_uplift(spark, data_dir)
     cells = tb.site_cells(spark, data_dir)
@@ -256,10 +257,11 @@ def value_upgrades(spark: SparkSession, data_dir: str, rate: float = WACC, years
     )
     out = plan.join(per_year, on=list(keys), how="left")
     margin = [F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) * (1 - ec.COMMISSION) for t in range(1, years + 1)]
-    flows = F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *[m - F.coalesce(F.col("opex"), F.lit(0.0)) for m in margin])
+    opex = [F.coalesce("opex", F.lit(0.0)) * fin.active_share("event_week", t, upl.PROJECTION_WEEKS) for t in range(1, years + 1)]
+    flows = F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *[m - o for m, o in zip(margin, opex)])
     revenue = sum((F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) for t in range(1, years + 1)), F.lit(0.0))
     out = out.withColumn("flows", flows).withColumn("revenue_gain", revenue)
-    out = out.withColumn("opex_total", F.coalesce(F.col("opex"), F.lit(0.0)) * years)
+    out = out.withColumn("opex_total", sum(opex, F.lit(0.0)))
     return out.select(
         "site_id",
         "choice",

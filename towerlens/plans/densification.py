@@ -534,7 +534,8 @@ def value_new_sites(spark: SparkSession, data_dir: str, rate: float = WACC, year
 
     The scored weekly gain is priced at each year's data price; net of
     commission it is the margin. The 'New site' capex falls in year 0 and its
-    opex is rural or urban by the candidate's nearest existing site.
+    opex is rural or urban by the candidate's nearest existing site and charged
+    for the months in which the site gains traffic.
     """
     from towerlens.operators import finance as fin
     from towerlens.plans import economics as ec
@@ -545,9 +546,9 @@ def value_new_sites(spark: SparkSession, data_dir: str, rate: float = WACC, year
         scored.select("site_id", F.lit(None).cast("date").alias("event_week"), "week_date", F.col("gain_with_rate").alias("gain")),
         tb.read(spark, data_dir, "unit_prices"),
     )
-    first_year = scored.groupBy("site_id").agg(F.min("year").alias("_y0"))
+    first_year = scored.groupBy("site_id").agg(F.min("year").alias("_y0"), F.min("week_date").alias("_start"))
     priced = priced.join(first_year, on="site_id").withColumn("t", F.col("year") - F.col("_y0") + 1).filter(F.col("t").between(1, years))
-    per = priced.groupBy("site_id").agg(*[F.sum(F.when(F.col("t") == t, F.col("revenue"))).alias(f"_r{t}") for t in range(1, years + 1)])
+    per = priced.groupBy("site_id", "_start").agg(*[F.sum(F.when(F.col("t") == t, F.col("revenue"))).alias(f"_r{t}") for t in range(1, years + 1)])
     near = nearest_site_region(spark, data_dir).select(F.col("candidate_id").alias("site_id"), F.col("nearest_site").alias("_n"))
     rural = tb.newest_snapshot(tb.site_cells(spark, data_dir)).groupBy(site_key("site_id").alias("_n")).agg(
         F.max((F.col("area_type") == "RURAL").cast("int")).alias("rural")
@@ -561,7 +562,8 @@ def value_new_sites(spark: SparkSession, data_dir: str, rate: float = WACC, year
     opex = F.when(F.col("rural") == 1, F.col("yearly_rural_opex")).otherwise(F.col("yearly_urban_opex"))
     out = out.withColumn("_opex", F.coalesce(opex, F.lit(0.0)))
     revenue = [F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) for t in range(1, years + 1)]
-    flows = F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *[r * (1 - ec.COMMISSION) - F.col("_opex") for r in revenue])
+    opex = [F.col("_opex") * fin.active_share("_start", t, PROJECTION_WEEKS) for t in range(1, years + 1)]
+    flows = F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *[r * (1 - ec.COMMISSION) - o for r, o in zip(revenue, opex)])
     out = out.withColumn("flows", flows).withColumn("revenue", sum(revenue, F.lit(0.0)))
     return out.select(
         F.col("site_id").alias("candidate_id"),
