@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from functools import lru_cache
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+# Names the added tokens, which the ranks leave out.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class TextEncoder:
-    """Token ids of a text; strings that name special tokens are ordinary text."""
+    """Token ids of a text; a string that names an added token, such as ``<|endoftext|>``, is that one token."""
 
     def __init__(self, tokenizer_dir: str):
         import tiktoken
 
         with open(os.path.join(tokenizer_dir, VOCABULARY_FILE), "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> array:
         """Ids as an array of unsigned 32-bit integers."""
-        return array("I", self._encoding.encode_ordinary(text))
+        return array("I", self._encoding.encode(text, allowed_special="all"))
 
 
 @lru_cache(maxsize=2)
