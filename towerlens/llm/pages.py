@@ -2,7 +2,8 @@
 
 Method: maximum-scoring subsequence (Pasternack and Roth, 2009). A page is a list
 of tags and words; words score by the elements they stand in, tags negative, and
-one linear scan finds the contiguous region with the highest total. The weights
+one linear scan finds the contiguous region with the highest total. Boilerplate
+elements are taken out before, so one inside the article doesn't split it. The weights
 are log-odds of standing inside the content, learned from pages whose markup
 labels it with an ``article`` element. Standard elements for menus, forms and the
 like, and class names that say so, are never content.
@@ -134,17 +135,19 @@ def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sa
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Text of the best region: blocks in page order, one per line, white space collapsed."""
-    elements = _OpenElements(_LIMIT)
+    elements = _OpenElements((_LIMIT, False))  # worth of a word, and whether it stands in boilerplate
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
     nodes: list[tuple[str, bool]] = []  # text to keep, and whether a block ends here
     for text, tag, names in _nodes(html):
+        worth, dropped = elements.value
         if text:
-            worth = elements.value
+            if dropped:
+                continue
             score = worth * len(text.split())
             nodes.append((unescape(text) if worth > 0 else "", False))
         else:
-            score = _TAG_SCORE
+            score = 0.0 if dropped else _TAG_SCORE
             name = tag.lstrip("/")
             nodes.append((" " if name == "br" else "", name not in INLINE_TAGS and name != "br"))
             if tag[0] == "/":
@@ -154,9 +157,10 @@ def main_text(html: str, weights: dict[str, float]) -> str:
                     elements.close("p")
                 passed = tag in INLINE_TAGS or tag in PAGE_TAGS
                 known = _LIMIT if passed else weights.get(f"{tag} {names}".strip(), weights.get(tag, _LIMIT))
-                if _is_boilerplate(tag, names) or (tag == "header" and not elements.count["article"]):
-                    known = -_LIMIT
-                elements.open(tag, min(elements.value, known))
+                worth, dropped = elements.value
+                dropped = dropped or _is_boilerplate(tag, names) or (tag == "header" and not elements.count["article"])
+                elements.open(tag, (min(worth, known), dropped))
+                score *= not dropped
         if total <= 0:
             total, start = 0.0, len(nodes) - 1
         total += score
