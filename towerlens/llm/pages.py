@@ -25,19 +25,24 @@ from towerlens.llm.rows import map_rows
 # Pages that the weights are learned from at most, picked by a hash of their id.
 TRAINING_PAGES = 2000
 
-# Elements that never hold the main text, and words in class, id or role that say the same.
+# Elements that never hold the main text, and whole names in class, id or role that say the same.
 BOILERPLATE_TAGS = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
 }
 BOILERPLATE_NAMES = re.compile(
-    r"\b(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav|"
-    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor(?:ed)?|subscribe|widget)\b"
+    r"(?<!\S)(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav|"
+    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?!\S)"
 )
+# Boilerplate whose articles are comments or teasers; elsewhere an article inside is the main text.
+OTHER_ARTICLES = re.compile(r"(?<!\S)(aside|comments?|footer|nav|related|sidebar|template)(?!\S)")
 
 # Elements whose names describe the whole page, not their own role.
 PAGE_TAGS = {"html", "body", "main", "article"}
 
+# Their ids are anchors made from the text, and say nothing about their role.
+ANCHORED_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
+
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -49,7 +54,7 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 _LIMIT = 5.0
 _TAG_SCORE = -0.1
@@ -63,8 +68,10 @@ def _nodes(html: str) -> Iterator[tuple[str, str, str]]:
             yield html[done : mark.start()], "", ""
         done = mark.end()
         if tag := mark[3]:
-            names = " ".join("".join(found) for found in _NAMES.findall(mark[4])).lower() if mark[4] else ""
-            yield "", mark[2] + tag.lower(), names
+            tag = tag.lower()
+            found = _NAMES.findall(mark[4]) if mark[4] else ()
+            names = " ".join("".join(value) for kind, *value in found if kind.lower() != "id" or tag not in ANCHORED_TAGS)
+            yield "", mark[2] + tag, names.lower()
     if done < len(html):
         yield html[done:], "", ""
 
@@ -96,7 +103,7 @@ class _OpenElements:
 def _is_boilerplate(tag: str, names: str) -> bool:
     if tag in BOILERPLATE_TAGS:
         return True
-    return tag not in PAGE_TAGS and bool(names) and bool(BOILERPLATE_NAMES.search(names.replace("_", " ")))
+    return tag not in PAGE_TAGS and bool(names) and bool(BOILERPLATE_NAMES.search(names))
 
 
 def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sample: int = TRAINING_PAGES) -> dict[str, float]:
@@ -104,25 +111,31 @@ def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sa
 
     Learned from at most ``sample`` pages that label their content with
     ``article``. Words inside it speak for all elements around them, words
-    elsewhere against the outermost one.
+    elsewhere against the outermost one that holds no article.
     """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         total: Counter = Counter()
         for (page,) in rows:
-            elements = _OpenElements(())
+            elements = _OpenElements(())  # names of the open elements, each with whether it holds an article
+            texts = []
             for text, tag, names in _nodes(page):
                 if text:
-                    words, inside = len(text.split()), bool(elements.count["article"])
-                    for name in set(elements.value) if inside else elements.value[:1]:
-                        total[name, inside] += words
+                    texts.append((elements.value, len(text.split()), bool(elements.count["article"])))
                 elif tag[0] == "/":
                     elements.close(tag[1:])
                 elif tag not in VOID_TAGS:
                     if tag == "p":
                         elements.close("p")
+                    if tag == "article":
+                        for element in elements.value:
+                            element[1] = True
                     passed = tag in INLINE_TAGS or tag in PAGE_TAGS
-                    elements.open(tag, elements.value + (f"{tag} {names}".strip(),) * (not passed))
+                    elements.open(tag, elements.value + ([f"{tag} {names}".strip(), False],) * (not passed))
+            for around, words, inside in texts:
+                apart = [name for name, holds in around if inside or not holds]
+                for name in set(apart) if inside else apart[:1]:
+                    total[name, inside] += words
         yield from ((name, inside, words) for (name, inside), words in total.items())
 
     labelled = pages.where(F.lower(html).contains("<article"))
@@ -135,12 +148,13 @@ def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sa
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Text of the best region: blocks in page order, one per line, white space collapsed."""
-    elements = _OpenElements((_LIMIT, False))  # worth of a word, and whether it stands in boilerplate
+    # Worth of a word, whether it stands in boilerplate, and whether in a place for other articles.
+    elements = _OpenElements((_LIMIT, False, False))
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
     nodes: list[tuple[str, bool]] = []  # text to keep, and whether a block ends here
     for text, tag, names in _nodes(html):
-        worth, dropped = elements.value
+        worth, dropped, other = elements.value
         if text:
             if dropped:
                 continue
@@ -155,11 +169,14 @@ def main_text(html: str, weights: dict[str, float]) -> str:
             elif tag not in VOID_TAGS:
                 if tag == "p":
                     elements.close("p")
-                passed = tag in INLINE_TAGS or tag in PAGE_TAGS
-                known = _LIMIT if passed else weights.get(f"{tag} {names}".strip(), weights.get(tag, _LIMIT))
-                worth, dropped = elements.value
-                dropped = dropped or _is_boilerplate(tag, names) or (tag == "header" and not elements.count["article"])
-                elements.open(tag, (min(worth, known), dropped))
+                worth, dropped, other = elements.value
+                if tag in ("article", "main") and not other:
+                    worth, dropped = _LIMIT, False
+                elif not (tag in INLINE_TAGS or tag in PAGE_TAGS or elements.count["article"]):
+                    worth = min(worth, weights.get(f"{tag} {names}".strip(), weights.get(tag, _LIMIT)))
+                if _is_boilerplate(tag, names) or (tag == "header" and not elements.count["article"]):
+                    dropped, other = True, other or bool(OTHER_ARTICLES.search(f"{tag} {names}"))
+                elements.open(tag, (worth, dropped, other))
                 score *= not dropped
         if total <= 0:
             total, start = 0.0, len(nodes) - 1
