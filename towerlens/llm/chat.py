@@ -26,11 +26,16 @@ from towerlens.sources.sinks import cut_lineage
 STATES = ("", "system", "user", "assistant")
 FOLLOWS = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 
+# Stands for a missing turn number, after all others.
+NO_NUMBER = 2**40
+
 MERGE, INSERT, RELABEL, NAME_ROLE = 1, 2, 3, 1
 NEVER = 10**12
 
-# Turn numbers that form one block.
+# Turns that form one block at most.
 BLOCK_TURNS = 512
+# Characters of a text that help to deal out turns; the driver samples them.
+DEALT_CHARACTERS = 1000
 
 # Turn marks of the rendered text; look-alikes inside a turn are broken up.
 OPEN, CLOSE = "<|{role}|>\n", "<|end|>\n"
@@ -86,6 +91,24 @@ def repair_roles(roles: list[str | None], entry: int = 0, leave: int | None = No
     return repaired[::-1]
 
 
+def turns_in_blocks(turns: DataFrame) -> DataFrame:
+    """Distinct turns in order, as ``conv_id, block, place, number, role, text``.
+
+    ``place`` ascends in the order of conversation, number, role and text. Blocks
+    are cut by rows, so none grows with a conversation or with a turn number.
+    """
+    rows = turns.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(NO_NUMBER)).alias("number"),
+        F.lower(F.trim("role")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    ).distinct()
+    dealt = rows.repartitionByRange("conv_id", "number", "role", F.substring("text", 1, DEALT_CHARACTERS))
+    ordered = dealt.sortWithinPartitions("conv_id", "number", "role", "text")
+    placed = cut_lineage(ordered.withColumn("place", F.monotonically_increasing_id()))
+    return placed.select("conv_id", F.expr(f"place div {BLOCK_TURNS}").alias("block"), "place", "number", "role", "text")
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Repaired and rendered turns of every conversation.
 
@@ -98,19 +121,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     in lower case, and other or missing ones get the role that fits best. A null
     text is an empty turn. Rows without ``conv_id`` form one conversation.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**40))
-    rows = turns.select(
-        "conv_id",
-        F.floor(number / BLOCK_TURNS).alias("block"),
-        number.alias("number"),
-        F.lower(F.trim("role")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    rows = cut_lineage(rows)
+    rows = turns_in_blocks(turns)
 
     def summarise(stream: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, block), group in groupby(stream, key=lambda row: row[:2]):
-            roles = [row[3] for row in group]
+            roles = [row[2] for row in group]
             yield conv_id, block, [_forward(roles, _from(state))[0] for state in range(len(STATES))]
 
     def chain(stream: Iterator[tuple]) -> Iterator[tuple]:
@@ -128,31 +143,28 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     def render(stream: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, block, entry, leave, last), group in groupby(stream, key=lambda row: row[:5]):
             members = [row[5:] for row in group]
-            repaired = repair_roles([role for _, role, _ in members], entry, leave)
-            for i, ((number, role, text), (new_role, action, inserted)) in enumerate(zip(members, repaired)):
+            repaired = repair_roles([role for _, _, role, _ in members], entry, leave)
+            for i, ((place, number, role, text), (new_role, action, inserted)) in enumerate(zip(members, repaired)):
                 first = entry == 0 and i == 0
                 opened = [inserted, new_role] if inserted else [new_role] * (action != "merge")
                 marks = "".join(CLOSE + OPEN.format(role=r) for r in opened)
                 start = marks[len(CLOSE) :] if first else marks or "\n\n"
                 end = CLOSE if last and i == len(members) - 1 else ""
-                turn = None if number == 2**40 else number
-                place = block * 2**24 + i
+                turn = None if number == NO_NUMBER else number
                 yield conv_id, place, turn, role, new_role, action, inserted, start + text.replace("<|", "< |") + end
 
     kind = dict(turns.dtypes)["conv_id"]
-    order = "conv_id", "block", "number", "role", "text"
-    narrow = rows.select("conv_id", "block", "number", "role").repartition("conv_id", "block")
     summaries = map_rows(
-        narrow.sortWithinPartitions("conv_id", "block", "number", "role"),
+        rows.select("conv_id", "block", "role"),  # stored in order, with every block in one partition
         summarise,
         f"conv_id {kind}, block long, costs array<array<long>>",
     )
     chains = summaries.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("block", "costs"))).alias("blocks"))
     borders = map_rows(chains, chain, f"border_id {kind}, border long, entry int, leave int, last boolean")
     both = rows.join(borders, F.col("conv_id").eqNullSafe(F.col("border_id")) & (F.col("block") == F.col("border")))
-    dealt = both.repartition("conv_id", "block").sortWithinPartitions(*order)
+    dealt = both.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "place")
     return map_rows(
-        dealt.select("conv_id", "block", "entry", "leave", "last", "number", "role", "text"),
+        dealt.select("conv_id", "block", "entry", "leave", "last", "place", "number", "role", "text"),
         render,
         f"conv_id {kind}, place long, turn long, role string, new_role string, action string, inserted string, rendered string",
     )
