@@ -107,7 +107,7 @@ def may_be_similar(left: np.ndarray, right: np.ndarray, sizes_left: np.ndarray,
 
 def row_key(docs: DataFrame) -> Column:
     """Digest of a document row, equal only for repeated rows; finds the text of a sketched document again."""
-    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("text"))))
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")), F.lit(":"), F.col("text"))))
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -278,15 +278,8 @@ def _left_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> Data
     return map_rows(ordered, compare, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` per document.
-
-    Documents are linked when their sets of five-word shingles overlap by at
-    least 75 % of their union. ``component_id`` is the smallest ``doc_id``
-    reachable over links, ``kept`` marks the document that bears it. Documents
-    without words or text have no shingles and no links. Rows that share a
-    ``doc_id`` each get a row; rows without one never name a component.
-    """
+def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of all documents, one row per shingle set, and ``node, component`` of the linked sets."""
     sketches = cut_lineage(sketch_documents(docs))
     nodes = (
         sketches.where("node IS NOT NULL")
@@ -308,7 +301,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = cut_lineage(_left_apart(members.drop("centre"), labels, met))
     if not more.isEmpty():
         labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    return sketches, nodes, labels
+
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` per document.
+
+    Documents are linked when their sets of five-word shingles overlap by at
+    least 75 % of their union. ``component_id`` is the smallest ``doc_id``
+    reachable over links, ``kept`` marks the document that bears it. Documents
+    without words or text have no shingles and no links. Rows that share a
+    ``doc_id`` each get a row; rows without one never name a component.
+    """
+    sketches, nodes, labels = _linked(docs)
     own = nodes.select("node", "doc_id").join(labels, "node")
     names = own.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     single = sketches.groupBy("node").agg(F.min("doc_id").alias("own_id"))
@@ -324,5 +329,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of every near-duplicate group, with all its columns; repeated rows count once."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    sketches, _, labels = _linked(docs)
+    rows = sketches.where("node IS NOT NULL").join(labels, "node", "left")
+    rows = rows.select("row_key", "doc_id", F.coalesce("component", "node").alias("group"))
+    # The smallest doc_id stays; rows without one come last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    groups = rows.groupBy("group").agg(first["row_key"].alias("kept_key"), F.count("*").alias("n")).where("n > 1")
+    copies = rows.join(groups, "group").where("row_key <> kept_key").select(F.col("row_key").alias("_row_key")).distinct()
+    kept = docs.withColumn("_row_key", row_key(docs)).join(copies, "_row_key", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
