@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerlens.llm import chat, credentials, fingerprints, nearest, neardup, packing, pages, personal, pieces, quality
+from towerlens.llm import chat, copies, credentials, fingerprints, nearest, neardup, packing, pages, personal, pieces, quality
 from towerlens.sources.tables import read
 
 
@@ -64,3 +64,8 @@ def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, as a count and checksum, and whether they decode to its text."""
     return pieces.encode_documents(read(spark, data_dir, "documents"), tokenizer_dir(), with_ids=False)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and which document of each group stays."""
+    return copies.exact_copies(read(spark, data_dir, "documents"))
