@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerlens.llm import chat, copies, credentials, fingerprints, nearest, neardup, packing, pages, personal, pieces, quality
+from towerlens.llm import (
+    alignment,
+    chat,
+    copies,
+    credentials,
+    fingerprints,
+    neardup,
+    nearest,
+    packing,
+    pages,
+    personal,
+    pieces,
+    quality,
+)
 from towerlens.sources.tables import read
 
 
@@ -69,3 +82,8 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document, and which document of each group stays."""
     return copies.exact_copies(read(spark, data_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How byte-level tokens and SentencePiece pieces meet in every document."""
+    return alignment.align_documents(read(spark, data_dir, "documents"), tokenizer_dir())
