@@ -17,6 +17,7 @@ from towerlens.llm import (
     packing,
     pages,
     personal,
+    phrases,
     pieces,
     quality,
 )
@@ -87,3 +88,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How byte-level tokens and SentencePiece pieces meet in every document."""
     return alignment.align_documents(read(spark, data_dir, "documents"), tokenizer_dir())
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best phrases of every language in all documents."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))
