@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -157,7 +158,7 @@ class _LongerPhrases:
         self.waiting = 0
         self.held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, words: list[bytes]) -> Iterator[tuple[int, bytes, int]]:
+    def add(self, words: list[bytes]) -> Iterator[tuple[int, int | str, int]]:
         """Take the words of a text; gives out counts as ``(node, next word, n)`` where memory asks for it."""
         known, unused = self.known, self.unused
         if self.complete:
@@ -186,19 +187,26 @@ class _LongerPhrases:
         keys = first[fits] << 32 | after[fits]
         self.held.append(_merged([(keys, np.ones(len(keys)))]))
 
-    def counted(self) -> Iterator[tuple[int, bytes, int]]:
-        """Give out all counts so far and forget them."""
+    def counted(self) -> Iterator[tuple[int, int | str, int]]:
+        """Give out all counts so far and forget them; the next word is a number of the trie if that is complete."""
         if self.texts:
             self._walk()
         if self.held:
-            words = {number: word for word, number in self.known.items()}
             keys, counts = _merged(self.held)
-            yield from ((key >> 32, words[key & 0xFFFFFFFF], n) for key, n in zip(keys.tolist(), counts.tolist()))
+            words = (keys & 0xFFFFFFFF).tolist()
+            if not self.complete:
+                names = {number: word for word, number in self.known.items()}
+                words = [names[word].decode() for word in words]
+            yield from zip((keys >> 32).tolist(), words, counts.tolist())
         self.held, self.known = [], dict(self.numbers)
 
 
-def _count_longer(docs: DataFrame, known: DataFrame, depth: int, complete: bool) -> DataFrame:
-    """``lang, phrase, n`` per task for phrases of ``depth + 1`` words that begin with one of ``known``."""
+def _count_longer(docs: DataFrame, known: DataFrame, depth: int, complete: bool, least_count: int) -> DataFrame:
+    """``lang, phrase, n`` for frequent phrases of ``depth + 1`` words that begin with one of ``known``.
+
+    If ``known`` is ``complete``, they must end with one of its phrases too. Until the
+    counts are summed, a phrase is written as a node of the trie and the next word.
+    """
     table = known.select("lang", "phrase").toArrow()
     langs, phrases = table["lang"].to_pylist(), table["phrase"].to_pylist()
     numbers: dict[str, dict[bytes, int]] = {lang: {b".": 0} for lang in langs}
@@ -212,20 +220,28 @@ def _count_longer(docs: DataFrame, known: DataFrame, depth: int, complete: bool)
             row.append(own[word])
         rows.append(row)
     trie = DoubleArrayTrie(np.array(rows, np.int64).reshape(-1, depth))
-    shared = docs.sparkSession.sparkContext.broadcast((trie, phrases, numbers, last))
+    shared = docs.sparkSession.sparkContext.broadcast((trie, list(zip(langs, phrases)), numbers, last))
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        trie, phrases, numbers, last = shared.value
-        at = dict(zip(trie.ends.tolist(), phrases))
+        trie, _, numbers, last = shared.value
         counters = {lang: _LongerPhrases(trie, depth, own, last, complete) for lang, own in numbers.items()}
         for lang, text in rows:
             if lang in counters:
-                for node, word, n in counters[lang].add(words_and_marks(text)):
-                    yield lang, f"{at[node]} {word.decode()}", n
-        for lang, counter in counters.items():
-            yield from ((lang, f"{at[node]} {word.decode()}", n) for node, word, n in counter.counted())
+                yield from counters[lang].add(words_and_marks(text))
+        for counter in counters.values():
+            yield from counter.counted()
+
+    def name(rows: Iterator[tuple]) -> Iterator[tuple]:
+        trie, phrases, numbers, _ = shared.value
+        at = dict(zip(trie.ends.tolist(), phrases))
+        words = {number: word.decode() for own in numbers.values() for word, number in own.items()}
+        for node, word, n in rows:
+            lang, phrase = at[node]
+            yield lang, f"{phrase} {words[word] if complete else word}", n
 
-    return map_rows(_texts(docs), count, "lang string, phrase string, n long", rows_per_batch=10_000)
+    found = map_rows(_texts(docs), count, f"node int, word {'int' if complete else 'string'}, n long", rows_per_batch=10_000)
+    frequent = found.groupBy("node", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    return map_rows(frequent, name, "lang string, phrase string, n long")
 
 
 def frequent_phrases(
@@ -244,16 +260,11 @@ def frequent_phrases(
             break
         tries = -(-size // trie_phrases)
         part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-        counts = None
-        for number in range(tries):
-            more = _count_longer(docs, found[-1].where(part == number), length - 1, complete=tries == 1)
-            counts = more if counts is None else counts.union(more)
-        counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+        # A phrase begins with one phrase of one trie, so that trie alone counts all of it.
+        counts = [_count_longer(docs, found[-1].where(part == i), length - 1, tries == 1, least_count) for i in range(tries)]
+        counts = reduce(DataFrame.union, counts)
         found.append(cut_lineage(counts.select("lang", "phrase", F.lit(length).alias("words"), "n")))
-    phrases = found[0]
-    for more in found[1:]:
-        phrases = phrases.union(more)
-    return phrases, words.where("phrase IS NULL").select("lang", "n")
+    return reduce(DataFrame.union, found), words.where("phrase IS NULL").select("lang", "n")
 
 
 def _without_parts(phrases: DataFrame) -> DataFrame:
