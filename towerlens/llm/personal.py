@@ -62,7 +62,9 @@ def personal_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every pattern match, by start and then by the order of ``KINDS``."""
     found = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(int(part) <= 255 for part in m.group().split(".")):
+        # Leading zeros may be many; what follows them is short, or too large anyway.
+        parts = [part.lstrip("0") for part in m.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
