@@ -8,6 +8,8 @@ credential, and its value is marked as such. Everything is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,35 +32,66 @@ PATTERNS = [
 EXAMPLE_OWNERS = 5
 
 
+# Characters of a text that are searched for a place at a time.
+CHUNK = 4096
+
+# Elements that a running total copies at a time, so that long arrays stay cheap.
+_SCANNED_TOGETHER = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is looked at."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running total of an array of integers, block by block."""
+    none, size = F.array().cast("array<int>"), _SCANNED_TOGETHER
+
+    def one(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(F.when(F.size(done) == 0, value).otherwise(combine(F.try_element_at(done, F.lit(-1)), value))))
+
+    def block(done: Column, values: Column) -> Column:
+        shifted = _with(F.try_element_at(done, F.lit(-1)), lambda last: F.transform(values, lambda value: combine(last, value)))
+        return F.when(F.size(done) == 0, values).otherwise(F.concat(done, shifted))
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.aggregate(F.slice(whole, start, size), none, one))
+
+    return F.aggregate(_with(values, cut), none, block)
+
+
 def _spans(text: Column, kind: int) -> Column:
-    """All matches of one pattern as ``start, rank, end, kind, value_start, value``.
+    """All matches of one pattern as ``start, rank, end, kind, value``.
 
     Spark gives the matches and the texts between them; their lengths add up to the places.
     """
     name, pattern, group, least = PATTERNS[kind]
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>").alias("found"),
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    parts = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        F.split(text, pattern, -1).alias("gap"),
     )
 
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + F.length(match["gap"])
-        end = begin + F.length(match["whole"])
-        span = F.struct(
-            begin.alias("start"), F.lit(kind).alias("rank"), end.alias("end"), F.lit(name).alias("kind"), match["value"].alias("value")
-        )
+    def span(match: Column, end: Column) -> Column:
         return F.struct(
-            end.alias("at"),
-            F.when(F.length(match["value"]) >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
+            (end - F.length(match["whole"])).alias("start"),
+            F.lit(kind).alias("rank"),
+            end.alias("end"),
+            F.lit(name).alias("kind"),
+            match["value"].alias("value"),
         )
 
-    matches = F.transform(
-        whole, lambda m, i: F.struct(m.alias("whole"), F.get(gaps, i).alias("gap"), F.get(values, i).alias("value"))
-    )
-    return F.when(text.rlike(pattern), F.aggregate(matches, start, step)["found"]).otherwise(start["found"])
+    def placed(matches: Column) -> Column:
+        lengths = F.transform(matches, lambda m: F.length(m["gap"]) + F.length(m["whole"]))
+        return F.zip_with(matches, _running(lengths, lambda a, b: a + b), span)
+
+    # The text after the last match is a gap without a match.
+    matches = F.filter(parts, lambda m: m["whole"].isNotNull())
+    spans = F.filter(_with(matches, placed), lambda s: F.length(s["value"]) >= least)
+    return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
 def _written(spans: Column) -> Column:
@@ -66,7 +99,7 @@ def _written(spans: Column) -> Column:
 
 
 def _judged(docs: DataFrame, repository: str, owner: str, example_owners: int) -> DataFrame:
-    """``doc_id, text_key, base, live, n_live, n_example`` per document, with the spans as arrays."""
+    """``doc_id, text_key, base, live, n_live, n_example, owners, repositories`` per document, with the spans as arrays."""
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(*[_spans(text, k) for k in range(len(PATTERNS))]))
     found = docs.select(
@@ -78,11 +111,15 @@ def _judged(docs: DataFrame, repository: str, owner: str, example_owners: int) -
     )
     found = cut_lineage(found.withColumn("_row", F.monotonically_increasing_id()))
 
-    # Pre-aggregated per owner, so that a value which fills the corpus is never gathered in one task.
+    # Pre-aggregated per repository and owner, so that a value which fills the corpus is never gathered in one task.
+    # A repository without owner stands for itself.
     candidates = found.select("_row", "repository", "owner", F.explode("base").alias("span"))
     candidates = candidates.withColumn("value", F.unhex(F.sha2("span.value", 256)))
-    per_owner = candidates.groupBy("value", "owner").agg(F.approx_count_distinct("repository").alias("repositories"))
-    ownership = per_owner.groupBy("value").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
+    nobody = F.col("owner").isNull()
+    holder = F.when(nobody, F.col("repository").cast("string")).otherwise(F.col("owner").cast("string"))
+    places = candidates.select("value", "repository", nobody.alias("nobody"), holder.alias("holder")).distinct()
+    per_owner = places.groupBy("value", "nobody", "holder").agg(F.count("*").alias("repositories"))
+    ownership = per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     few_owners = F.col("owners") < example_owners
     live = F.struct(
         (F.col("span.end") - F.length("span.value")).alias("start"),
@@ -98,6 +135,7 @@ def _judged(docs: DataFrame, repository: str, owner: str, example_owners: int) -
             F.count_if(few_owners).alias("n_live"),
             F.count_if(~few_owners).alias("n_example"),
             F.array_sort(F.collect_set(F.when(few_owners, live))).alias("live"),
+            F.array_sort(F.collect_list(F.struct("span.start", "span.rank", "owners", "repositories"))).alias("held"),
         )
     )
     none = F.array().cast(found.schema["base"].dataType)
@@ -106,6 +144,7 @@ def _judged(docs: DataFrame, repository: str, owner: str, example_owners: int) -
         F.coalesce("live", none).alias("live"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"),
         F.coalesce("n_example", F.lit(0)).alias("n_example"),
+        *[F.coalesce(F.col(f"held.{count}"), F.array().cast("array<long>")).alias(count) for count in ("owners", "repositories")],
     )
 
 
@@ -115,11 +154,12 @@ def find_secrets(
     """Secrets of every document and whether they look live.
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans`` and
-    ``n_live, n_example``. ``spans`` lists ``kind:start:end`` in code points by
+    ``n_live, n_example, owners, repositories``. ``spans`` lists ``kind:start:end`` in code points by
     start; kinds are the three patterns, and ``live`` for the value of a
     credential that fewer than ``example_owners`` owners have. ``base_sha256`` is the
-    SHA-256 of the pattern spans alone. Null texts count as empty, null owners
-    as no owner; rows that share a ``doc_id`` each get a row.
+    SHA-256 of the pattern spans alone. ``owners`` and ``repositories`` tell for each pattern
+    span how many have its value. Null texts count as empty, and a repository without
+    owner as an owner of its own; rows that share a ``doc_id`` each get a row.
     """
 
     def count(kind: str) -> Column:
@@ -132,6 +172,8 @@ def find_secrets(
         _written(F.array_sort(F.concat("base", "live"))).alias("spans"),
         "n_live",
         "n_example",
+        "owners",
+        "repositories",
     )
 
 
@@ -146,13 +188,24 @@ def redact_live_secrets(
     spans = judged.groupBy(F.col("text_key").alias("_text_key")).agg(F.any_value("live").alias("_live"))
     text = F.col("text")
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["done"] + 1, F.greatest(span["start"] - state["done"], F.lit(0)))
-        mark = F.when(span["start"] >= state["done"], F.lit("[secret]")).otherwise("")
-        return F.struct(F.greatest(span["end"], state["done"]).alias("done"), F.concat(state["out"], kept, mark).alias("out"))
+    # Spans may overlap, so each begins no earlier than where all before it have ended.
+    def redacted(chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            near = F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * CHUNK + 1, F.greatest(end - start, F.lit(0)))
+
+        def piece(span: Column, done: Column) -> Column:
+            mark = F.when(span["start"] >= done, F.lit("[secret]")).otherwise("")
+            return F.concat(between(done, F.greatest(span["start"], done)), mark)
+
+        def joined(ends: Column) -> Column:
+            before = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+            return F.concat(F.array_join(F.zip_with("_live", before, piece), ""), between(F.element_at(ends, -1), F.length(text)))
+
+        return _with(_running(F.col("_live.end"), F.greatest), joined)
 
-    start = F.struct(F.lit(0).alias("done"), F.lit("").alias("out"))
-    clean = F.aggregate("_live", start, step, lambda s: F.concat(s["out"], F.substring(text, s["done"] + 1, F.length(text))))
+    clean = _with(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)), redacted)
     joined = docs.withColumn("_text_key", F.unhex(F.md5("text"))).join(spans, "_text_key", "left")
     out = joined.withColumn("text", F.when(F.col("_live").isNotNull(), clean).otherwise(text))
     if "n_chars" in docs.columns:
