@@ -30,12 +30,20 @@ BOILERPLATE_TAGS = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
 }
-BOILERPLATE_NAMES = re.compile(
-    r"(?<!\S)(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav|"
-    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?!\S)"
+_NAMES_OF_BOILERPLATE = (
+    "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav|"
+    "navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor(?:ed)?|subscribe|widget"
 )
+BOILERPLATE_NAMES = re.compile(rf"(?<!\S)({_NAMES_OF_BOILERPLATE})(?!\S)")
+# The same as a part of a compound name such as "ad-slot"; names such as "has-sidebar" describe what is inside.
+COMPOUND_NAMES = re.compile(rf"(?<!\S)(?!(?:\S*[-_])?(?:has|is|no|with)[-_])(?:[^\s_-]+[-_]+)*({_NAMES_OF_BOILERPLATE})(?![^\s_-])")
+# Parts of a name that mark the head of a page, where there is no article to have one of its own.
+HEAD_NAMES = re.compile(r"(?<![^\s_-])(header|masthead)(?![^\s_-])")
 # Boilerplate whose articles are comments or teasers; elsewhere an article inside is the main text.
-OTHER_ARTICLES = re.compile(r"(?<!\S)(aside|comments?|footer|nav|related|sidebar|template)(?!\S)")
+OTHER_ARTICLES = re.compile(r"(?<!\S)(?!(?:\S*[-_])?(?:has|is|no|with)[-_])(?:[^\s_-]+[-_]+)*(aside|comments?|footer|nav|related|sidebar|template)(?![^\s_-])")
+
+# An element that holds one of these wraps the main text, whatever a part of its name says.
+CONTENT_TAGS = {"article", "main", "h1"}
 
 # Elements whose names describe the whole page, not their own role.
 PAGE_TAGS = {"html", "body", "main", "article"}
@@ -51,9 +59,10 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>",
     re.DOTALL | re.IGNORECASE,
 )
+_ENDLESS = re.compile(r"<!--")
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 _LIMIT = 5.0
@@ -63,7 +72,9 @@ _TAG_SCORE = -0.1
 def _nodes(html: str) -> Iterator[tuple[str, str, str]]:
     """The page in order: ``(text, "", "")`` for text, ``("", tag, names)`` and ``("", "/tag", "")`` for tags."""
     done = 0
-    for mark in _MARKUP.finditer(html):
+    # What begins after the last > is no tag; a comment or script that never ends is left to the end.
+    ends = html.rfind(">") + 1
+    for mark in _MARKUP.finditer(html, 0, ends if _ENDLESS.search(html, ends) is None else len(html)):
         if mark.start() > done:
             yield html[done : mark.start()], "", ""
         done = mark.end()
@@ -100,10 +111,36 @@ class _OpenElements:
         self.count[tag] += 1
 
 
-def _is_boilerplate(tag: str, names: str) -> bool:
-    if tag in BOILERPLATE_TAGS:
+def _is_boilerplate(tag: str, names: str, wraps: bool, in_article: bool) -> bool:
+    """Whether an element never belongs to the content; ``wraps`` tells that it holds a ``CONTENT_TAGS`` element."""
+    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
+        return True
+    if tag in PAGE_TAGS or not names:
+        return False
+    if BOILERPLATE_NAMES.search(names):
         return True
-    return tag not in PAGE_TAGS and bool(names) and bool(BOILERPLATE_NAMES.search(names))
+    if wraps or tag in ANCHORED_TAGS:
+        return False
+    return bool(COMPOUND_NAMES.search(names)) or (not in_article and bool(HEAD_NAMES.search(names)))
+
+
+def _wrappers(nodes: list[tuple[str, str, str]]) -> dict[int, bool]:
+    """Places of the tags whose elements hold one of ``CONTENT_TAGS``, and whether one of them is no ``article``."""
+    elements, found = _OpenElements(-1), {}
+    for place, (_, tag, _) in enumerate(nodes):
+        if tag[:1] == "/":
+            elements.close(tag[1:])
+        elif tag and tag not in VOID_TAGS:
+            if tag == "p":
+                elements.close("p")
+            if tag in CONTENT_TAGS:
+                sure = tag != "article"
+                for _, around in reversed(elements.stack):
+                    if found.get(around) in (True, sure):
+                        break
+                    found[around] = sure
+            elements.open(tag, place)
+    return found
 
 
 def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sample: int = TRAINING_PAGES) -> dict[str, float]:
@@ -139,7 +176,9 @@ def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sa
         yield from ((name, inside, words) for (name, inside), words in total.items())
 
     labelled = pages.where(F.lower(html).contains("<article"))
-    picked = labelled.orderBy(F.xxhash64(key), key).limit(sample).select(html)
+    # Only ids are sorted; the pages that they name are read again.
+    chosen = labelled.where(F.col(key).isNotNull()).select(key).distinct().orderBy(F.xxhash64(key), key).limit(sample)
+    picked = pages.join(F.broadcast(chosen), key, "left_semi").select(F.coalesce(html, F.lit("")))
     counts: dict[str, list[int]] = {}
     for row in map_rows(picked, count, "name string, inside boolean, words long").collect():
         counts.setdefault(row["name"], [1, 1])[row["inside"]] += row["words"]
@@ -153,7 +192,9 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
     nodes: list[tuple[str, bool]] = []  # text to keep, and whether a block ends here
-    for text, tag, names in _nodes(html):
+    page = list(_nodes(html))
+    wrappers = _wrappers(page)
+    for place, (text, tag, names) in enumerate(page):
         worth, dropped, other = elements.value
         if text:
             if dropped:
@@ -170,11 +211,13 @@ def main_text(html: str, weights: dict[str, float]) -> str:
                 if tag == "p":
                     elements.close("p")
                 worth, dropped, other = elements.value
+                # Articles in a list of comments or teasers don't make it a wrapper.
+                wraps = place in wrappers and (wrappers[place] or not OTHER_ARTICLES.search(names))
                 if tag in ("article", "main") and not other:
                     worth, dropped = _LIMIT, False
                 elif not (tag in INLINE_TAGS or tag in PAGE_TAGS or elements.count["article"]):
                     worth = min(worth, weights.get(f"{tag} {names}".strip(), weights.get(tag, _LIMIT)))
-                if _is_boilerplate(tag, names) or (tag == "header" and not elements.count["article"]):
+                if _is_boilerplate(tag, names, wraps, elements.count["article"] > 0):
                     dropped, other = True, other or bool(OTHER_ARTICLES.search(f"{tag} {names}"))
                 elements.open(tag, (worth, dropped, other))
                 score *= not dropped
