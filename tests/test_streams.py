@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, normalise
 from towerlens.plans import chatbot, streams
+from towerlens.streaming import running
 
 
 def _split_copy(spark, src_dir: str, table: str, order_col: str, parts: int) -> str:
@@ -82,6 +84,27 @@ def test_running_outliers_match_sql_across_restart(spark, medium_dir, tmp_path):
     assert all(abs(a.prior_mean - b.prior_mean) <= 1e-9 * abs(a.prior_mean) for a, b in zip(batch, streamed))
 
 
+def test_running_state_continues_and_late_values_touch_their_cell_only(spark, tmp_path):
+    # Made-up queue lengths of two cells over 20 weeks; the last batch brings a forgotten week of the first cell.
+    day = dt.date(2024, 1, 1)
+    stamp = dt.datetime(2024, 12, 1)
+    rows = [(cell, day + dt.timedelta(weeks=i), stamp, 90.0 if i in (12, 15) else 10.0 + i % 3, i) for cell in "ab" for i in range(20)]
+    late = rows.pop(3)
+    folder = str(tmp_path / "state")
+    for number, part in enumerate([rows[::2], [r for r in rows[1::2] if r[4] > 18], rows[1::2] + rows[:5], [late]]):
+        batch = spark.createDataFrame(part, running.VALUE_SCHEMA)
+        running.absorb_batch(batch, number, folder)
+        before = running.found_outliers(spark, folder).collect()
+        running.absorb_batch(batch, number, folder)  # repeated after a failure
+        assert sorted(running.found_outliers(spark, folder).collect()) == sorted(before)
+    whole = running.running_outliers_batch(spark.createDataFrame([*rows, late], running.VALUE_SCHEMA))
+    assert _rows(running.found_outliers(spark, folder)) == _rows(whole) and whole.count() == 4
+    state = {r["cell_name"]: r for r in running.cell_state(spark, folder).collect()}
+    assert (state["a"]["n"], state["a"]["since"]) == (20, 3) and (state["b"]["n"], state["b"]["since"]) == (20, 2)
+    values = [r[3] for r in rows if r[0] == "b"]
+    assert abs(state["b"]["mean"] - sum(values) / len(values)) < 1e-12
+
+
 def _arriving(spark, src_dir: str, table: str, order: str, newest_first: bool) -> str:
     """The table as four files that arrive by ``order`` or against it, named by a URI."""
     root = tempfile.mkdtemp(prefix="stream-data-", dir="/tmp")

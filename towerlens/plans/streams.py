@@ -67,10 +67,10 @@ def upsert_hourly_counters(
     return spark.read.parquet(table).select(*HOURLY_COLUMNS)
 
 
-def queue_values(rows: DataFrame) -> DataFrame:
+def queue_values(rows: DataFrame, *more: str) -> DataFrame:
     """Queued-user values per cell: NaN, null and -1 skipped."""
     v = tb.null_nan(tb.QUEUE)
-    return rows.select("cell_name", "week_date", "extracted_at", v.alias("value")).filter(
+    return rows.select("cell_name", "week_date", "extracted_at", v.alias("value"), *more).filter(
         F.col("value").isNotNull() & (F.col("value") != -1.0)
     )
 
@@ -80,23 +80,15 @@ def running_kpi_outliers(
 ) -> DataFrame:
     """Per-cell running outlier test on queued users against the mean of earlier values, over streamed exports.
 
-    The stream collects the exports in a table partitioned by batch id, so a
-    replayed batch replaces its own rows. A late value changes the history of
-    all later ones, so the test runs over the collected rows once the stream is
-    drained; the result does not depend on the order in which files arrive.
+    The count and mean of every cell are stored between batches and runs, so an
+    export is only compared with its cells' state. Values may arrive in any order: a
+    late one has its own cell tested again.
     """
     folder = folder or job_folder(spark, "running_kpi_outliers", data_dir)
-    seen = f"{folder}/seen"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.dropDuplicates()
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(seen)
-        )
+        keyed = batch.withColumn("row_key", F.xxhash64(*tb.WEEKLY_SCHEMA.names))
+        running.absorb_batch(queue_values(keyed, "row_key"), batch_id, folder)
 
     query = (
         tb.stream_table(spark, data_dir, "weekly_counters", tb.WEEKLY_SCHEMA, files_per_batch)
@@ -106,10 +98,7 @@ def running_kpi_outliers(
         .start()
     )
     query.awaitTermination()
-    if not upsert.path_exists(spark, seen):
-        return spark.createDataFrame([], running.OUTPUT_SCHEMA)
-    rows = spark.read.schema(tb.WEEKLY_SCHEMA).parquet(seen)
-    return running.running_outliers_batch(queue_values(rows.select(*tb.WEEKLY_SCHEMA.names).dropDuplicates()))
+    return running.found_outliers(spark, folder)
 
 
 def running_kpi_outliers_batch(spark: SparkSession, data_dir: str) -> DataFrame:

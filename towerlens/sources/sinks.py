@@ -30,6 +30,12 @@ def write_table(
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` to a partitioned Parquet table, replacing only the partitions it holds; it may be empty."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the cluster's checkpoint folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
