@@ -10,6 +10,7 @@ table per rule.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -180,7 +181,7 @@ def domains(df: DataFrame, rules: list[Rule], period: str) -> DataFrame:
     )
 
 
-_OPS = {"lt": lambda a, b: a < b, "eq": lambda a, b: a == b, "gt": lambda a, b: a > b}
+COMPARISONS = {"lt": lambda a, b: a < b, "eq": lambda a, b: a == b, "gt": lambda a, b: a > b}
 
 
 def distinctness(df: DataFrame, rules: list[Rule], period: str) -> DataFrame:
@@ -201,7 +202,7 @@ def distinctness(df: DataFrame, rules: list[Rule], period: str) -> DataFrame:
                 d.alias("distinct_values"),
                 F.col("_rows").cast("long").alias("rows"),
                 ratio.alias("distinctness"),
-                _OPS[op.strip()](ratio, F.lit(float(bound))).alias("passed"),
+                COMPARISONS[op.strip()](ratio, F.lit(float(bound))).alias("passed"),
             )
         )
     if not rs:
@@ -426,31 +427,46 @@ def join_coverage(df: DataFrame, key: str, reference: DataFrame, ref_key: str, p
 
 
 def pattern_failures(df: DataFrame, feature: str, pattern: str) -> Column:
-    """True where the trimmed value does not match, from its start, a row-dependent pattern.
+    """True where a value does not match, from its start, a pattern that may differ from row to row.
 
-    ``#col#`` inserts the row's value of ``col`` and ``#col[i:j]#`` its zero-based
-    slice i..j inclusive; inserted text is matched literally. Unknown columns
-    insert nothing.
+    ``#col#`` stands for the row's value of ``col``, and ``#col[i:j]#`` for its
+    characters i to j, counted from 0, j included. Inserted text is literal: its
+    special characters are escaped one by one, so it may stand anywhere in the
+    pattern. Unknown columns and nulls insert nothing. The value is trimmed, text
+    may follow the match, and null values are not checked.
     """
-    import re
-
     parts: list[Column] = []
-    pos = 0
-    for m in re.finditer(r"#([A-Za-z0-9_]+)(?:\[(\d+):(\d+)\])?#", pattern):
-        if m.start() > pos:
-            parts.append(F.lit(pattern[pos : m.start()]))
-        col, i, j = m.group(1), m.group(2), m.group(3)
-        if col in df.columns:
-            v = F.coalesce(F.col(col).cast("string"), F.lit(""))
-            if i is not None:
-                v = F.substring(v, int(i) + 1, int(j) - int(i) + 1)
-            parts.append(F.concat(F.lit("\\Q"), v, F.lit("\\E")))
-        pos = m.end()
-    if pos < len(pattern):
-        parts.append(F.lit(pattern[pos:]))
-    regex = F.concat(F.lit("^(?:"), *parts, F.lit(")")) if parts else F.lit("^")
-    v = F.trim(F.col(feature).cast("string"))
-    return ~F.coalesce(F.regexp_like(v, regex), F.lit(False))
+    done = 0
+    for m in re.finditer(r"#([^#\[]*)(?:\[(\d+):(\d+)\])?#", pattern):
+        parts.append(F.lit(pattern[done : m.start()]))
+        column, first, last = m.groups()
+        if column in df.columns:
+            inserted = F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
+            if first is not None:
+                inserted = F.substring(inserted, int(first) + 1, max(0, int(last) - int(first) + 1))
+            parts.append(F.regexp_replace(inserted, r"([\\^$.|?*+(){}\[\]&~#-])", r"\\$1"))
+        done = m.end()
+    regex = F.concat(F.lit("^(?:"), *parts, F.lit(pattern[done:]), F.lit(")"))
+    return ~F.regexp_like(F.btrim(F.col(feature).cast("string"), F.lit(" \t\n\r\v\f")), regex)
+
+
+def patterns(df: DataFrame, rules: list[Rule], period: str) -> DataFrame:
+    """Per period and pattern rule, the number of rows that break it and their distinct values."""
+    rs = [r for r in rules if r.check == "pattern" and r.feature in df.columns]
+    if not rs:
+        return df.sparkSession.createDataFrame([], f"rule_id bigint, {period} date, failures bigint, failing_values array<string>")
+    aggs, structs = [], []
+    for r in rs:
+        failed = F.when(r.applies() & pattern_failures(df, r.feature, r.threshold), F.col(r.feature).cast("string"))
+        aggs += [F.count(failed).alias(f"n{r.rule_id}"), F.array_sort(F.collect_set(failed)).alias(f"v{r.rule_id}")]
+        structs.append(
+            F.struct(
+                F.lit(r.rule_id).cast("long").alias("rule_id"),
+                F.col(f"n{r.rule_id}").alias("failures"),
+                F.col(f"v{r.rule_id}").alias("failing_values"),
+            )
+        )
+    return _explode_rows(df.groupBy(period).agg(*aggs), [period], structs).select("rule_id", period, "failures", "failing_values")
 
 
 def infer_contract(df: DataFrame, max_domain: int = 20, presence_margin: float = 0.2) -> DataFrame:
@@ -514,6 +530,7 @@ __all__ = [
     "load_rules",
     "new_columns",
     "pattern_failures",
+    "patterns",
     "presence",
     "ranges",
     "share_drift",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlens.operators import quality as dq
+from towerlens.operators.slices import Slice, check_slices
 from towerlens.sources import tables as tb
 
 WEEK = "week_date"
@@ -25,6 +26,37 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return dq.domains(tb.weekly(spark, data_dir), _rules(spark, data_dir), WEEK)
 
 
+def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, values that break a pattern rule of the contract; patterns may name other columns of the row."""
+    return dq.patterns(tb.weekly(spark, data_dir), _rules(spark, data_dir), WEEK)
+
+
+# 4G cells, of these the ones on paired bands, and of these the ones on L1800.
+CELL_SLICES = (
+    Slice(
+        "4g",
+        "cell_tech",
+        take=("4G",),
+        rules=(("presence", tb.DATA, "0.95"),),
+        inner=(
+            Slice(
+                "fdd",
+                "cell_band",
+                drop=("T2300",),
+                rules=(("drift", "cell_band", "0.1"), ("size_ratio", "*", "0.9:1.2")),
+                inner=(Slice("1800", "cell_band", take=("L1800",), rules=(("range", tb.PRB, "0:100"),)),),
+            ),
+        ),
+    ),
+)
+
+
+def check_nested_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract rules on slices of the counters inside other slices, each week against the same slice before."""
+    found = check_slices(tb.weekly(spark, data_dir), CELL_SLICES, WEEK)
+    return found.select("slice", "check_name", WEEK, "observed", "failed")
+
+
 def check_distinctness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, the distinct-value ratio of a column against the contract's bound."""
     return dq.distinctness(tb.weekly(spark, data_dir), _rules(spark, data_dir), WEEK)
@@ -296,3 +328,29 @@ j AS (
   FROM r LEFT JOIN d ON d.column_name = r.feature LEFT JOIN o ON o.feature = r.feature)
 SELECT rule_id, feature, declared, stored_type, offenders, ok AND offenders = 0 AS conforms FROM j
 """
+
+
+CHECK_NESTED_SLICES_SQL = """
+WITH weeks AS (SELECT week_date, lag(week_date) OVER (ORDER BY week_date) AS previous FROM (SELECT DISTINCT week_date FROM weekly_counters)),
+lte AS (SELECT * FROM weekly_counters WHERE cell_tech = '4G'),
+fdd AS (SELECT * FROM lte WHERE coalesce(cell_band <> 'T2300', true)),
+sizes AS (SELECT week_date, count(*) AS n, count(cell_band) AS filled FROM fdd GROUP BY 1),
+pairs AS (
+  SELECT w.week_date, w.previous, c.n, c.filled, p.n AS previous_n, p.filled AS previous_filled
+  FROM weeks w JOIN sizes c ON c.week_date = w.week_date JOIN sizes p ON p.week_date = w.previous),
+bands AS (SELECT week_date, cell_band, count(*) AS n FROM fdd WHERE cell_band IS NOT NULL GROUP BY 1, 2),
+moves AS (
+  SELECT q.week_date, b.cell_band, b.n / q.filled AS change FROM pairs q JOIN bands b ON b.week_date = q.week_date
+  UNION ALL SELECT q.week_date, b.cell_band, -b.n / q.previous_filled FROM pairs q JOIN bands b ON b.week_date = q.previous),
+drift AS (
+  SELECT week_date, max(abs(change)) AS observed
+  FROM (SELECT week_date, cell_band, sum(change) AS change FROM moves GROUP BY 1, 2)
+  WHERE week_date IN (SELECT week_date FROM pairs WHERE filled > 0 AND previous_filled > 0) GROUP BY 1)
+SELECT '4g' AS slice, 'presence' AS check_name, week_date, avg(CAST(ok AS INT)) AS observed, avg(CAST(ok AS INT)) < 0.95 AS failed
+FROM (SELECT week_date, total_data_traffic_dl_gb IS NOT NULL AND NOT isnan(total_data_traffic_dl_gb) AS ok FROM lte) GROUP BY week_date
+UNION ALL SELECT '4g/fdd', 'drift', week_date, observed, observed > 0.1 FROM drift
+UNION ALL SELECT '4g/fdd', 'size_ratio', week_date, n / previous_n, n / previous_n < 0.9 OR n / previous_n > 1.2 FROM pairs
+UNION ALL SELECT '4g/fdd/1800', 'range', week_date, CAST(sum(bad) AS DOUBLE), sum(bad) > 0
+FROM (SELECT week_date, CAST(coalesce(NOT isnan(average_prb_load_dl) AND (average_prb_load_dl < 0 OR average_prb_load_dl > 100), false) AS INT) AS bad
+      FROM fdd WHERE cell_band = 'L1800') GROUP BY week_date
+"""
