@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from towerlens.functions.codes import site_key
 from towerlens.operators import newsite as ns
 from towerlens.operators import spatial as sp
+from towerlens.operators import treesearch as ts
 from towerlens.plans import spatial as sp_sql
 from towerlens.sources import tables as tb
 from towerlens.sources.sinks import cut_lineage
@@ -106,9 +107,17 @@ def neighbour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     dist = launch_neighbours_per_tech(spark, data_dir).groupBy("launch_site", F.col("neighbour").alias("member")).agg(
         F.min("distance").alias("d")
     )
-    nb = panel.filter(F.col("member") != F.col("launch_site")).select("launch_site", "member").distinct().join(
-        dist, on=["launch_site", "member"], how="left"
-    )
+    others = panel.filter(F.col("member") != F.col("launch_site"))
+    nb = others.select("launch_site", "member").distinct().join(dist, on=["launch_site", "member"], how="left")
+    return weigh_neighbours(nb, others.filter(F.col("rel_week").between(BEFORE_FROM, BEFORE_TO)))
+
+
+def weigh_neighbours(nb: DataFrame, before: DataFrame) -> DataFrame:
+    """Neighbour count, distances and traffic per launch.
+
+    ``nb`` has the neighbours with their distance (launch_site, member, d), ``before`` their
+    weekly traffic before the launch (launch_site, member, rel_week, data_dl_gb).
+    """
     stats = nb.groupBy("launch_site").agg(
         F.count(F.lit(1)).alias("neighbours"),
         F.min("d").alias("min_distance"),
@@ -118,9 +127,7 @@ def neighbour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = nb.join(stats.select("launch_site", "_dsum"), on="launch_site").withColumn(
         "_w", F.lit(1.0) - F.try_divide(F.col("d"), F.col("_dsum"))
     )
-    before = panel.filter(
-        (F.col("member") != F.col("launch_site")) & F.col("rel_week").between(BEFORE_FROM, BEFORE_TO)
-    ).join(weights.select("launch_site", "member", "_w"), on=["launch_site", "member"])
+    before = before.join(weights.select("launch_site", "member", "_w"), on=["launch_site", "member"])
     weekly = before.groupBy("launch_site", "rel_week").agg(
         F.sum("data_dl_gb").alias("_plain"), F.sum(F.col("data_dl_gb") * F.col("_w")).alias("_weighted")
     )
@@ -476,8 +483,6 @@ def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     techs = ns.site_techs(tb.newest_snapshot(cells))
     near = sp.radius_join(cands.select("launch_site", "lat", "lon"), pts.select(F.col("site").alias("neighbour"), "lat", "lon"), ns.LAUNCH_RADIUS_KM)
     near = near.join(techs.withColumnRenamed("site", "neighbour"), on="neighbour").withColumn("distance", F.col("km") + ns.SELF_MARK)
-    from pyspark.sql import Window
-
     w = Window.partitionBy("launch_site", "tech").orderBy("distance", "neighbour")
     near = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= ns.LAUNCH_NEIGHBOURS)
     two = sp.radius_join(cands.select("launch_site", "lat", "lon"), pts.select(F.col("site").alias("neighbour"), "lat", "lon"), BEFORE_AFTER_RADIUS_KM)
@@ -498,21 +503,113 @@ def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _group_features(cands.select("launch_site", "launch_week"), near.select("launch_site", "tech", "neighbour", "distance"), before, regions)
 
 
+IMPACT_FEATURES = ["before", "neighbours", "mean_traffic", "weighted_traffic", "min_distance", "mean_distance"]
+
+
+def _impact_features(neighbours: DataFrame, before: DataFrame) -> DataFrame:
+    rows = before.join(neighbours, on="launch_site", how="left")
+    return rows.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in IMPACT_FEATURES})
+
+
+def tune_impact_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best forest and the best boosted trees for what neighbours carry after a launch, by cross-validated R squared.
+
+    One row per launch: its neighbours' traffic, count and distances before, and
+    their traffic after as label. The chosen models are refitted on all rows and saved
+    under a run id. Without two launches for every fold there is no model.
+    """
+    import datetime as dt
+
+    from towerlens.plans.capacity import model_folder
+
+    data = new_site_before_after(spark, data_dir).filter("kpi = 'data'").drop("kpi")
+    around = cut_lineage(neighbour_features(spark, data_dir))
+    rows = cut_lineage(_impact_features(around, data.join(around, on="launch_site", how="left_semi")))
+    chosen = cut_lineage(ts.best_settings(ts.search_trees(rows, IMPACT_FEATURES, "after", "launch_site")))
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    base = f"{model_folder(spark, 'impact_models', data_dir)}/{run_id}"
+    for r in chosen.collect():
+        model = ts.refit(rows, IMPACT_FEATURES, "after", r["model"], r["trees"], r["depth"], r["min_instances"])
+        model.write().overwrite().save(f"{base}/{r['model']}")
+    chosen.write.mode("overwrite").parquet(f"{base}/chosen")
+    return chosen.select("model", "trees", "depth", "min_instances", "cv_r2")
+
+
+def impact_model(spark: SparkSession, data_dir: str):
+    """The better of the two saved impact models of this input, searched for first when there are none."""
+    from pyspark.ml import PipelineModel
+
+    from towerlens.plans.capacity import latest_run, model_folder
+
+    folder = model_folder(spark, "impact_models", data_dir)
+    run = latest_run(spark, folder, "chosen")
+    if run is None:
+        tune_impact_models(spark, data_dir)
+        run = latest_run(spark, folder, "chosen")
+    best = spark.read.parquet(f"{run}/chosen").orderBy(F.desc("cv_r2"), "model").first()
+    return PipelineModel.load(f"{run}/{best['model']}") if best else None
+
+
+def candidate_neighbour_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly data traffic that the existing neighbours of each candidate site would gain once it is on air.
+
+    The candidate takes the place of a launch, and the newest eight weeks that of the
+    weeks before it; the gain is what the impact model predicts beyond them, 0 at least.
+    """
+    cells = tb.site_cells(spark, data_dir)
+    newest = _rows(spark, data_dir).select("week_date").distinct().orderBy(F.desc("week_date")).limit(BEFORE_TO - BEFORE_FROM + 1)
+    weekly = ns.site_weekly(_rows(spark, data_dir), [tb.DATA]).join(F.broadcast(newest), on="week_date", how="left_semi")
+    weekly = cut_lineage(weekly.select(F.col("site").alias("member"), "week_date", F.col(tb.DATA).alias("data_dl_gb")))
+    ranks = sp_sql.candidate_neighbour_ranks(spark, data_dir).select(F.col("candidate_id").alias("launch_site"), "neighbour_1", "neighbour_2")
+    pairs = ranks.select("launch_site", F.explode(F.array_compact(F.array("neighbour_1", "neighbour_2"))).alias("member"))
+    sums = pairs.join(weekly, on="member").groupBy("launch_site", "week_date").agg(F.sum("data_dl_gb").alias("v"))
+    before = ranks.select("launch_site").join(sums.groupBy("launch_site").agg(F.avg("v").alias("before")), on="launch_site", how="left")
+
+    places = tb.read(spark, data_dir, "candidate_sites").select(
+        F.col("site_id").alias("launch_site"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+    )
+    near = sp.radius_join(places, tb.site_points(cells).select(F.col("site").alias("neighbour"), "lat", "lon"), ns.LAUNCH_RADIUS_KM)
+    near = near.join(ns.site_techs(tb.newest_snapshot(cells)).withColumnRenamed("site", "neighbour"), on="neighbour")
+    order = Window.partitionBy("launch_site", "tech").orderBy("km", "neighbour")
+    near = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= ns.LAUNCH_NEIGHBOURS)
+    near = near.groupBy("launch_site", F.col("neighbour").alias("member")).agg((F.min("km") + ns.SELF_MARK).alias("d"))
+    # Weeks without rows count as 0, and sites without any traffic are no neighbours, as around launches.
+    live = weekly.groupBy("member").agg(F.max(F.abs("data_dl_gb")).alias("most")).filter("most > 0").select("member")
+    near = cut_lineage(near.join(live, on="member", how="left_semi"))
+    weeks = F.broadcast(newest.agg(F.collect_list("week_date").alias("weeks")))
+    grid = near.select("launch_site", "member").withColumn("k", F.lit(1)).join(weeks.withColumn("k", F.lit(1)), on="k")
+    grid = grid.select("launch_site", "member", F.explode("weeks").alias("week_date")).join(weekly, on=["member", "week_date"], how="left")
+    grid = grid.select("launch_site", "member", F.col("week_date").alias("rel_week"), F.coalesce("data_dl_gb", F.lit(0.0)).alias("data_dl_gb"))
+
+    model = impact_model(spark, data_dir)
+    known = before.select("launch_site", F.col("before").alias("before_gb"))
+    if model is None:
+        predicted = known.withColumn("predicted_gb", F.lit(None).cast("double"))
+    else:
+        features = _impact_features(weigh_neighbours(near, grid), before.filter("before IS NOT NULL"))
+        predicted = known.join(model.transform(features).select("launch_site", F.col("prediction").alias("predicted_gb")), on="launch_site", how="left")
+    gain = F.greatest(F.lit(0.0), F.coalesce(F.col("predicted_gb") - F.col("before_gb"), F.lit(0.0)))
+    return predicted.select(F.col("launch_site").alias("candidate_id"), "before_gb", "predicted_gb", gain.alias("gain_gb"))
+
+
 def score_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Densification scoring: predicted weekly traffic of each candidate over 260 weeks, with regional rates and box/mobile split.
 
-    The gain of a candidate is the new-site model's prediction, repeated every
-    week after its launch week, scaled by its region's yearly rate and split
-    into home-box and mobile parts by that year's weights.
+    The gain of a candidate is the new-site model's prediction and what its
+    neighbours gain, repeated every week after its launch week, scaled by its
+    region's yearly rate and split into home-box and mobile parts by that year's weights.
     """
     model, mu, sd = new_site_model(spark, data_dir)
-    schema = "candidate_id string, region string, week_date date, year int, prediction double, gain_with_rate double, box_gb double, mobile_gb double"
+    schema = "candidate_id string, region string, week_date date, year int, prediction double, neighbour_gain double, gain_with_rate double, box_gb double, mobile_gb double"
     if model is None:
         return spark.createDataFrame([], schema)
     feats = cut_lineage(candidate_features(spark, data_dir))
     pred = model.transform(feats).withColumn("prediction", F.greatest(F.lit(0.0), F.col("prediction") * sd + mu))
+    around = candidate_neighbour_gain(spark, data_dir).select(F.col("candidate_id").alias("launch_site"), F.col("gain_gb").alias("neighbour_gain"))
+    pred = cut_lineage(pred.select("launch_site", "region", "launch_week", "prediction").join(around, on="launch_site"))
     gains = pred.withColumn("w", F.explode(F.sequence(F.lit(1), F.lit(PROJECTION_WEEKS)))).select(
-        "launch_site", "region", F.date_add("launch_week", F.col("w") * 7).alias("week_date"), "prediction", F.col("prediction").alias("gain")
+        *("launch_site", "region", F.date_add("launch_week", F.col("w") * 7).alias("week_date"), "prediction", "neighbour_gain"),
+        (F.col("prediction") + F.col("neighbour_gain")).alias("gain"),
     )
     rated = apply_rate(gains, regional_rates(spark, data_dir))
     weights = F.broadcast(tb.read(spark, data_dir, "unit_prices").select("year", "weight_box", "weight_mobile"))
@@ -523,6 +620,7 @@ def score_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
         "week_date",
         "year",
         "prediction",
+        "neighbour_gain",
         "gain_with_rate",
         (F.col("gain_with_rate") * F.col("weight_box")).alias("box_gb"),
         (F.col("gain_with_rate") * F.col("weight_mobile")).alias("mobile_gb"),
