@@ -53,3 +53,21 @@ def test_numpy_logistic_recovers_a_planted_rule():
     acc = ((ms.predict_logistic(model, x) >= 0.5) == (y == 1)).mean()
     assert acc > 0.9
     assert ms.roc_auc(np.array([0, 0, 1, 1.0]), np.array([0.1, 0.4, 0.35, 0.8])) == pytest.approx(0.75)
+
+
+def test_study_ranks_everyone_at_risk_once(spark, large_dir, tmp_path):
+    found = churn.run_churn_study(spark, large_dir, str(tmp_path)).toPandas().sort_values("rank")
+    subs = spark.read.parquet(f"{large_dir}/subscriber_months.parquet").dropDuplicates().toPandas()
+    months = sorted(subs.date_id.unique())[-3:]
+    rows = subs[subs.date_id.isin(months)]
+    doubled = set(rows[rows.duplicated(["subs_id", "date_id"], keep=False)].subs_id)
+    active = rows[(rows.subs_status_desc == "Active Subscriber") & rows.main_site_code.notna() & ~rows.subs_id.isin(doubled)]
+    now = active[(active.date_id == months[2]) & (active.product_line_code == "POSTPAID")].set_index("subs_id").main_site_code
+    then = active[active.date_id == months[0]].set_index("subs_id").main_site_code
+    expected = {s: site for s, site in now.items() if then.get(s) == site}
+    assert dict(zip(found.subs_id, found.main_site)) == expected and len(found) == len(expected) > 100
+    assert found["rank"].tolist() == list(range(1, len(found) + 1))
+    assert list(zip(-found.risk, found.subs_id)) == sorted(zip(-found.risk, found.subs_id)) and found.risk.between(0, 1).all()
+    metrics = {(r["split"], r["metric"]): r["value"] for r in spark.read.parquet(f"{tmp_path}/metrics").collect()}
+    assert metrics["test", "roc_auc"] > 0.5
+    assert spark.read.parquet(f"{tmp_path}/selected_features").count() > 0 and spark.read.parquet(f"{tmp_path}/training_set").count() > 0

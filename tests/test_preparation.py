@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.oracle import assert_same
+from towerlens.functions.codes import fold_text
 from towerlens.plans import preparation
 
 
@@ -14,6 +15,14 @@ def test_inventory_name_pattern_on_odd_rows(spark, odd_dir):
     assert_same(preparation.inventory_name_pattern(spark, odd_dir), odd_dir, preparation.INVENTORY_NAME_PATTERN_SQL)
 
 
+def test_province_keys_fold_every_script(spark):
+    # Made-up spellings of four names: full-width, Greek, Cyrillic and Latin, with odd spaces.
+    pairs = [("ＡＢ１", "ab1"), ("Αθήνα", "αθηνα"), ("Й\u0301 край", "и  краи "), ("\u00a0Île-de\tFrance", "ILE-DE FRANCE"), (None, None)]
+    table = spark.createDataFrame(pairs, "a string, b string")
+    keys = table.select(fold_text("a"), fold_text("b")).collect()
+    assert all(r[0] == r[1] for r in keys) and keys[3][0] == "ILE-DE FRANCE" and keys[4][0] is None
+
+
 def test_variation_follows_the_technology_of_the_cell(spark):
     """A 3G cell with steady voice stays, although its data swing and some rows lack the technology."""
     import datetime as dt

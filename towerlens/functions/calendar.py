@@ -34,3 +34,19 @@ def month_start(col: Column | str) -> Column:
 
 def year_start(col: Column | str) -> Column:
     return F.trunc(F.col(col) if isinstance(col, str) else col, "year")
+
+
+def period_monday(period: Column | str) -> Column:
+    """Monday of a ``YYYYWW`` period, or null where that is no ISO week (week 0, or 53 in a year of 52 weeks)."""
+    p = F.col(period) if isinstance(period, str) else period
+    year, week = F.floor(p / 100).cast("int"), (p % 100).cast("int")
+    # The 4th of January always lies in week 1.
+    first = monday(F.make_date(F.when(year.between(1, 9999), year), F.lit(1), F.lit(4)))
+    day = F.date_add(first, (week - 1) * 7)
+    return F.when((week >= 1) & (iso_week_period(day) == p), day)
+
+
+def month_period(col: Column | str) -> Column:
+    """``YYYYMM`` of a date as a number."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (F.year(c) * 100 + F.month(c)).cast("int")

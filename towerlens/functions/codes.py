@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _c(x: Column | str) -> Column:
@@ -33,48 +35,22 @@ def canonical_band(band: Column | str, tech: Column | str) -> Column:
     )
 
 
-def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
-    """Translate table for NFKD folding, generated from the Unicode database.
+@F.pandas_udf(StringType())
+def strip_accents(texts: pd.Series) -> pd.Series:
+    """Base letters of any script: compatibility decomposition (NFKD) without combining marks.
 
-    Covers Latin-1 Supplement, Latin Extended-A/B, IPA extensions, spacing
-    modifiers, combining marks and Latin Extended Additional. Characters that
-    fold to one character go into a ``translate`` table, combining marks are
-    deleted, and the few that fold to several characters are replaced one by one.
+    Meant for columns of few distinct values, such as the names of provinces.
     """
-    single_from, single_to, multi = [], [], []
-    marks = []
-    ranges = [(0x00A0, 0x036F), (0x1E00, 0x1EFF)]
-    for lo, hi in ranges:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            if unicodedata.combining(ch):
-                marks.append(ch)
-                continue
-            folded = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
-            if folded == ch:
-                continue
-            if len(folded) == 1:
-                single_from.append(ch)
-                single_to.append(folded)
-            else:
-                multi.append((ch, folded))
-    return "".join(single_from) + "".join(marks), "".join(single_to), multi
-
-
-_FOLD_FROM, _FOLD_TO, _FOLD_MULTI = _fold_tables()
-
-
-def strip_accents(col: Column | str) -> Column:
-    """Fold accented Latin text to its base letters (NFKD without combining marks)."""
-    out = _c(col)
-    for ch, folded in _FOLD_MULTI:
-        out = F.replace(out, F.lit(ch), F.lit(folded))
-    return F.translate(out, _FOLD_FROM, _FOLD_TO)
+
+    def fold(text: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+
+    return texts.map(fold, na_action="ignore")
 
 
 def fold_text(col: Column | str) -> Column:
     """Accent-folded, trimmed, single-spaced, upper-cased key for free text such as provinces."""
-    return F.upper(F.trim(F.regexp_replace(strip_accents(col), r"\s+", " ")))
+    return F.upper(F.trim(F.regexp_replace(strip_accents(_c(col)), r"(?U)\s+", " ")))
 
 
 def round_to_base(col: Column | str, base: float = 50.0) -> Column:

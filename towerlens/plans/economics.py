@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerlens.functions.codes import site_key
 from towerlens.operators import finance as fin
 from towerlens.sources import tables as tb
+from towerlens.sources.sinks import cut_lineage
 
 COMMISSION = 0.11
 MB_PER_GB = 1024.0
@@ -304,3 +306,92 @@ t AS (SELECT year, sum(revenue) AS total FROM pr GROUP BY year),
 l AS (SELECT year, total, lag(total) OVER (ORDER BY year) AS prev FROM t)
 SELECT year, total, CASE WHEN prev <> 0 THEN 100.0 * (total - prev) / prev END AS growth_pct FROM l
 """
+
+
+BASE_MONTHS = 12
+
+
+def site_margin_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly margin each past upgrade adds to its site, from the site's own revenue and margin of the last 12 months.
+
+    A priced traffic gain is taken to earn the share of margin that the site's revenue earned.
+    """
+    from towerlens.plans.upgrades import project_upgrade_gain
+
+    gains = cut_lineage(project_upgrade_gain(spark, data_dir).select("site_id", "event_week", "week_date", "gain"))
+    priced = price_gain(gains, tb.read(spark, data_dir, "unit_prices"))
+    months = gains.groupBy("site_id", "event_week", F.year("week_date").alias("year")).agg(F.count_distinct(F.month("week_date")).cast("int").alias("months"))
+    charges = cut_lineage(monthly_revenue_charges(spark, data_dir).select("site_id", "month", "data_revenue", "opex"))
+    latest = F.broadcast(charges.select("month").distinct().orderBy(F.desc("month")).limit(BASE_MONTHS))
+    base = charges.join(latest, on="month", how="left_semi").groupBy("site_id").agg(
+        F.sum("data_revenue").alias("base_revenue"), F.sum(F.col("data_revenue") - F.col("opex")).alias("base_margin")
+    )
+    out = priced.join(months, on=["site_id", "event_week", "year"]).join(base, on="site_id", how="left")
+    gain = F.try_divide(F.col("revenue"), F.col("base_revenue")) * F.col("base_margin")
+    return out.select(
+        *("site_id", "event_week", "year", "months", F.col("revenue").alias("revenue_gain"), "base_revenue", "base_margin"),
+        gain.alias("margin_gain"),
+    )
+
+
+REVENUE_YEAR = 2024
+
+
+def cluster_revenue(spark: SparkSession, data_dir: str, year: int = REVENUE_YEAR, commission: float = COMMISSION) -> DataFrame:
+    """A year's box, mobile and voice revenue of the sites around each candidate site, net of commission."""
+    from towerlens.plans.spatial import candidate_neighbour_ranks
+
+    ranks = candidate_neighbour_ranks(spark, data_dir)
+    members = ranks.select("candidate_id", F.explode(F.array_distinct(F.array_compact(F.array("neighbour_1", "neighbour_2")))).alias("site"))
+    rows = tb.weekly(spark, data_dir).filter(F.year("week_date") == year).dropDuplicates()
+    value = {c: F.coalesce(F.when(tb.null_nan(c) != tb.DATA_SENTINEL, tb.null_nan(c)), F.lit(0.0)) for c in (tb.DATA, tb.VOICE)}
+    shared = F.coalesce(F.col("cell_tech") != "3G", F.lit(True))
+    weekly = rows.groupBy(site_key("site_id").alias("site"), "week_date").agg(
+        F.sum(F.when(shared, value[tb.DATA]).otherwise(0.0)).alias("shared_gb"),
+        F.sum(F.when(shared, 0.0).otherwise(value[tb.DATA])).alias("mobile_gb"),
+        F.sum(value[tb.VOICE]).alias("voice"),
+    )
+    parts = "shared_gb", "mobile_gb", "voice"
+    per_week = members.join(weekly, on="site").groupBy("candidate_id", "week_date").agg(*[F.sum(c).alias(c) for c in parts])
+    yearly = per_week.groupBy("candidate_id").agg(*[(F.avg(c) * WEEKS_PER_YEAR).alias(c) for c in parts])
+    price = tb.read(spark, data_dir, "unit_prices").filter(F.col("year") == year).drop("year").withColumn("_k", F.lit(1))
+    out = ranks.select("candidate_id", F.lit(1).alias("_k")).join(yearly, on="candidate_id", how="left")
+    out = out.join(F.broadcast(price), on="_k", how="left")
+    per_gb = MB_PER_GB * F.col("ppm_data")
+    revenue = {
+        "box_revenue": F.col("shared_gb") * F.col("weight_box") * per_gb,
+        "mobile_revenue": (F.col("mobile_gb") + F.col("shared_gb") * F.col("weight_mobile")) * per_gb,
+        "voice_revenue": F.col("voice") * MINUTES_PER_KERLANG_WEEK * F.col("ppm_voice"),
+    }
+    out = out.select("candidate_id", *[F.coalesce(v, F.lit(0.0)).alias(name) for name, v in revenue.items()])
+    total = F.col("box_revenue") + F.col("mobile_revenue") + F.col("voice_revenue")
+    return out.select("*", (total * commission).alias("commission"), (total * (1 - commission)).alias("net_revenue"))
+
+
+def _cluster_revenue_sql() -> str:
+    from towerlens.plans.spatial import CANDIDATE_NEIGHBOUR_RANKS_SQL
+
+    return f"""
+WITH ranks AS ({CANDIDATE_NEIGHBOUR_RANKS_SQL}),
+members AS (SELECT candidate_id, neighbour_1 AS site FROM ranks UNION SELECT candidate_id, neighbour_2 FROM ranks),
+t AS (
+  SELECT upper(trim(site_id)) AS site, week_date, coalesce(cell_tech = '3G', false) AS only_mobile,
+    CASE WHEN isnan(total_data_traffic_dl_gb) OR total_data_traffic_dl_gb = 9999 THEN 0 ELSE coalesce(total_data_traffic_dl_gb, 0) END AS gb,
+    CASE WHEN isnan(total_voice_traffic_kerlangs) OR total_voice_traffic_kerlangs = 9999 THEN 0
+         ELSE coalesce(total_voice_traffic_kerlangs, 0) END AS ke
+  FROM (SELECT DISTINCT * FROM weekly_counters) WHERE year(week_date) = {REVENUE_YEAR}),
+w AS (
+  SELECT candidate_id, week_date, sum(CASE WHEN only_mobile THEN 0 ELSE gb END) AS shared, sum(CASE WHEN only_mobile THEN gb ELSE 0 END) AS mobile,
+    sum(ke) AS ke
+  FROM members JOIN t USING (site) GROUP BY 1, 2),
+y AS (SELECT candidate_id, avg(shared) * 52 AS shared, avg(mobile) * 52 AS mobile, avg(ke) * 52 AS ke FROM w GROUP BY 1),
+r AS (
+  SELECT ranks.candidate_id, coalesce(shared * weight_box * 1024 * ppm_data, 0) AS box_revenue,
+    coalesce((mobile + shared * weight_mobile) * 1024 * ppm_data, 0) AS mobile_revenue, coalesce(ke * 60000 * ppm_voice, 0) AS voice_revenue
+  FROM ranks LEFT JOIN y USING (candidate_id) LEFT JOIN (SELECT * FROM unit_prices WHERE year = {REVENUE_YEAR}) ON true)
+SELECT *, 0.11 * (box_revenue + mobile_revenue + voice_revenue) AS commission,
+  0.89 * (box_revenue + mobile_revenue + voice_revenue) AS net_revenue FROM r
+"""
+
+
+CLUSTER_REVENUE_SQL = _cluster_revenue_sql()

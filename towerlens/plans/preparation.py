@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from towerlens.functions import calendar
 from towerlens.functions.calendar import iso_week_period
 from towerlens.functions.codes import canonical_band, fold_text, site_key
 from towerlens.functions.geo import haversine_km
@@ -314,3 +315,17 @@ r AS (
 SELECT bh.cell, r.rate_dl, r.rate_ul, bh.dl_bits * r.rate_dl AS dl_bits_scaled, bh.ul_bits * r.rate_ul AS ul_bits_scaled
 FROM bh JOIN r ON r.cell_name = bh.cell
 """
+
+
+def week_period_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates, month and distance in weeks of each YYYYWW period, worked out from the period alone."""
+    periods = tb.weekly(spark, data_dir).select("week_period").distinct().withColumn("monday", calendar.period_monday("week_period"))
+    # One row per week of the calendar, so a single window holds them all.
+    first = F.min("monday").over(Window.partitionBy())
+    return periods.select(
+        "week_period",
+        "monday",
+        F.date_add("monday", 4).alias("friday"),
+        calendar.month_period("monday").alias("month_period"),
+        calendar.weeks_between(first, "monday").alias("weeks_since_first"),
+    )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from towerlens.functions.codes import site_key
 from towerlens.functions.geo import haversine_km
 from towerlens.operators import spatial as sp
+from towerlens.session import job_folder
+from towerlens.sources import geojson
 from towerlens.sources import tables as tb
 
 PAIR_RADIUS_KM = 10.0
@@ -331,3 +333,10 @@ a AS (
 SELECT c.site_id AS candidate_id, coalesce(a.cells, 0) AS cells, coalesce(a.cells_json, '[]') AS cells_json
 FROM candidate_sites c LEFT JOIN a ON a.candidate_id = c.site_id
 """
+
+
+def export_places_geojson(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export populated places as GeoJSON features, holes included, written as text with one feature per line."""
+    features = tb.read(spark, data_dir, "populated_places").select("place_id", geojson.place_feature().alias("feature"))
+    features.select("feature").write.mode("overwrite").text(folder or job_folder(spark, "places_geojson", data_dir))
+    return features
