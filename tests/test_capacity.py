@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -52,3 +53,31 @@ def test_new_weeks_lead_to_a_new_model(spark, tmp_path):
         rows.write.mode("overwrite").parquet(str(tmp_path / "weekly_counters.parquet"))
         folders.append(capacity.model_folder(spark, "uplift_model", str(tmp_path)))
     assert folders[0] != folders[1]
+
+
+def test_planned_gains_follow_their_laws(spark, large_dir):
+    rows = capacity.project_planned_gains(spark, large_dir).toPandas()
+    assert len(rows) and (rows.groupby(["site_id", "choice"]).w.apply(sorted).map(len) == 260).all()
+    for name in ("data_gain", "voice_gain"):
+        wide = rows.pivot(index=["site_id", "choice"], columns="w", values=name)
+        assert (wide[list(range(1, 9))] == 0).all(axis=None) and (wide >= 0).all(axis=None) and (wide[9] > 0).any()
+        assert wide[9].to_numpy() == pytest.approx(wide[52].to_numpy()) and wide[104].to_numpy() == pytest.approx(wide[260].to_numpy())
+    run = capacity.latest_run(spark, capacity._model_root(spark, large_dir, None, capacity.tb.VOICE), "importances")
+    assert {r["split"] for r in spark.read.parquet(f"{run}/metrics").collect()} == {"train", "test"}
+
+
+def test_forecast_congestion_reaches_the_valuation(spark, medium_dir, tmp_path):
+    valued = capacity.run_capacity_plan(spark, medium_dir, str(tmp_path))
+    stored = {name: spark.read.parquet(f"{tmp_path}/capacity_plan/{name}") for name in ("band_plan", "uplift", "valuation")}
+    planned = {(r["site_id"], r["choice"], r["event_week"]) for r in capacity.dated_upgrades(stored["band_plan"]).collect()}
+    assert {(r["site_id"], r["choice"], r["event_week"]) for r in valued.collect()} == planned
+    assert planned and stored["uplift"].count() == len(planned) and stored["valuation"].count() == len(planned)
+
+    # Made-up plan: a cell that congests only in the forecast, half a year after the last counters.
+    newest = spark.read.parquet(f"{medium_dir}/weekly_counters.parquet").groupBy("site_id").agg(F.max("week_date").alias("w")).orderBy(F.desc("w"), "site_id").first()
+    week = newest["w"] + dt.timedelta(weeks=26)
+    choices = spark.createDataFrame([(newest["site_id"], "L800", week), ("nobody", "densification", week)], "site_id string, choice string, first_week date")
+    scored = capacity.score_upgrade_uplift(spark, medium_dir, capacity.dated_upgrades(choices))
+    late = capacity.value_upgrades(spark, medium_dir, scored=scored).collect()
+    assert [(r["site_id"], r["choice"], r["event_week"]) for r in late] == [(newest["site_id"], "L800", week)]
+    assert scored.first()["mean_before"] > 0

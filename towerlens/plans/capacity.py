@@ -38,7 +38,11 @@ def planned_upgrades(spark: SparkSession, data_dir: str, upgrade_week: str = UPG
     counters = tb.weekly(spark, data_dir)
     first = cg.first_congestion(counters, upgrade_week)
     ratios = cg.device_ratio(tb.read(spark, data_dir, "device_counts"))
-    choices = cg.choose_bands(first, counters, ratios)
+    return dated_upgrades(cg.choose_bands(first, counters, ratios))
+
+
+def dated_upgrades(choices: DataFrame) -> DataFrame:
+    """One row per site and chosen band, dated at the first congested week of its cells; densification is left out."""
     banded = choices.filter(F.col("choice").isNotNull() & (F.col("choice") != "densification"))
     plan = banded.groupBy("site_id", "choice").agg(F.min("first_week").alias("event_week"))
     tech = F.when(F.col("choice").startswith("U"), F.lit("3G")).otherwise(F.lit("4G"))
@@ -51,10 +55,15 @@ def _members(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame
     return up.cluster_members(events, near)
 
 
-def _features(spark: SparkSession, data_dir: str, events: DataFrame, training: bool) -> DataFrame:
+def _traffic_rows(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
+    """Clean counters whose traffic column holds the given service, data or voice."""
+    return tb.clean_counters(tb.weekly(spark, data_dir)).withColumn(tb.DATA, F.col(service))
+
+
+def _features(spark: SparkSession, data_dir: str, events: DataFrame, training: bool, service: str = tb.DATA) -> DataFrame:
     """Feature rows of the given events; the small event and membership tables are checkpointed
     so the counter scan is not re-planned through their windows in every branch."""
-    rows = tb.clean_counters(tb.weekly(spark, data_dir))
+    rows = _traffic_rows(spark, data_dir, service)
     events = cut_lineage(events)
     members = cut_lineage(_members(spark, data_dir, events))
     traffic = up.cluster_traffic(rows, members)
@@ -68,20 +77,29 @@ def _features(spark: SparkSession, data_dir: str, events: DataFrame, training: b
     return feats
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, service: str = tb.DATA) -> DataFrame:
     """Feature rows of past upgrades, with the post-upgrade target."""
     events, _ = up.past_upgrade_events(tb.clean_counters(tb.weekly(spark, data_dir)))
-    return _features(spark, data_dir, events, training=True)
+    return _features(spark, data_dir, events, training=True, service=service)
 
 
-def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of planned upgrades, from the weeks before their planned week."""
-    return _features(spark, data_dir, planned_upgrades(spark, data_dir), training=False)
+def scoring_rows(spark: SparkSession, data_dir: str, planned: DataFrame, service: str = tb.DATA) -> DataFrame:
+    """Feature rows of planned upgrades with their ``choice`` and week, from the weeks before.
+
+    An upgrade planned further ahead than the counters reach is described by the newest weeks.
+    """
+    newest = tb.weekly(spark, data_dir).agg(F.max("week_date").cast("date")).first()[0]
+    planned = cut_lineage(planned)
+    events = planned.withColumn("event_week", F.least("event_week", F.date_add(F.lit(newest).cast("date"), 7)))
+    # A planned event adds exactly its chosen band.
+    feats = _features(spark, data_dir, events, training=False, service=service).withColumn("choice", F.col("bands")[0])
+    weeks = planned.select("site_id", "choice", "event_week")
+    return feats.drop("event_week").join(weeks, on=["site_id", "choice"])
 
 
-def fit_uplift(spark: SparkSession, data_dir: str) -> tuple[PipelineModel | None, DataFrame]:
+def fit_uplift(spark: SparkSession, data_dir: str, service: str = tb.DATA) -> tuple[PipelineModel | None, DataFrame]:
     """The uplift model fitted on the training split, and the training rows tagged with their split."""
-    rows = training_rows(spark, data_dir).withColumn("split", F.when(ul.is_test(["site_id", "event_week"]), "test").otherwise("train"))
+    rows = training_rows(spark, data_dir, service).withColumn("split", F.when(ul.is_test(["site_id", "event_week"]), "test").otherwise("train"))
     # A reliable checkpoint: the model fit and its metrics start from stored rows, not the whole lineage.
     rows = cut_lineage(rows)
     train = rows.filter(F.col("split") == "train")
@@ -90,8 +108,9 @@ def fit_uplift(spark: SparkSession, data_dir: str) -> tuple[PipelineModel | None
     return ul.fit(train), rows
 
 
-def _model_root(spark: SparkSession, data_dir: str, root: str | None) -> str:
-    return f"{root}/models/uplift" if root else model_folder(spark, "uplift_model", data_dir)
+def _model_root(spark: SparkSession, data_dir: str, root: str | None, service: str = tb.DATA) -> str:
+    of = "" if service == tb.DATA else f"_{service}"
+    return f"{root}/models/uplift{of}" if root else model_folder(spark, f"uplift_model{of}", data_dir)
 
 
 def model_folder(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -116,51 +135,50 @@ def latest_run(spark: SparkSession, folder: str, last_part: str) -> str | None:
     return f"{folder}/{runs[-1]}" if runs else None
 
 
-def uplift_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+def uplift_model(spark: SparkSession, data_dir: str, service: str = tb.DATA) -> PipelineModel | None:
     """The newest saved uplift model of this input, trained and saved first when there is none."""
-    folder = _model_root(spark, data_dir, None)
+    folder = _model_root(spark, data_dir, None, service)
     run = latest_run(spark, folder, "importances")
     if run is None:
-        train_uplift_model(spark, data_dir)
+        train_uplift_model(spark, data_dir, service=service)
         run = latest_run(spark, folder, "importances")
     return PipelineModel.load(f"{run}/model") if run else None
 
 
-def train_uplift_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def train_uplift_model(spark: SparkSession, data_dir: str, root: str | None = None, service: str = tb.DATA) -> DataFrame:
     """Boosted trees predicting post-upgrade cluster traffic, with train and test error metrics.
 
-    Saves the fitted model and its feature importances under a run id.
+    Saves the fitted model, its metrics and its feature importances under a run id.
     """
-    model, rows = fit_uplift(spark, data_dir)
+    model, rows = fit_uplift(spark, data_dir, service)
     schema = "split string, rows bigint, mae double, mape double, r2 double"
     if model is None:
         return spark.createDataFrame([], schema)
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    base = f"{_model_root(spark, data_dir, root)}/{run_id}"
+    base = f"{_model_root(spark, data_dir, root, service)}/{run_id}"
     model.write().overwrite().save(f"{base}/model")
+    scored = model.transform(rows)
+    metrics = [ul.metrics(scored.filter(F.col("split") == split), split) for split in ("train", "test")]
+    out = write_table(metrics[0].unionByName(metrics[1]), f"{base}/metrics")
     importances = model.stages[-1].featureImportances.toArray().tolist()
     spark.createDataFrame(list(zip(ul.FEATURES, importances)), "feature string, importance double").write.mode(
         "overwrite"
     ).parquet(f"{base}/importances")
-    scored = model.transform(rows)
-    out = ul.metrics(scored.filter(F.col("split") == "train"), "train").unionByName(
-        ul.metrics(scored.filter(F.col("split") == "test"), "test")
-    )
     return out
 
 
-def score_upgrade_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_upgrade_uplift(spark: SparkSession, data_dir: str, planned: DataFrame | None = None, service: str = tb.DATA) -> DataFrame:
     """Predicted traffic after each planned upgrade; uplift is the prediction less mean traffic before, floored at 0.
 
-    A cluster with no traffic in the weeks before counts a mean of 0.
+    ``planned`` has the upgrades of :func:`dated_upgrades`; by default those that past
+    congestion asks for. A cluster with no traffic in the weeks before counts a mean of 0.
     """
-    model = uplift_model(spark, data_dir)
+    model = uplift_model(spark, data_dir, service)
     schema = "site_id string, choice string, event_week date, mean_before double, prediction double, uplift double"
     if model is None:
         return spark.createDataFrame([], schema)
-    feats = cut_lineage(scoring_rows(spark, data_dir))
-    # A planned event adds exactly its chosen band.
-    scored = model.transform(feats).withColumn("choice", F.col("bands")[0])
+    planned = planned_upgrades(spark, data_dir) if planned is None else planned
+    scored = model.transform(cut_lineage(scoring_rows(spark, data_dir, planned, service)))
     mean_before = F.when(F.col("mean_before") == ul.MISSING, F.lit(0.0)).otherwise(F.col("mean_before"))
     out = scored.withColumn("mean_before", mean_before).withColumn(
         "uplift", F.greatest(F.lit(0.0), F.col("prediction") - F.col("mean_before"))
@@ -168,6 +186,33 @@ def score_upgrade_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("site_id", "choice", "event_week", "mean_before", "prediction", "uplift")
 
 
+LEAST_WEEKS = 10
+
+
+def project_planned_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data and voice gain of every planned upgrade over 260 weeks, in one table.
+
+    Each service has its own model of past upgrades and its own regional trend. Sites
+    with less than ten weeks of rows or without data traffic are left out; a service
+    without model or features gains nothing.
+    """
+    rows = tb.clean_counters(tb.weekly(spark, data_dir))
+    known = rows.groupBy("site_id").agg(F.count_distinct("week_date").alias("weeks"), F.max(tb.DATA).alias("most"))
+    known = known.filter((F.col("weeks") >= LEAST_WEEKS) & (F.col("most") > 0)).select("site_id")
+    planned = cut_lineage(planned_upgrades(spark, data_dir).join(known, on="site_id", how="left_semi"))
+    regions = tb.site_regions(tb.site_cells(spark, data_dir))
+    keys = ("site_id", "event_week", "choice")
+    placed = planned.select(*keys).join(regions, on=site_key("site_id") == F.col("site"), how="left").drop("site")
+    gains = []
+    for service, name in ((tb.DATA, "data_gain"), (tb.VOICE, "voice_gain")):
+        scored = score_upgrade_uplift(spark, data_dir, planned, service).select("site_id", "choice", "uplift")
+        uplift = placed.join(scored, on=["site_id", "choice"], how="left").withColumn("uplift", F.coalesce("uplift", F.lit(0.0)))
+        rates = upl.growth_rates(upl.regional_trend(_traffic_rows(spark, data_dir, service), regions))
+        gains.append(upl.project_gain(uplift, rates, keys=keys).withColumnRenamed("gain", name).drop("event_week"))
+    both = gains[0].join(gains[1].drop("week_date"), on=["site_id", "choice", "w"])
+    return both.select("site_id", "choice", "w", "week_date", "data_gain", "voice_gain")
+
+
 def build_uplift_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity stage five: typology, event-window and capacity features of past and planned upgrade clusters.
 
@@ -225,16 +270,19 @@ def plan_band_upgrades(spark: SparkSession, data_dir: str, upgrade_week: str = U
     return out.withColumn("cluster_key", F.coalesce("cluster_key", site_key("site_id")))
 
 
-def value_upgrades(spark: SparkSession, data_dir: str, rate: float = WACC, years: int = HORIZON_YEARS) -> DataFrame:
+def value_upgrades(
+    spark: SparkSession, data_dir: str, rate: float = WACC, years: int = HORIZON_YEARS, scored: DataFrame | None = None
+) -> DataFrame:
     """Capacity valuation: yearly revenue and margin gain, opex, capex, cash flows, NPV, IRR and EBITDA per planned upgrade.
 
     The scored uplift is projected over 260 weeks with the region's capped
     trend and priced per year; net of commission it is the margin gain. Opex
     depends on the band and on the site being rural or urban, and is charged for
     the months in which the gain is counted; capex falls in year 0.
-    Years run from the upgrade's year.
+    Years run from the upgrade's year. ``scored`` holds the result of :func:`score_upgrade_uplift`
+    where it is already stored.
     """
-    scored = score_upgrade_uplift(spark, data_dir)
+    scored = score_upgrade_uplift(spark, data_dir) if scored is None else scored
     cells = tb.site_cells(spark, data_dir)
     regions = tb.site_regions(cells)
     uplift = scored.select("site_id", "event_week", "choice", "uplift").join(
@@ -279,14 +327,14 @@ def value_upgrades(spark: SparkSession, data_dir: str, rate: float = WACC, years
 def run_capacity_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Capacity planning end to end, from counters to the valued upgrade plan, with every stage stored.
 
-    Stages are written to the output folder and read back, so each later stage
-    starts from stored results rather than recomputing the whole lineage.
+    Each stage reads the stored table of the one before: forecasts decide which
+    cells congest and when, that plan is scored, and its uplift is valued.
     """
     from towerlens.plans.preparation import prepare_capacity_panel
 
     base = f"{root or output_root(spark)}/capacity_plan"
     write_table(prepare_capacity_panel(spark, data_dir), f"{base}/panel")
-    write_table(plan_band_upgrades(spark, data_dir), f"{base}/band_plan")
+    bands = write_table(plan_band_upgrades(spark, data_dir), f"{base}/band_plan")
     write_table(train_uplift_model(spark, data_dir), f"{base}/uplift_model_metrics")
-    write_table(score_upgrade_uplift(spark, data_dir), f"{base}/uplift")
-    return write_table(value_upgrades(spark, data_dir), f"{base}/valuation")
+    uplift = write_table(score_upgrade_uplift(spark, data_dir, dated_upgrades(bands)), f"{base}/uplift")
+    return write_table(value_upgrades(spark, data_dir, scored=uplift), f"{base}/valuation")

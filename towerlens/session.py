@@ -12,7 +12,9 @@ from towerlens import __version__
 OUTPUT_DIR_KEY = "spark.towerlens.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "towerlens") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "towerlens", driver_memory: str = "4g"
+) -> SparkSession:
     """A session with the settings every job assumes (UTC, AQE, Arrow, no UI)."""
     spark = (
         SparkSession.builder.master(master)
@@ -23,6 +25,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Takes effect where this call starts the JVM; its default of 1 GB is too small for a long session.
+        .config("spark.driver.memory", driver_memory)
+        # Finished plans are kept in memory even without the web page.
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
