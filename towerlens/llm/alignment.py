@@ -45,12 +45,13 @@ def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray, window: int = WINDOW) ->
         b_part = b_ends[b_done : np.searchsorted(b_ends, a_part[-1], side="right")]
         a_index = dict(zip(a_part.tolist(), range(a_done + 1, a_done + 1 + len(a_part))))
         b_index = dict(zip(b_part.tolist(), range(b_done + 1, b_done + 1 + len(b_part))))
-        common = sorted(a_index.keys() & b_index.keys())
+        # Dictionaries keep their order, so the common ends come out sorted.
+        common = list(filter(b_index.__contains__, a_index))
         if not common:
             width *= 2
             continue
-        a_cuts.append(np.array([a_index[end] for end in common]))
-        b_cuts.append(np.array([b_index[end] for end in common]))
+        a_cuts.append(np.fromiter(map(a_index.__getitem__, common), np.int64, len(common)))
+        b_cuts.append(np.fromiter(map(b_index.__getitem__, common), np.int64, len(common)))
         a_done, b_done, width = a_index[common[-1]], b_index[common[-1]], window
     return np.concatenate(a_cuts), np.concatenate(b_cuts)
 
@@ -61,12 +62,15 @@ def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, n
     Within a group each stretch between two neighbouring ends belongs to one token
     of either side, and two tokens that overlap share exactly one stretch.
     """
-    ends = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    size = int(a_ends[-1]) + 1 if len(a_ends) else 0
+    at_a, at_b = np.zeros(size, bool), np.zeros(size, bool)
+    at_a[a_ends], at_b[b_ends] = True, True
+    ends = np.flatnonzero(at_a | at_b)
+    return np.cumsum(at_a[ends]) - at_a[ends], np.cumsum(at_b[ends]) - at_b[ends]
 
 
 class TokenAligner:
-    """Encodes texts with both tokenizers; texts that either can't give back have no tokens."""
+    """Encodes texts with both tokenizers; texts that the pieces can't give back have no tokens."""
 
     def __init__(self, tokenizer_dir: str):
         import sentencepiece
@@ -87,13 +91,11 @@ class TokenAligner:
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and cumulative byte ends of both tokenizers for a space and the text."""
-        target = (" " + text).encode()
-        a_ids = self._text.encode_plain(" " + text) if text else array("I")
         b_ids = self._pieces.encode(text, num_threads=1) if text else []
-        for ids, known in ((a_ids, self._text.bytes), (b_ids, self._piece_bytes)):
-            if b"".join(map(known.__getitem__, ids)) != target:
-                a_ids = b_ids = []
-        a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+        # Tokens of bytes always give the text back, pieces may not.
+        whole = b_ids and b"".join(map(self._piece_bytes.__getitem__, b_ids)) == (" " + text).encode()
+        a = np.array(self._text.encode_plain(" " + text) if whole else array("I"), np.int64)
+        b = np.array(b_ids if whole else [], np.int64)
         return a, b, np.cumsum(self._a_lengths[a]), np.cumsum(self._b_lengths[b])
 
     def written(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> bytes:
@@ -139,6 +141,11 @@ _LINKED = (
 )
 
 
+def _place_type(pairs: int) -> type:
+    """The smallest integers that count the pairs of a block."""
+    return np.uint16 if pairs <= 2**16 else np.uint32
+
+
 def _linked_blocks(docs: DataFrame, tokenizer_dir: str, block_links: int) -> DataFrame:
     """Every document with its links, written as places in its block's list of pairs, and these lists with counts."""
 
@@ -149,7 +156,7 @@ def _linked_blocks(docs: DataFrame, tokenizer_dir: str, block_links: int) -> Dat
         def closed() -> Iterator[tuple]:
             pairs, places, counts = np.unique(np.concatenate(linked), return_inverse=True, return_counts=True)
             yield (block, *[None] * 6, pairs, counts)
-            places, start = places.astype(np.uint32), 0
+            places, start = places.astype(_place_type(len(pairs))), 0
             for document, links in zip(found, linked):
                 yield (block, *document, places[start : start + len(links)].tobytes(), None, None)
                 start += len(links)
@@ -209,7 +216,7 @@ def align_documents(docs: DataFrame, tokenizer_dir: str, block_links: int = BLOC
                     totals[list(places)], best[list(places)] = counts, highest
                     continue
                 for *_, doc_id, n_a, n_b, n_groups, digest, links in side:
-                    links = np.frombuffer(links, np.uint32)
+                    links = np.frombuffer(links, _place_type(len(totals)))
                     yield doc_id, n_a, n_b, n_groups, len(links), int(best[links].sum()), int(totals[links].sum()), digest
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"

@@ -50,8 +50,10 @@ class TextEncoder:
 
     def encode_plain(self, text: str) -> array:
         """Ids where names of added tokens are ordinary text."""
+        if len(text) < LONG_BLANKS:
+            return array("I", self._encoding.encode_ordinary(text))
         ids, done = array("I"), 0
-        for run in _LONG_RUN.finditer(text) if len(text) >= LONG_BLANKS else ():
+        for run in _LONG_RUN.finditer(text):
             # The last character belongs to the word that follows, if there is one.
             end = run.end() - (run.end() < len(text))
             ids.extend(self._encoding.encode_ordinary(text[done : run.start()]))
