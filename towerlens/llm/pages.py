@@ -29,7 +29,7 @@ TRAINING_PAGES = 2000
 BOILERPLATE_TAGS = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
-}
+}
 _NAMES_OF_BOILERPLATE = (
     "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav|"
     "navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor(?:ed)?|subscribe|widget"
@@ -54,7 +54,7 @@ ANCHORED_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 _MARKUP = re.compile(
