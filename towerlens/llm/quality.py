@@ -39,7 +39,7 @@ def _byte_classes() -> np.ndarray:
         place = (
             5 if code > 127 else 0 if char.islower() else 1 if char.isupper() else 2 if char.isdigit()
             else 4 if char == "\n" else 3 if char.isspace() else 6 if char in ".,;:'-" else 7
-        )
+        )
         table[code, place] = 1
     return table
 
