@@ -74,11 +74,11 @@ def test_every_rule_runs_with_its_own_threshold(spark, medium_dir):
         "size_ratio": "2:3", "entity_turnover": "-1:-1", "group_size": "0", "type": "str", "pattern": "^nothing", "domain": "5G",
         "join_share": "1.1:site_cells.cell_name", "drift": "-1", "top_share": "0", "range": "1e12:", "outliers": "0", "presence": "1e12",
         "distinctness": "gt:2",
-    }
+    }
     loose = {
         "size_ratio": ":", "entity_turnover": ":", "group_size": "1e9", "pattern": "", "join_share": "0:site_cells.cell_name",
         "drift": "2", "top_share": "1e12", "range": ":", "outliers": "1e9", "presence": "0", "distinctness": "gt:-1",
-    }
+    }
 
     def failing(thresholds: dict[str, str]) -> set[int]:
         changed = [replace(r, threshold=thresholds[r.check]) for r in rules if r.check in thresholds]
