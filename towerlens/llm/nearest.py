@@ -1,17 +1,19 @@
 """Exact top-k search by inner product.
 
 Method: Voronoi k-nearest-neighbour join (Lu et al., 2012). Data and queries are
-grouped by their nearest pivot. Summaries of the groups (counts, radii and the
-smallest distances) bound how far the k-th neighbour of any query of a group can
-be, and a vector is copied only to the groups it may matter to, which solve
-their part alone. Inner products become distances by giving every vector one
-more coordinate that brings all of them to the same norm.
+grouped by their nearest pivot. Each query is first compared with the vectors
+closest to the pivots of its own group, which bounds the distance of its k-th
+neighbour. Summed up per group, these bounds say which ring around each pivot can
+hold a neighbour, and a vector is copied only to the groups whose ring it lies in;
+they solve their part alone. Inner products become distances by giving every
+vector one more coordinate that brings all of them to the same norm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby, islice
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,10 @@ from pyspark.sql import functions as F
 from towerlens.llm.rows import map_rows
 from towerlens.sources.sinks import cut_lineage
 
-PIVOTS = 64
+# There are as many pivots as the square root of the vectors' number, within these bounds.
+FEWEST_PIVOTS, MOST_PIVOTS = 64, 1024
+# Vectors of each group that give the first bound.
+FIRST_COMPARED = 100
 # Queries that are solved together, and vectors that one task compares them with.
 QUERIES_TOGETHER = 1000
 VECTORS_TOGETHER = 50_000
@@ -30,10 +35,13 @@ _CHUNK = 2000
 def integer_vectors(table: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
     """``vec_id, vector``: components times ``scale``, rounded down.
 
-    Left out: rows without id, null vectors and vectors with null, NaN or infinite components.
+    Left out: rows without id, null and empty vectors, vectors with null, NaN or infinite
+    components, and vectors of another length than most (of equally common lengths, the longest counts).
     """
     usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    return table.where(usable & F.col("vec_id").isNotNull()).select(
+    table = table.where(usable & (F.size(vector) > 0) & F.col("vec_id").isNotNull())
+    common = table.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return table.where(F.size(vector) == (common["length"] if common else 0)).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"),
     )
@@ -68,68 +76,30 @@ def _with_cells(vectors: DataFrame, pivots: np.ndarray, largest: float | None) -
     return map_rows(vectors, assign, "vec_id long, vector array<double>, cell int, away double")
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` vectors with the highest inner product per query.
+def _groups_of_cells(counts: dict[int, int], pivots: np.ndarray) -> list[tuple[int, int, int]]:
+    """``cell, first group, number of groups``: near cells share a group until it is full.
 
-    Both tables have ``vec_id`` and ``vector`` (integers of one dimension, stored as
-    doubles). Ties go to the smaller ``vec_id``; rows with the query's own id are
-    no candidates; queries that share an id count once.
+    A cell with more queries than a group holds is dealt over several groups of its own.
     """
-    result = "query_id long, vec_id long, score long"
-    head = vectors.agg(F.max(_norm("vector")).alias("largest"), F.count("*").alias("n")).first()
-    if not head["n"] or queries.isEmpty():
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = np.unique(_lifted(np.array([row["vector"] for row in sample]), head["largest"]), axis=0)
-    between = _distances(pivots, pivots)
-
-    data = cut_lineage(_with_cells(vectors, pivots, head["largest"]))
-    asked = cut_lineage(_with_cells(queries.dropDuplicates(["vec_id"]), pivots, None))
-
-    # Summaries: per data cell its k + 1 smallest distances (one may be the query itself), per query cell its radius.
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy("away"))
-    spread = data.groupBy("cell", "away").agg(F.count("*").alias("n")).withColumn("rank", rank).where(F.col("rank") <= k + 1)
-    closest = [(r["cell"], r["away"]) for r in spread.collect() for _ in range(min(r["n"], k + 1))]
-    radii = {r["cell"]: (r["radius"], r["n"]) for r in asked.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect()}
-
-    # Query cells share a group until it is full; a cell that overfills one is dealt over several.
-    group_of, groups, room = {}, 0, 0
-    for cell, (_, n) in sorted(radii.items()):
-        parts = -(-n // QUERIES_TOGETHER)
-        if parts > 1 or n > room:
-            groups, room = groups + parts, QUERIES_TOGETHER * parts
-        group_of[cell] = (groups - parts, parts)
-        room -= n
-
-    reach = {}
-    for cell, (radius, _) in radii.items():
-        furthest = sorted(radius + between[cell, other] + away for other, away in closest)
-        reach[cell] = furthest[k] if len(furthest) > k else float("inf")
-
-    def needed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        while block := list(islice(rows, _CHUNK)):
-            ids, values, cells, away = zip(*block)
-            cells, away = np.array(cells), np.array(away)
-            wanted = np.zeros((len(block), groups), bool)
-            for cell, (radius, _) in radii.items():
-                least = np.abs(between[cell, cells] - away) - radius
-                first, parts = group_of[cell]
-                wanted[:, first : first + parts] |= (least <= reach[cell] * (1 + 1e-9) + 1e-6)[:, None]
-            for row, group in zip(*np.nonzero(wanted)):
-                yield int(group), ids[row], values[row]
-
-    blocks = max(1, -(-head["n"] // VECTORS_TOGETHER))
-    copies = map_rows(data, needed, "group int, vec_id long, vector array<double>").select(
-        "group", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(1).alias("role"), "vec_id", "vector"
-    )
-    first = F.element_at(F.create_map(*[F.lit(x) for c, (g, _) in group_of.items() for x in (c, g)]), F.col("cell"))
-    parts = F.element_at(F.create_map(*[F.lit(x) for c, (_, p) in group_of.items() for x in (c, p)]), F.col("cell"))
-    seekers = asked.select(
-        (first + F.pmod(F.xxhash64("vec_id"), parts)).cast("int").alias("group"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-        F.lit(0).alias("role"),
-        "vec_id",
-        "vector",
+    left, places, groups, room = sorted(counts), [], 0, 0
+    here = left[0]
+    while left:
+        away = ((pivots[left] - pivots[here]) ** 2).sum(axis=1)
+        here = left.pop(int(away.argmin()))
+        parts = -(-counts[here] // QUERIES_TOGETHER)
+        if parts > 1 or counts[here] > room:
+            groups, room = groups + parts, QUERIES_TOGETHER if parts == 1 else 0
+        places.append((here, groups - parts, parts))
+        room -= min(room, counts[here])
+    return places
+
+
+def _solved(seekers: DataFrame, vectors: DataFrame, k: int, blocks: int) -> DataFrame:
+    """``query_id, vec_id, score``: per query its ``k`` best vectors of each block of its group."""
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    rows = seekers.select("group", every, F.lit(0).alias("role"), "vec_id", "vector").union(
+        vectors.select("group", block, F.lit(1).alias("role"), "vec_id", "vector")
     )
 
     def solve(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -153,7 +123,75 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                     best = best[np.arange(len(best)) - starts < k]
             yield from ((int(query_ids[q]), int(i), int(s)) for q, i, s in best)
 
-    dealt = seekers.union(copies).repartition("group", "block").sortWithinPartitions("group", "block", "role", "vec_id")
+    dealt = rows.repartition("group", "block").sortWithinPartitions("group", "block", "role", "vec_id")
+    return map_rows(dealt, solve, "query_id long, vec_id long, score long")
+
+
+def _rings(seekers: DataFrame, pivots: np.ndarray, largest: float) -> DataFrame:
+    """``group, cell, nearest, furthest``: how far from the cell's pivot a neighbour of the group's queries can be.
+
+    ``seekers`` has each query's ``bound``, a score that its ``k``-th neighbour reaches (null: unknown).
+    """
+
+    def widen(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for group, members in groupby(rows, key=lambda row: row[0]):
+            nearest, furthest = np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf)
+            while block := list(islice(members, _CHUNK)):
+                _, values, bounds = zip(*block)
+                points = np.array(values)
+                norms = (points**2).sum(axis=1)
+                reach = norms + largest - 2 * np.array([-np.inf if b is None else b for b in bounds], float)
+                # The distances are sums with rounding errors, which grow with the norms.
+                reach = (np.sqrt(np.maximum(0, reach)) + 1e-6 * (1 + np.sqrt(norms) + largest**0.5))[:, None]
+                away = _distances(np.column_stack([points, np.zeros(len(points))]), pivots)
+                nearest = np.minimum(nearest, (away - reach).min(axis=0))
+                furthest = np.maximum(furthest, (away + reach).max(axis=0))
+            yield from zip([group] * len(pivots), range(len(pivots)), nearest.tolist(), furthest.tolist())
+
+    dealt = seekers.select("group", "vector", "bound").repartition("group").sortWithinPartitions("group")
+    return map_rows(dealt, widen, "group int, cell int, nearest double, furthest double")
+
+
+def copies_for_groups(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Queries with their group, and each vector once for every group in which it can be among the ``k`` best.
+
+    Neither table may be empty.
+    """
+    spark = vectors.sparkSession
+    head = vectors.agg(F.max(_norm("vector")).alias("largest"), F.count("*").alias("n")).first()
+    number = min(MOST_PIVOTS, max(FEWEST_PIVOTS, isqrt(head["n"])))
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(number).collect()
+    pivots = np.unique(_lifted(np.array([row["vector"] for row in sample]), head["largest"]), axis=0)
+
+    data = cut_lineage(_with_cells(vectors, pivots, head["largest"]))
+    asked = cut_lineage(_with_cells(queries.dropDuplicates(["vec_id"]), pivots, None))
+    counts = {row["cell"]: row["count"] for row in asked.groupBy("cell").count().collect()}
+    # One row per pivot at most.
+    places = F.broadcast(spark.createDataFrame(_groups_of_cells(counts, pivots), "cell int, first int, parts int"))
+    group = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).cast("int").alias("group")
+    seekers = asked.join(places, "cell").select(group, "vec_id", "vector")
+
+    central = F.row_number().over(Window.partitionBy("cell").orderBy("away", "vec_id"))
+    first = data.withColumn("place", central).where(F.col("place") <= FIRST_COMPARED).join(places, "cell")
+    first = first.select(F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1)).alias("group"), "vec_id", "vector")
+    found = _solved(seekers, first, k, 1).groupBy("query_id").agg(F.min("score").alias("bound"), F.count("*").alias("n"))
+    bounds = found.where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"), "bound")
+    rings = _rings(seekers.join(bounds, "vec_id", "left"), pivots, head["largest"])
+    inside = F.col("away").between(F.col("nearest"), F.col("furthest"))
+    return seekers, data.join(rings, "cell").where(inside).select("group", "vec_id", "vector")
+
+
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``k`` vectors with the highest inner product per query.
+
+    Both tables have ``vec_id`` and ``vector`` (integers of one dimension, stored as
+    doubles). Ties go to the smaller ``vec_id``; rows with the query's own id are
+    no candidates; queries that share an id count once.
+    """
+    n = vectors.count()
+    if not n or queries.isEmpty():
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    seekers, copies = copies_for_groups(vectors, queries, k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = map_rows(dealt, solve, result).withColumn("rank", F.row_number().over(order))
+    found = _solved(seekers, copies, k, -(-n // VECTORS_TOGETHER)).withColumn("rank", F.row_number().over(order))
     return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
