@@ -130,3 +130,35 @@ def test_streams_do_not_depend_on_arrival_order(spark, odd_dir, tmp_path):
         events = _arriving(spark, odd_dir, "bot_events", "event_ts", newest_first)
         drift = chatbot.bot_weekly_drift(spark, events, files_per_batch=1)
         assert _rows(drift) == _rows(chatbot.weekly_drift_batch(spark, odd_dir))
+
+
+def test_counters_are_loaded_behind_the_contract(spark, medium_dir, odd_dir, tmp_path):
+    for name, folder in (("medium", medium_dir), ("odd", odd_dir)):
+        held = streams.load_checked_counters(spark, folder, folder=str(tmp_path / name))
+        assert assert_same(held, folder, streams.LOAD_CHECKED_COUNTERS_SQL) > 0
+        assert [f.simpleString() for f in held.schema.fields][3:] == ["copies:bigint", "broken_rules:array<bigint>"]
+
+
+def test_faulty_counters_never_replace_good_ones(spark, odd_dir, tmp_path):
+    # Made-up exports of one cell: a good value, then a later one out of range, repeated, and a marker for a missing value.
+    at = dt.datetime(2024, 1, 9)
+    good = {"week_period": 202402, "week_date": dt.date(2024, 1, 8), "cell_name": "S_L18_1", "cell_tech": "4G", "cell_band": "L1800",
+            "site_id": "S", "average_prb_load_dl": 50.0, "average_active_users": 3.0, "extracted_at": at}
+    late = good | {"average_prb_load_dl": 170.0, "extracted_at": at + dt.timedelta(days=1)}
+    marked = good | {"cell_name": "S_L18_2", "average_throughput_dl_kbps": -1.0}
+    lost = good | {"cell_name": "T_L18_3", "average_active_users": float("nan")}
+    exports = [good, late, late, marked, lost]
+    spark.read.parquet(f"{odd_dir}/quality_rules.parquet").write.parquet(f"{tmp_path}/a/quality_rules.parquet")
+    spark.read.parquet(f"{odd_dir}/quality_rules.parquet").write.parquet(f"{tmp_path}/b/quality_rules.parquet")
+    results = []
+    for name, order in (("a", exports), ("b", exports[::-1])):
+        for row in order:
+            values = [tuple(row.get(c) for c in streams.tb.WEEKLY_SCHEMA.names)]
+            spark.createDataFrame(values, streams.tb.WEEKLY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}/weekly_counters.parquet")
+        for _ in range(2):
+            held = streams.load_checked_counters(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}/out", files_per_batch=2)
+        found = sorted((r["cell_name"], r["copies"], r["broken_rules"]) for r in held.collect())
+        assert found == [("S_L18_1", 2, [18]), ("T_L18_3", 1, [8, 23])]
+        clean = spark.read.parquet(f"{tmp_path}/{name}/out/table")
+        results.append(sorted((r["cell_name"], r["average_prb_load_dl"], r["average_throughput_dl_kbps"]) for r in clean.collect()))
+    assert results[0] == results[1] == [("S_L18_1", 50.0, None), ("S_L18_2", 50.0, None)]

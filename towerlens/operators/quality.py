@@ -540,3 +540,31 @@ __all__ = [
     "value_shares",
     "with_period_facts",
 ]
+
+
+def broken_rules(df: DataFrame, rules: list[Rule]) -> Column:
+    """Ids of the rules that a row breaks, ascending: those of its checks that judge rows one by one.
+
+    These are domain, range and pattern rules, and presence rules that ask for every
+    row. A rule on a slice sees only the rows of its slice. A feature that the table
+    lacks is absent in every row; other checks of it are left out.
+    """
+    broken = []
+    for r in sorted(rules, key=lambda r: r.rule_id):
+        known = r.feature in df.columns
+        if r.slice_column and r.scope == "slice" and r.slice_column not in df.columns:
+            continue
+        if r.check == "presence" and float(r.threshold) == 1:
+            fails = value(df, r.feature).isNull() if known else F.lit(True)
+        elif r.check == "domain" and known:
+            fails = ~F.coalesce(value(df, r.feature).cast("string").isin(r.threshold.split(",")), F.lit(False))
+        elif r.check == "range" and known and _numeric(df, r.feature):
+            low, high = parse_bounds(r.threshold)
+            v = value(df, r.feature).cast("double")
+            fails = (F.lit(False) if low is None else v < low) | (F.lit(False) if high is None else v > high)
+        elif r.check == "pattern" and known:
+            fails = pattern_failures(df, r.feature, r.threshold)
+        else:
+            continue
+        broken.append(F.when(r.applies() & fails, F.lit(r.rule_id).cast("long")))
+    return F.array_compact(F.array(*broken)) if broken else F.array().cast("array<bigint>")

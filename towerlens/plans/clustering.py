@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlens.operators import clustering as cl
+from towerlens.operators.densitysweep import density_sweep
 from towerlens.sources import tables as tb
 
 # Canonical bands whose share of a site's cells is a feature, in presentation order.
@@ -15,6 +16,8 @@ PCA_COMPONENTS = 7
 KS = list(range(2, 11))
 DBSCAN_EPS = 0.3
 DBSCAN_MIN_POINTS = 5
+SWEEP_RADII = [0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.2, 1.4, 1.5]
+SWEEP_MIN_POINTS = [2, 3]
 BANDWIDTHS = [0.2, 0.3, 0.4, 0.5]
 
 
@@ -73,6 +76,17 @@ def site_density_clusters(spark: SparkSession, data_dir: str, eps: float = DBSCA
     return cl.dbscan(_vectors(spark, data_dir), eps, min_points)
 
 
+def density_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many density clusters, core, noise and linked sites each radius and minimum size gives.
+
+    Read it to choose the setting of :func:`site_density_clusters`: linked sites are
+    the curve of nearest-neighbour distances, whose bend is a good radius.
+    """
+    rows = density_sweep(_vectors(spark, data_dir), SWEEP_RADII, SWEEP_MIN_POINTS)
+    schema = "eps double, min_points int, clusters bigint, core_sites bigint, noise_sites bigint, linked_sites bigint"
+    return spark.createDataFrame(rows, schema)
+
+
 def site_mean_shift_modes(spark: SparkSession, data_dir: str, bandwidths: list[float] | None = None) -> DataFrame:
     """Flat-kernel mean-shift modes of the site vectors for each bandwidth, with the points each mode covers."""
     vectors = _vectors(spark, data_dir).cache()

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from towerlens.operators import quality as dq
 from towerlens.session import job_folder
 from towerlens.sources import tables as tb
+from towerlens.sources.sinks import replace_partitions
 from towerlens.streaming import running, upsert
 
 
@@ -39,6 +42,46 @@ def upsert_weekly_counters(
     return spark.read.parquet(table).select(*cols)
 
 
+def load_checked_counters(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load weekly counters behind a quality gate, and return the rows that were held back.
+
+    Rows that break a rule of the data contract are quarantined whole, as they arrived, with
+    the rules they break; the others are merged into the clean table like those of
+    :func:`upsert_weekly_counters`. So a row at fault never replaces a good one, however late
+    its export. Both tables are the same for any order and split of the exports, and a batch
+    that is repeated after a failure replaces its own quarantined rows.
+    """
+    folder = folder or job_folder(spark, "weekly_counters_checked", data_dir)
+    table, checkpoint = upsert.table_dir(folder)
+    held = f"{folder}/quarantine"
+    rules = dq.load_rules(tb.read(spark, data_dir, "quality_rules"))
+    cols = tb.WEEKLY_SCHEMA.names
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = normalise_weekly(batch.withColumn("arrived", F.struct(*cols)))
+        rows = rows.withColumn("broken_rules", dq.broken_rules(rows, rules))
+        faulty = F.size("broken_rules") > 0
+        kept = rows.where(faulty).select("arrived.*", "broken_rules", F.lit(batch_id).alias("stream_batch"))
+        replace_partitions(kept, held, ["stream_batch"])
+        upsert.merge_into(rows.where(~faulty).select(*cols), table, ["cell_name", "week_date"], weekly_order(), "week_date")
+
+    query = (
+        tb.stream_table(spark, data_dir, "weekly_counters", tb.WEEKLY_SCHEMA, files_per_batch)
+        .writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    # A schema is given because a table without faulty rows holds no files.
+    schema = StructType([*tb.WEEKLY_SCHEMA.fields, StructField("broken_rules", ArrayType(LongType())), StructField("stream_batch", LongType())])
+    found = spark.read.schema(schema).parquet(held) if upsert.path_exists(spark, held) else spark.createDataFrame([], schema)
+    copies = found.groupBy(*cols, "broken_rules").agg(F.count("*").alias("copies"))
+    return copies.select("cell_name", "week_date", "extracted_at", "copies", "broken_rules")
+
+
 HOURLY_COLUMNS = [
     "cell",
     "hour_date",
@@ -159,3 +202,32 @@ w AS (
 SELECT cell_name, week_date, value, prior_count, prior_mean FROM w
 WHERE prior_count > 10 AND (value > prior_mean + 3 * prior_mean OR value < prior_mean - 3 * prior_mean)
 """
+
+# For a contract with these rules: cell names start with their site and are present, 3G or 4G cells on known
+# bands, no negative volumes or speeds, loads of 0 to 100, and users counted on L1800 and L2600.
+LOAD_CHECKED_COUNTERS_SQL = """
+WITH n AS (
+  SELECT *,
+    CASE WHEN isnan(total_data_traffic_dl_gb) OR total_data_traffic_dl_gb = 9999 THEN NULL ELSE total_data_traffic_dl_gb END AS dl,
+    CASE WHEN isnan(average_throughput_dl_kbps) OR average_throughput_dl_kbps = -1 THEN NULL ELSE average_throughput_dl_kbps END AS speed,
+    CASE WHEN isnan(average_prb_load_dl) THEN NULL ELSE average_prb_load_dl END AS prb,
+    CASE WHEN isnan(average_active_users) THEN NULL ELSE average_active_users END AS users
+  FROM weekly_counters),
+b AS (
+  SELECT *, list_filter([
+    CASE WHEN cell_name IS NULL THEN 7 END,
+    CASE WHEN NOT starts_with(trim(cell_name), coalesce(site_id, '') || '_') THEN 8 END,
+    CASE WHEN cell_tech IS NULL OR cell_tech NOT IN ('3G', '4G') THEN 9 END,
+    CASE WHEN cell_band IS NULL
+      OR cell_band NOT IN ('U900', 'U2100', 'L700', 'L800', 'L1500', 'L1800', 'L2100', 'L2600', 'T2300') THEN 10 END,
+    CASE WHEN dl < 0 THEN 15 END,
+    CASE WHEN prb < 0 OR prb > 100 THEN 18 END,
+    CASE WHEN speed < 0 THEN 19 END,
+    CASE WHEN cell_band IN ('L1800', 'L2600') AND users IS NULL THEN 23 END], lambda x: x IS NOT NULL) AS broken_rules
+  FROM n)
+SELECT cell_name, week_date, extracted_at, count(*) AS copies, any_value(broken_rules)::BIGINT[] AS broken_rules
+FROM b WHERE len(broken_rules) > 0
+GROUP BY week_period, week_date, cell_name, cell_tech, cell_band, site_id, total_voice_traffic_kerlangs,
+  total_data_traffic_dl_gb, total_data_traffic_ul_gb, average_throughput_dl_kbps, average_number_of_users_in_queue,
+  average_prb_load_dl, average_active_users, extracted_at
+"""
