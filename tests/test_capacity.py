@@ -81,3 +81,26 @@ def test_forecast_congestion_reaches_the_valuation(spark, medium_dir, tmp_path):
     late = capacity.value_upgrades(spark, medium_dir, scored=scored).collect()
     assert [(r["site_id"], r["choice"], r["event_week"]) for r in late] == [(newest["site_id"], "L800", week)]
     assert scored.first()["mean_before"] > 0
+
+
+def test_business_plan_adds_up_to_the_valuation(spark, large_dir):
+    valued = {(r["site_id"], r["choice"]): r for r in capacity.value_upgrades(spark, large_dir).collect()}
+    prices = {r["year"]: r for r in spark.read.parquet(f"{large_dir}/unit_prices.parquet").collect()}
+    plan = capacity.upgrade_business_plan(spark, large_dir)
+    assert plan.columns == ["site_id", "choice", "capex", "npv", *[f"{name}_{i}" for name in capacity.PLAN_FIGURES for i in range(1, 7)]]
+    rows = plan.collect()
+    assert rows and {(r["site_id"], r["choice"]) for r in rows} == set(valued) and len(rows) == len(valued)
+    for row in rows:
+        want = valued[row["site_id"], row["choice"]]
+        assert row["npv"] == pytest.approx(want["npv"]) and row["capex"] == want["capex"]
+        assert sum(row[f"revenue_{i}"] for i in range(1, 7)) == pytest.approx(want["revenue_gain"])
+        assert sum(row[f"cash_flow_{i}"] for i in range(1, 7)) == pytest.approx(want["ebitda"])
+        start = want["event_week"] + dt.timedelta(weeks=1)
+        last = want["event_week"] + dt.timedelta(weeks=260)
+        for i in range(1, 7):
+            year = start.year + i - 1
+            price = prices[year]["ppm_data"] if year in prices and year <= last.year else 0
+            assert row[f"price_data_{i}"] == price
+            if row[f"data_gb_{i}"]:
+                assert row[f"revenue_{i}"] == pytest.approx(row[f"data_gb_{i}"] * 1024 * price)
+    assert any(row["data_gb_2"] > 0 and row["voice_ke_2"] >= 0 for row in rows)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlens.functions.codes import site_key
@@ -189,12 +189,13 @@ def score_upgrade_uplift(spark: SparkSession, data_dir: str, planned: DataFrame
 LEAST_WEEKS = 10
 
 
-def project_planned_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_planned_gains(spark: SparkSession, data_dir: str, data_scored: DataFrame | None = None) -> DataFrame:
     """Data and voice gain of every planned upgrade over 260 weeks, in one table.
 
     Each service has its own model of past upgrades and its own regional trend. Sites
     with less than ten weeks of rows or without data traffic are left out; a service
-    without model or features gains nothing.
+    without model or features gains nothing. ``data_scored`` holds the result of
+    :func:`score_upgrade_uplift` for data traffic where it is already stored.
     """
     rows = tb.clean_counters(tb.weekly(spark, data_dir))
     known = rows.groupBy("site_id").agg(F.count_distinct("week_date").alias("weeks"), F.max(tb.DATA).alias("most"))
@@ -205,7 +206,9 @@ def project_planned_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = planned.select(*keys).join(regions, on=site_key("site_id") == F.col("site"), how="left").drop("site")
     gains = []
     for service, name in ((tb.DATA, "data_gain"), (tb.VOICE, "voice_gain")):
-        scored = score_upgrade_uplift(spark, data_dir, planned, service).select("site_id", "choice", "uplift")
+        stored = data_scored if service == tb.DATA else None
+        scored = score_upgrade_uplift(spark, data_dir, planned, service) if stored is None else stored
+        scored = scored.select("site_id", "choice", "uplift")
         uplift = placed.join(scored, on=["site_id", "choice"], how="left").withColumn("uplift", F.coalesce("uplift", F.lit(0.0)))
         rates = upl.growth_rates(upl.regional_trend(_traffic_rows(spark, data_dir, service), regions))
         gains.append(upl.project_gain(uplift, rates, keys=keys).withColumnRenamed("gain", name).drop("event_week"))
@@ -270,19 +273,13 @@ def plan_band_upgrades(spark: SparkSession, data_dir: str, upgrade_week: str = U
     return out.withColumn("cluster_key", F.coalesce("cluster_key", site_key("site_id")))
 
 
-def value_upgrades(
-    spark: SparkSession, data_dir: str, rate: float = WACC, years: int = HORIZON_YEARS, scored: DataFrame | None = None
-) -> DataFrame:
-    """Capacity valuation: yearly revenue and margin gain, opex, capex, cash flows, NPV, IRR and EBITDA per planned upgrade.
+def _first_projected(event_week: str = "event_week") -> Column:
+    """The date of an upgrade's first projected week, whose year is the first of its valuation."""
+    return F.date_add(event_week, 7)
 
-    The scored uplift is projected over 260 weeks with the region's capped
-    trend and priced per year; net of commission it is the margin gain. Opex
-    depends on the band and on the site being rural or urban, and is charged for
-    the months in which the gain is counted; capex falls in year 0.
-    Years run from the upgrade's year. ``scored`` holds the result of :func:`score_upgrade_uplift`
-    where it is already stored.
-    """
-    scored = score_upgrade_uplift(spark, data_dir) if scored is None else scored
+
+def _valued_by_year(spark: SparkSession, data_dir: str, rate: float, years: int, scored: DataFrame) -> DataFrame:
+    """Each scored upgrade with its costs, the arrays ``revenues`` and ``opexes`` by year, ``flows``, ``npv`` and ``irr``."""
     cells = tb.site_cells(spark, data_dir)
     regions = tb.site_regions(cells)
     uplift = scored.select("site_id", "event_week", "choice", "uplift").join(
@@ -292,7 +289,7 @@ def value_upgrades(
     keys = ("site_id", "event_week", "choice")
     gains = upl.project_gain(uplift.select(*keys, "uplift", "region"), rates, keys=keys)
     priced = ec.price_gain(gains, tb.read(spark, data_dir, "unit_prices"), keys=keys)
-    priced = priced.withColumn("t", F.col("year") - F.year("event_week") + 1).filter(F.col("t").between(1, years))
+    priced = priced.withColumn("t", F.col("year") - F.year(_first_projected()) + 1).filter(F.col("t").between(1, years))
     rural = (
         tb.newest_snapshot(cells).groupBy(site_key("site_id").alias("site")).agg(F.max((F.col("area_type") == "RURAL").cast("int")).alias("rural"))
     )
@@ -300,28 +297,89 @@ def value_upgrades(
     plan = scored.select("site_id", "event_week", "choice").join(F.broadcast(costs), on=F.col("choice") == F.col("band"), how="left")
     plan = plan.join(rural, on=site_key("site_id") == F.col("site"), how="left").drop("site")
     plan = plan.withColumn("opex", F.when(F.col("rural") == 1, F.col("yearly_rural_opex")).otherwise(F.col("yearly_urban_opex")))
-    per_year = priced.groupBy(*keys).agg(
-        *[F.sum(F.when(F.col("t") == t, F.col("revenue"))).alias(f"_r{t}") for t in range(1, years + 1)]
+    span = range(1, years + 1)
+    per_year = priced.groupBy(*keys).agg(*[F.sum(F.when(F.col("t") == t, F.col("revenue"))).alias(f"_r{t}") for t in span])
+    revenues = [F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) for t in span]
+    opexes = [F.coalesce("opex", F.lit(0.0)) * fin.active_share(_first_projected(), t, upl.PROJECTION_WEEKS) for t in span]
+    flows = [revenue * (1 - ec.COMMISSION) - opex for revenue, opex in zip(revenues, opexes)]
+    out = plan.join(per_year, on=list(keys), how="left").withColumns(
+        {"revenues": F.array(*revenues), "opexes": F.array(*opexes), "flows": F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *flows)}
     )
-    out = plan.join(per_year, on=list(keys), how="left")
-    margin = [F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) * (1 - ec.COMMISSION) for t in range(1, years + 1)]
-    opex = [F.coalesce("opex", F.lit(0.0)) * fin.active_share("event_week", t, upl.PROJECTION_WEEKS) for t in range(1, years + 1)]
-    flows = F.array(-F.coalesce(F.col("capex"), F.lit(0.0)), *[m - o for m, o in zip(margin, opex)])
-    revenue = sum((F.coalesce(F.col(f"_r{t}"), F.lit(0.0)) for t in range(1, years + 1)), F.lit(0.0))
-    out = out.withColumn("flows", flows).withColumn("revenue_gain", revenue)
-    out = out.withColumn("opex_total", sum(opex, F.lit(0.0)))
-    return out.select(
+    return out.select(*keys, "capex", "revenues", "opexes", "flows", fin.npv("flows", rate).alias("npv"), fin.irr("flows").alias("irr"))
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+
+
+def value_upgrades(
+    spark: SparkSession, data_dir: str, rate: float = WACC, years: int = HORIZON_YEARS, scored: DataFrame | None = None
+) -> DataFrame:
+    """Capacity valuation: revenue gain, opex, capex, yearly cash flows, NPV, IRR and EBITDA per planned upgrade.
+
+    The scored uplift is projected over 260 weeks with the region's capped
+    trend and priced per year; net of commission it is the margin gain. Opex
+    depends on the band and on the site being rural or urban, and is charged for
+    the months in which the gain is counted; capex falls in year 0. EBITDA is the
+    margin gain less opex, the sum of all flows but the capex.
+    Years run from the year of the first projected week. ``scored`` holds the result of
+    :func:`score_upgrade_uplift` where it is already stored.
+    """
+    scored = score_upgrade_uplift(spark, data_dir) if scored is None else scored
+    return _valued_by_year(spark, data_dir, rate, years, scored).select(
         "site_id",
         "choice",
         "event_week",
         "capex",
-        "revenue_gain",
-        "opex_total",
-        (F.col("revenue_gain") - F.col("opex_total")).alias("ebitda"),
+        _total("revenues").alias("revenue_gain"),
+        _total("opexes").alias("opex_total"),
+        _total(F.slice("flows", 2, years)).alias("ebitda"),
         "flows",
-        fin.npv("flows", rate).alias("npv"),
-        fin.irr("flows").alias("irr"),
+        "npv",
+        "irr",
+    )
+
+
+# Columns of the business plan that are repeated for each year.
+PLAN_FIGURES = ["data_gb", "voice_ke", "price_data", "price_voice", "revenue", "opex", "cash_flow"]
+
+
+def upgrade_business_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per planned upgrade for the finance team, with the figures of years 1 to 6 side by side.
+
+    Year 1 is that of the first projected week. Gains, prices, revenue, opex and cash flow are 0
+    in years without projected weeks, and where a year has no price. The revenues add up to the upgrade's revenue gain in
+    :func:`value_upgrades`, the cash flows to its EBITDA.
+    """
+    scored = cut_lineage(score_upgrade_uplift(spark, data_dir))
+    valued = cut_lineage(_valued_by_year(spark, data_dir, WACC, HORIZON_YEARS, scored))
+    year = F.year("week_date").alias("year")
+    gains = project_planned_gains(spark, data_dir, scored).groupBy("site_id", "choice", year)
+    gains = gains.agg(F.sum("data_gain").alias("data_gb"), F.sum("voice_gain").alias("voice_ke"))
+    prices = tb.read(spark, data_dir, "unit_prices").select("year", F.col("ppm_data").alias("price_data"), F.col("ppm_voice").alias("price_voice"))
+
+    by_year = F.posexplode(F.arrays_zip("revenues", "opexes", F.slice("flows", 2, HORIZON_YEARS).alias("flow"))).alias("t", "v")
+    rows = valued.select("site_id", "choice", "event_week", by_year).select(
+        "site_id",
+        "choice",
+        "t",
+        (F.year(_first_projected()) + F.col("t")).alias("year"),
+        F.year(F.date_add("event_week", 7 * upl.PROJECTION_WEEKS)).alias("last_year"),
+        F.col("v.revenues").alias("revenue"),
+        F.col("v.opexes").alias("opex"),
+        F.col("v.flow").alias("cash_flow"),
+    )
+    # unit_prices holds one row per calendar year.
+    rows = rows.join(F.broadcast(prices), "year", "left").join(gains, ["site_id", "choice", "year"], "left")
+    projected = F.col("year") <= F.col("last_year")
+    wide = rows.groupBy("site_id", "choice").agg(
+        *[
+            F.coalesce(F.max(F.when((F.col("t") == t) & projected, F.col(name))), F.lit(0.0)).cast("double").alias(f"{name}_{t + 1}")
+            for name in PLAN_FIGURES
+            for t in range(HORIZON_YEARS)
+        ]
     )
+    return valued.select("site_id", "choice", F.col("capex").cast("double").alias("capex"), "npv").join(wide, ["site_id", "choice"])
 
 
 def run_capacity_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
