@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tests.oracle import assert_same
 from towerlens.operators import clustering as cl
@@ -105,3 +105,25 @@ def test_mean_shift_modes_are_separated(spark, large_dir):
         for j in range(i + 1, len(centers)):
             assert math.dist(centers[i], centers[j]) >= 0.4
     assert all(r.points >= 1 for r in rows)
+
+
+def test_strongest_modes_stay_as_if_taken_one_by_one(spark):
+    random = np.random.default_rng(8)
+    rows = [(f"m{i:03}", int(n), p) for i, (n, p) in enumerate(zip(random.integers(1, 6, 200), random.random((200, 2)).tolist()))]
+    kept = []
+    for name, n, x in sorted(rows, key=lambda r: (-r[1], r[0])):
+        if all(math.dist(x, other[2]) >= 0.2 for other in kept):
+            kept.append((name, n, x))
+    modes = spark.createDataFrame(rows, "a string, points long, x array<double>")
+    assert sorted(tuple(r) for r in cl.separated(modes, 0.2, [0, 1]).collect()) == sorted(kept)
+    assert cl.separated(modes.limit(0), 0.2, [0, 1]).count() == 0
+
+
+def test_mean_shift_finds_planted_groups(spark):
+    random = np.random.default_rng(9)
+    centres = np.array([[0.0, 0.0], [3.0, 0.0], [0.0, 3.0]])
+    points = np.repeat(centres, [60, 40, 20], axis=0) + random.normal(scale=0.1, size=(120, 2))
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], "site_id long, x array<double>")
+    found = cl.mean_shift(rows.select("site_id", array_to_vector("x").alias("features")), 1.0).orderBy("mode").collect()
+    assert [(r["mode"], r["points"]) for r in found] == [(1, 60), (2, 40), (3, 20)]
+    assert all(math.dist(r["center"], c) < 0.1 for r, c in zip(found, centres))

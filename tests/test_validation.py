@@ -9,6 +9,7 @@ import tempfile
 import time
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from towerlens.operators import quality as dq
@@ -45,13 +46,21 @@ def test_examples_offend_their_anomaly(spark, medium_dir):
     assert max(per.values()) <= va.EXAMPLES
 
 
-def test_stream_validation_equals_one_pass(spark, medium_dir, tmp_path):
+# By week: whole weeks in order; or half of the cells of some weeks first, and older weeks last.
+IN_ORDER = ["week_period <= 202252", "week_period > 202252 AND week_period <= 202352", "week_period > 202352"]
+LATE = "week_period BETWEEN 202310 AND 202312"
+SECOND_HALF = "week_period BETWEEN 202401 AND 202405 AND crc32(cell_name) % 2 = 1"
+IN_PARTS = [f"NOT ({LATE}) AND NOT ({SECOND_HALF})", SECOND_HALF, LATE]
+
+
+@pytest.mark.parametrize("arrivals", [IN_ORDER, IN_PARTS], ids=["in_order", "in_parts"])
+def test_stream_validation_equals_one_pass(spark, medium_dir, tmp_path, arrivals):
     src = spark.read.parquet(os.path.join(medium_dir, "weekly_counters.parquet"))
     root = tempfile.mkdtemp(prefix="validate-data-", dir="/tmp")
     table = os.path.join(root, "weekly_counters.parquet")
-    # Four arrivals on week boundaries, written one after another like exports.
-    for lo, hi in [(0, 202252), (202252, 202352), (202352, 202440), (202440, 999999)]:
-        src.filter((F.col("week_period") > lo) & (F.col("week_period") <= hi)).coalesce(1).write.mode("append").parquet(table)
+    # Written one after another like exports.
+    for part in arrivals:
+        src.filter(part).coalesce(1).write.mode("append").parquet(table)
         time.sleep(1.1)
     for name in ("quality_rules", "site_cells"):
         spark.read.parquet(os.path.join(medium_dir, f"{name}.parquet")).write.parquet(os.path.join(root, f"{name}.parquet"))

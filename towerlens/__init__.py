@@ -13,7 +13,7 @@ Layout:
     streaming  Structured Streaming jobs with state and restart safety
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
 
 
 def _ship_by_value() -> None:

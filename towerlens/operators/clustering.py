@@ -11,13 +11,12 @@ every coordinate.
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlens.sources.sinks import cut_lineage
@@ -162,15 +161,15 @@ def dbscan(vectors: DataFrame, eps: float, min_points: int, key: str = "site_id"
     )
 
 
-def mean_shift(vectors: DataFrame, bandwidth: float, key: str = "site_id", max_iter: int = 300, tol: float = 1e-3) -> DataFrame:
+def mean_shift(vectors: DataFrame, bandwidth: float, key: str = "site_id", tol: float = 1e-3) -> DataFrame:
     """Flat-kernel mean shift from binned seeds; converged modes closer than the bandwidth are merged.
 
     Seeds are the centres of occupied bandwidth-sized bins. Each round moves
     every seed to the mean of the points within the bandwidth; a seed stops
-    when it moves less than ``tol`` times the bandwidth. Modes are then
-    merged greedily, strongest first. Returns (mode, points, center).
+    when it moves less than ``tol`` times the bandwidth, and the rounds go on until
+    all have stopped. Returns (mode, points, center), numbered from the strongest.
     """
-    pts = _points(vectors, key)
+    pts = cut_lineage(_points(vectors, key))
     dims = _bucket_dims(pts, BUCKET_DIMS)
     seeds = (
         pts.select(F.transform("x", lambda v: F.round(v / bandwidth) * bandwidth).alias("x"))
@@ -180,33 +179,46 @@ def mean_shift(vectors: DataFrame, bandwidth: float, key: str = "site_id", max_i
     )
     seeds = cut_lineage(seeds)
     d = len(_first_vector(pts))
-    for _ in range(max_iter):
+    while not seeds.filter(~F.col("_done")).isEmpty():
         active = seeds.filter(~F.col("_done"))
         near = radius_pairs(active.select(key, "x"), key, bandwidth, dims, other=pts)
-        n = F.count(F.lit(1))
-        moved = near.groupBy("a").agg(n.alias("_n"), *[F.avg(F.col("xb")[i]).alias(f"_c{i}") for i in range(d)])
-        moved = moved.select(F.col("a").alias(key), "_n", F.array(*[F.col(f"_c{i}") for i in range(d)]).alias("_new"))
+        moved = near.groupBy("a").agg(*[F.avg(F.col("xb")[i]).alias(f"_c{i}") for i in range(d)])
+        moved = moved.select(F.col("a").alias(key), F.array(*[F.col(f"_c{i}") for i in range(d)]).alias("_new"))
         step = active.join(moved, on=key, how="left").withColumn("_new", F.coalesce("_new", "x"))
         shift = F.sqrt(F.aggregate(F.zip_with("x", "_new", lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda a, z: a + z))
         step = step.select(key, F.col("_new").alias("x"), (shift < tol * bandwidth).alias("_done"))
-        seeds = cut_lineage(seeds.filter("_done").unionByName(step))
-        if seeds.filter(~F.col("_done")).limit(1).count() == 0:
-            break
+        # Seeds that have met go on as one.
+        seeds = cut_lineage(seeds.filter("_done").unionByName(step).groupBy("x").agg(F.min(key).alias(key), F.min("_done").alias("_done")))
     counts = radius_pairs(seeds.select(key, "x"), key, bandwidth, dims, other=pts).groupBy("a").agg(
         F.count(F.lit(1)).alias("points")
     )
-    modes = seeds.select(F.col(key).alias("a"), "x").join(counts, on="a").collect()
-    # Converged modes are few (at most one per occupied bin); the greedy merge reads them on the driver.
-    modes.sort(key=lambda r: (-r["points"], r["a"]))
-    kept: list[tuple[str, int, list[float]]] = []
-    for r in modes:
-        x = list(r["x"])
-        if all(math.dist(x, k[2]) >= bandwidth for k in kept):
-            kept.append((r["a"], int(r["points"]), x))
-    spark = vectors.sparkSession
-    return spark.createDataFrame(
-        [(i + 1, p, x) for i, (_, p, x) in enumerate(kept)], "mode int, points bigint, center array<double>"
-    )
+    modes = cut_lineage(seeds.select(F.col(key).alias("a"), "x").join(counts, on="a"))
+    kept = separated(modes, bandwidth, dims)
+    # The kept modes lie a bandwidth apart, so their number depends on the space, not on the points.
+    number = F.row_number().over(Window.orderBy(F.desc("points"), "a")).cast("int")
+    return cut_lineage(kept.select(number.alias("mode"), "points", F.col("x").alias("center")))
+
+
+def separated(modes: DataFrame, bandwidth: float, dims: list[int]) -> DataFrame:
+    """Of the rows (a, points, x), those that remain if the strongest drops all others closer than the bandwidth, and so on.
+
+    Each round keeps every mode that no undecided mode near it beats and drops what lies
+    near the kept ones, which gives the same rows as going through them one by one.
+    """
+    strength = modes.select("a", F.struct((-F.col("points")).alias("p"), "a").alias("rank"))
+    near = radius_pairs(modes, "a", bandwidth, dims).where(F.col("d2") < bandwidth * bandwidth).select("a", "b")
+    near = near.join(strength, "a").join(strength.toDF("b", "other"), "b").where(F.col("other") < F.col("rank"))
+    # ``b`` is the stronger of two modes that can't both stay.
+    beats = cut_lineage(near.select("a", "b"))
+    kept, undecided = None, cut_lineage(modes.select("a"))
+    while not undecided.isEmpty():
+        beats = beats.join(undecided, "a", "left_semi").join(undecided.toDF("b"), "b", "left_semi").select("a", "b")
+        best = cut_lineage(undecided.join(beats, "a", "left_anti"))
+        dropped = beats.join(best.toDF("b"), "b", "left_semi").select("a")
+        undecided = cut_lineage(undecided.join(best.union(dropped), "a", "left_anti"))
+        beats = cut_lineage(beats)
+        kept = best if kept is None else kept.union(best)
+    return modes.limit(0) if kept is None else modes.join(kept, "a", "left_semi")
 
 
 def _first_vector(points: DataFrame) -> list[float]:

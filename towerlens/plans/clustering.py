@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from towerlens.operators import clustering as cl
 from towerlens.operators.densitysweep import density_sweep
 from towerlens.sources import tables as tb
+from towerlens.sources.sinks import cut_lineage
 
 # Canonical bands whose share of a site's cells is a feature, in presentation order.
 SHARE_BANDS = ["U900", "U2100", "L700", "L800", "L1500", "L1800", "L2100", "L2600", "T2300"]
@@ -89,7 +90,7 @@ def density_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_mean_shift_modes(spark: SparkSession, data_dir: str, bandwidths: list[float] | None = None) -> DataFrame:
     """Flat-kernel mean-shift modes of the site vectors for each bandwidth, with the points each mode covers."""
-    vectors = _vectors(spark, data_dir).cache()
+    vectors = cut_lineage(_vectors(spark, data_dir))
     parts = [cl.mean_shift(vectors, bw).withColumn("bandwidth", F.lit(bw)) for bw in (bandwidths or BANDWIDTHS)]
     out = parts[0]
     for p in parts[1:]:

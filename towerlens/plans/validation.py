@@ -114,31 +114,36 @@ def stream_validate_counters(
 ) -> DataFrame:
     """Validate each newly arriving week of counters against the week before, as a restartable stream.
 
-    Each micro-batch is validated together with the rows already seen of its
-    weeks and of the week before them; its report is appended to a log
-    partitioned by stream batch, and its rows join the seen table, so a replay
-    replaces its own output. Running outliers, which need every earlier week,
-    are left to the ``running_kpi_outliers`` stream.
+    A week may arrive in parts, late or after the week that follows it. Each micro-batch
+    checks the weeks it brings, with their rows that came earlier, and the weeks right after
+    them, whose comparison has changed. Reports are appended to a log partitioned by stream
+    batch, together with the weeks they cover, and the newest report of a week counts; so the
+    result is that of one pass over all rows, and a replay replaces its own output. Running
+    outliers, which need every earlier week, are left to the ``running_kpi_outliers`` stream.
     """
     folder = folder or job_folder(spark, "stream_validate_counters", data_dir)
-    seen_path, report_path = f"{folder}/seen", f"{folder}/anomalies"
+    seen_path, report_path, checked_path = f"{folder}/seen", f"{folder}/anomalies", f"{folder}/checked"
     rules = _rules(spark, data_dir)
     inventory = _inventory(spark, data_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        weeks = batch.select("week_date").distinct()
+        checked = batch.select("week_date").distinct()
         rows = batch
         if path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).filter(F.col("stream_batch") != batch_id).drop("stream_batch")
-            # Every week of the batch needs the known week right before it; the calendar bounds both tables.
-            known = seen.select("week_date").union(weeks).distinct()
-            known = known.withColumn("before", F.lag("week_date").over(Window.orderBy("week_date")))
-            wanted = known.join(weeks, "week_date").select(F.explode(F.array("week_date", "before")).alias("week_date"))
-            rows = seen.join(F.broadcast(wanted.distinct()), on="week_date", how="left_semi").select(*batch.columns).unionByName(batch)
-        report = va.anomaly_report(rows, rules, inventory).join(F.broadcast(weeks), on="week_date", how="left_semi")
-        numbered = va.number_anomalies(report, batch_id_of(F.col("week_date"))).withColumn("stream_batch", F.lit(batch_id))
-        _write(numbered, report_path, partition="stream_batch")
-        _write(batch.withColumn("stream_batch", F.lit(batch_id)), seen_path, partition="stream_batch")
+            known = seen.select("week_date", F.lit(False).alias("new")).union(batch.select("week_date", F.lit(True)))
+            # One row per week: the calendar bounds these tables.
+            order = Window.orderBy("week_date")
+            known = known.groupBy("week_date").agg(F.max("new").alias("new"))
+            known = known.select("week_date", F.lag("week_date").over(order).alias("before"), (F.col("new") | F.lag("new", 1, False).over(order)).alias("due"))
+            due = cut_lineage(known.where("due"))
+            checked = due.select("week_date")
+            wanted = due.select(F.explode(F.array("week_date", "before")).alias("week_date")).distinct()
+            rows = seen.join(F.broadcast(wanted), on="week_date", how="left_semi").select(*batch.columns).unionByName(batch)
+        report = va.anomaly_report(rows, rules, inventory).join(F.broadcast(checked), on="week_date", how="left_semi")
+        numbered = va.number_anomalies(report, batch_id_of(F.col("week_date")))
+        for table, path in ((numbered, report_path), (checked, checked_path), (batch, seen_path)):
+            _write(table.withColumn("stream_batch", F.lit(batch_id)), path, partition="stream_batch")
 
     source = tb.stream_table(spark, data_dir, TABLE, tb.WEEKLY_SCHEMA, files_per_batch)
     query = (
@@ -151,4 +156,6 @@ def stream_validate_counters(
     schema = NUMBERED_SCHEMA + ", stream_batch int"
     if not path_exists(spark, report_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(report_path)
+    newest = spark.read.parquet(checked_path).groupBy("week_date").agg(F.max("stream_batch").alias("stream_batch"))
+    report = spark.read.schema(schema).parquet(report_path)
+    return report.join(F.broadcast(newest), ["week_date", "stream_batch"], "left_semi")
