@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from towerlens.llm import chat, credentials, fingerprints, neardup, nearest, packing, pages, personal, pieces, quality
+from towerlens.llm import chat, credentials, fingerprints, neardup, nearest, packing, pages, personal, pieces, quality, queries
 from towerlens.llm.tokens import text_encoder
 
 DOC_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, live string"
@@ -283,6 +283,13 @@ def test_pieces_match_the_library_and_decode(spark, odd, tokenizers):
         assert encoder.encode(text).tolist() == model.encode(text)
 
 
+def test_piece_query_returns_ids_that_decode_to_every_text(spark, small_dir, tokenizers):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    encoded = queries.encode_pieces(spark, small_dir)
+    assert {r["doc_id"]: r["text"] for r in pieces.decode_documents(encoded, tokenizers).collect()} == texts
+    assert encoded.where("size(piece_ids) <> n_ids").isEmpty()
+
+
 def test_main_text(spark):
     # A made-up page with everything that is not its article.
     html = (

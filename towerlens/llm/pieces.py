@@ -21,6 +21,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from towerlens.llm.rows import map_rows, whole_texts
@@ -155,7 +156,8 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str, with_ids: bool = True)
         for doc_id, text in rows:
             ids = encoder.encode(text)
             row = doc_id, len(ids), zlib.crc32(ids.tobytes()), encoder.decode(ids) == text
-            yield (*row, ids) if with_ids else row
+            # Arrow copies a NumPy array at once, other sequences id by id.
+            yield (*row, np.asarray(ids)) if with_ids else row
 
     return map_rows(whole_texts(docs), encode, schema)
 

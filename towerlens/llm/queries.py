@@ -76,8 +76,8 @@ def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece ids of every document, as a count and checksum, and whether they decode to its text."""
-    return pieces.encode_documents(read(spark, data_dir, "documents"), tokenizer_dir(), with_ids=False)
+    """SentencePiece ids of every document, their count and checksum, and whether they decode to its text."""
+    return pieces.encode_documents(read(spark, data_dir, "documents"), tokenizer_dir())
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
