@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tests.oracle import assert_same
+from towerlens.operators import blocks
 from towerlens.operators import clustering as cl
 from towerlens.plans import clustering
 
@@ -127,3 +128,27 @@ def test_mean_shift_finds_planted_groups(spark):
     found = cl.mean_shift(rows.select("site_id", array_to_vector("x").alias("features")), 1.0).orderBy("mode").collect()
     assert [(r["mode"], r["points"]) for r in found] == [(1, 60), (2, 40), (3, 20)]
     assert all(math.dist(r["center"], c) < 0.1 for r, c in zip(found, centres))
+
+
+def test_density_clusters_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "POINTS_TOGETHER", 40)
+    random = np.random.default_rng(4)
+    x = np.concatenate([random.random((250, 2)) * 3, np.full((60, 2), 5.0)])
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "site_id long, x array<double>")
+    found = cl.dbscan(rows.select("site_id", array_to_vector("x").alias("features")), 0.2, 5).orderBy("site_id").collect()
+    near = ((x[:, None] - x) ** 2).sum(-1) <= 0.2 * 0.2
+    core = near.sum(1) >= 5
+    assert [r["is_core"] for r in found] == core.tolist() and core.sum() > 60
+    reach = near & core & core[:, None]
+    for _ in range(9):
+        reach = reach.astype(float) @ reach > 0
+    label = np.array([r["cluster_id"] or 0 for r in found])
+    assert ((label[:, None] == label) == reach)[core][:, core].all()
+    for i in np.flatnonzero(~core):
+        assert label[i] == min(label[near[i] & core], default=0)
+
+
+def test_points_at_the_radius_are_within_it():
+    x = np.array([[0.1, 0.2, 0.7], [0.4, 0.2, 0.7], [0.4, 0.6, 0.7]])
+    want = [[sum((a - b) ** 2 for a, b in zip(p, q)) <= 0.5 * 0.5 for q in x] for p in x]
+    assert blocks.within(x, x, 0.5).tolist() == want

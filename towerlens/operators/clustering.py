@@ -11,7 +11,10 @@ every coordinate.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -19,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerlens.llm.graph import connected_components
+from towerlens.operators.blocks import Block, against_all, within
 from towerlens.sources.sinks import cut_lineage
 
 BUCKET_DIMS = 3
@@ -120,45 +125,53 @@ def radius_pairs(points: DataFrame, key: str, radius: float, dims: list[int], ot
     return pairs.withColumn("d2", dist2).filter(F.col("d2") <= radius * radius).select("a", "b", "xb", "d2")
 
 
+def _core_links(block: Block, others: Iterator[Block], eps: float) -> pd.DataFrame:
+    """Links that connect core points as all pairs within reach would, and the core points next to each other point.
+
+    ``v`` is 1 for core points. Points that are not core have few neighbours, so all of theirs are given out.
+    """
+    found = []
+    for other in others:
+        near = within(block.x, other.x, eps) & (other.v == 1)
+        edge, core = np.nonzero(near & (block.v == 0)[:, None])
+        found.append(pd.DataFrame({"a": block.a[edge], "b": other.a[core], "core": False}))
+        near &= (block.v == 1)[:, None]
+        # Every point takes the smallest number in reach until each connected part has one number.
+        label, before = np.arange(len(block.a)), None
+        while before is None or (label != before).any():
+            before = label
+            passed = np.where(near, label[:, None], len(label)).min(axis=0, initial=len(label))
+            label = np.minimum(label, np.where(near, passed, len(label)).min(axis=1, initial=len(label)))
+        linked = near.any(axis=1)
+        found.append(pd.DataFrame({"a": block.a[linked], "b": block.a[label[linked]], "core": True}))
+        reached = passed < len(label)
+        found.append(pd.DataFrame({"a": other.a[reached], "b": block.a[passed[reached]], "core": True}))
+    links = pd.concat(found)
+    return links[links["a"] != links["b"]].drop_duplicates()
+
+
 def dbscan(vectors: DataFrame, eps: float, min_points: int, key: str = "site_id") -> DataFrame:
     """Exact DBSCAN: (key, cluster_id, is_core); border points join the smallest adjacent core label.
 
-    Core components are found by min-label propagation over core-core edges,
-    repeated until no label changes, with lineage cut every round.
+    Points are compared in blocks, which give out only as many links as connect their core points.
     """
-    pts = _points(vectors, key)
-    dims = _bucket_dims(pts, BUCKET_DIMS)
-    pairs = radius_pairs(pts, key, eps, dims).select("a", "b")
-    counts = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-    core = counts.filter(F.col("n") >= min_points).select(F.col("a").alias("site"))
-    edges = pairs.join(core.withColumnRenamed("site", "a"), on="a", how="left_semi").join(
-        core.withColumnRenamed("site", "b"), on="b", how="left_semi"
-    )
-    edges = cut_lineage(edges.select("a", "b"))
-    labels = cut_lineage(core.select("site", F.xxhash64("site").alias("label")))
-    while True:
-        nb = edges.join(labels.withColumnRenamed("site", "b"), on="b").groupBy("a").agg(F.min("label").alias("_m"))
-        new = labels.join(nb.withColumnRenamed("a", "site"), on="site", how="left").select(
-            "site", F.least("label", F.coalesce("_m", "label")).alias("label"), (F.col("_m") < F.col("label")).alias("_changed")
-        )
-        new = cut_lineage(new)
-        changed = new.filter(F.coalesce("_changed", F.lit(False))).limit(1).count()
-        labels = new.select("site", "label")
-        if changed == 0:
-            break
-    border = (
-        pairs.join(core.withColumnRenamed("site", "b"), on="b", how="left_semi")
-        .join(core.withColumnRenamed("site", "a"), on="a", how="left_anti")
-        .join(labels.withColumnRenamed("site", "b"), on="b")
-        .groupBy("a")
-        .agg(F.min("label").alias("label"))
-        .withColumnRenamed("a", "site")
-    )
-    assigned = labels.withColumn("is_core", F.lit(True)).unionByName(border.withColumn("is_core", F.lit(False)))
-    out = pts.select(F.col(key).alias("site")).join(assigned, on="site", how="left")
-    return out.select(
-        F.col("site").alias(key), F.col("label").cast("long").alias("cluster_id"), F.coalesce("is_core", F.lit(False)).alias("is_core")
-    )
+    numbered = _points(vectors, key).select(F.monotonically_increasing_id().alias("a"), F.col(key).alias("site"), "x", F.lit(0).alias("v"))
+    pts = cut_lineage(numbered)
+
+    def count(block: Block, others: Iterator[Block]) -> pd.DataFrame:
+        return pd.DataFrame({"a": block.a, "n": sum(within(block.x, other.x, eps).sum(axis=1) for other in others)})
+
+    counts = against_all(pts, pts, count, "a long, n long").groupBy("a").agg(F.sum("n").alias("n"))
+    pts = cut_lineage(pts.drop("v").join(counts, "a").withColumn("v", (F.col("n") >= min_points).cast("int")))
+    links = against_all(pts, pts, lambda block, others: _core_links(block, others, eps), "a long, b long, core boolean")
+    links = cut_lineage(links)
+    parts = connected_components(links.where("core")).withColumnRenamed("node", "a")
+    core = pts.where("v = 1").join(parts, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    names = core.groupBy("component").agg(F.min(F.xxhash64("site")).alias("label"))
+    labels = cut_lineage(core.join(names, "component").select("a", "label"))
+    border = links.where("NOT core").join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("label").alias("label"))
+    out = pts.join(labels.union(border), "a", "left")
+    return out.select(F.col("site").alias(key), F.col("label").alias("cluster_id"), (F.col("v") == 1).alias("is_core"))
 
 
 def mean_shift(vectors: DataFrame, bandwidth: float, key: str = "site_id", tol: float = 1e-3) -> DataFrame:
