@@ -174,6 +174,25 @@ def dbscan(vectors: DataFrame, eps: float, min_points: int, key: str = "site_id"
     return out.select(F.col("site").alias(key), F.col("label").alias("cluster_id"), (F.col("v") == 1).alias("is_core"))
 
 
+def _means_within(seeds: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """``a, points, mean`` for every seed (a, x) with points (a, x) in reach: their number and their mean."""
+
+    def add(block: Block, others: Iterator[Block]) -> pd.DataFrame:
+        total, n = np.zeros(block.x.shape), np.zeros(len(block.a))
+        for other in others:
+            near = within(block.x, other.x, radius).astype(float)
+            total += near @ other.x
+            n += near.sum(axis=1)
+        return pd.DataFrame({"a": block.a, "n": n.astype(int), "total": list(total)})
+
+    none = F.lit(0).alias("v")
+    found = against_all(seeds.select("a", "x", none), points.select("a", "x", none), add, "a string, n long, total array<double>")
+    # A seed has a row for each part of the points that a task saw at once, usually one.
+    sums = found.groupBy("a").agg(F.sum("n").alias("points"), F.collect_list("total").alias("totals")).where("points > 0")
+    total = F.reduce("totals", F.transform(F.col("totals")[0], lambda v: F.lit(0.0)), lambda t, u: F.zip_with(t, u, lambda v, w: v + w))
+    return sums.select("a", "points", F.transform(total, lambda v: v / F.col("points")).alias("mean"))
+
+
 def mean_shift(vectors: DataFrame, bandwidth: float, key: str = "site_id", tol: float = 1e-3) -> DataFrame:
     """Flat-kernel mean shift from binned seeds; converged modes closer than the bandwidth are merged.
 
@@ -182,30 +201,20 @@ def mean_shift(vectors: DataFrame, bandwidth: float, key: str = "site_id", tol:
     when it moves less than ``tol`` times the bandwidth, and the rounds go on until
     all have stopped. Returns (mode, points, center), numbered from the strongest.
     """
-    pts = cut_lineage(_points(vectors, key))
+    pts = cut_lineage(_points(vectors, key).withColumnRenamed(key, "a"))
     dims = _bucket_dims(pts, BUCKET_DIMS)
-    seeds = (
-        pts.select(F.transform("x", lambda v: F.round(v / bandwidth) * bandwidth).alias("x"))
-        .distinct()
-        .withColumn(key, F.sha1(F.to_json(F.col("x"))))
-        .withColumn("_done", F.lit(False))
-    )
-    seeds = cut_lineage(seeds)
-    d = len(_first_vector(pts))
-    while not seeds.filter(~F.col("_done")).isEmpty():
-        active = seeds.filter(~F.col("_done"))
-        near = radius_pairs(active.select(key, "x"), key, bandwidth, dims, other=pts)
-        moved = near.groupBy("a").agg(*[F.avg(F.col("xb")[i]).alias(f"_c{i}") for i in range(d)])
-        moved = moved.select(F.col("a").alias(key), F.array(*[F.col(f"_c{i}") for i in range(d)]).alias("_new"))
-        step = active.join(moved, on=key, how="left").withColumn("_new", F.coalesce("_new", "x"))
+    seeds = pts.select(F.transform("x", lambda v: F.round(v / bandwidth) * bandwidth).alias("x")).distinct()
+    seeds = cut_lineage(seeds.select(F.sha1(F.to_json("x")).alias("a"), "x", F.lit(False).alias("_done")))
+    while not seeds.where("NOT _done").isEmpty():
+        active = seeds.where("NOT _done")
+        step = active.join(_means_within(active, pts, bandwidth), "a", "left").withColumn("_new", F.coalesce("mean", "x"))
         shift = F.sqrt(F.aggregate(F.zip_with("x", "_new", lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda a, z: a + z))
-        step = step.select(key, F.col("_new").alias("x"), (shift < tol * bandwidth).alias("_done"))
-        # Seeds that have met go on as one.
-        seeds = cut_lineage(seeds.filter("_done").unionByName(step).groupBy("x").agg(F.min(key).alias(key), F.min("_done").alias("_done")))
-    counts = radius_pairs(seeds.select(key, "x"), key, bandwidth, dims, other=pts).groupBy("a").agg(
-        F.count(F.lit(1)).alias("points")
-    )
-    modes = cut_lineage(seeds.select(F.col(key).alias("a"), "x").join(counts, on="a"))
+        step = step.select("a", F.col("_new").alias("x"), (shift < tol * bandwidth).alias("_done"))
+        # Seeds that have met go on as one, whatever the order in which their points were added up.
+        place = F.transform("x", lambda v: F.round(v, 12)).alias("_place")
+        met = seeds.where("_done").unionByName(step).groupBy(place)
+        seeds = cut_lineage(met.agg(F.min(F.struct("a", "x")).alias("s"), F.min("_done").alias("_done")).select("s.*", "_done"))
+    modes = cut_lineage(seeds.select("a", "x").join(_means_within(seeds, pts, bandwidth).select("a", "points"), "a"))
     kept = separated(modes, bandwidth, dims)
     # The kept modes lie a bandwidth apart, so their number depends on the space, not on the points.
     number = F.row_number().over(Window.orderBy(F.desc("points"), "a")).cast("int")
@@ -232,8 +241,3 @@ def separated(modes: DataFrame, bandwidth: float, dims: list[int]) -> DataFrame:
         beats = cut_lineage(beats)
         kept = best if kept is None else kept.union(best)
     return modes.limit(0) if kept is None else modes.join(kept, "a", "left_semi")
-
-
-def _first_vector(points: DataFrame) -> list[float]:
-    row = points.select("x").first()
-    return list(row["x"]) if row else []
