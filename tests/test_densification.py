@@ -70,3 +70,10 @@ def test_launch_jobs_match_sql(spark, large_dir, odd_dir, job, sql):
 def test_neighbour_features(spark, large_dir, odd_dir):
     assert assert_same(dn.neighbour_features(spark, large_dir), large_dir, dn.NEIGHBOUR_FEATURES_SQL) > 0
     assert_same(dn.neighbour_features(spark, odd_dir), odd_dir, dn.NEIGHBOUR_FEATURES_SQL)
+
+
+def test_launch_features_read_the_counters_once(spark, small_dir, monkeypatch):
+    read, calls = dn._rows, []
+    monkeypatch.setattr(dn, "_rows", lambda *args: calls.append(args) or read(*args))
+    dn.launch_features(spark, small_dir).count()
+    assert len(calls) == 1

@@ -124,3 +124,15 @@ def test_sites_cells_per_square_counts_every_point_once(spark, medium_dir):
 def test_grid_and_candidate_jobs_match_sql(spark, medium_dir, odd_dir, job, sql, json_cols):
     assert assert_same(job(spark, medium_dir), medium_dir, sql, json_cols=json_cols) > 0
     assert_same(job(spark, odd_dir), odd_dir, sql, json_cols=json_cols)
+
+
+def test_nearest_sites_of_dense_and_lonely_places(spark):
+    # 150 sites within 300 m, and ten that are kilometres apart.
+    rnd = random.Random(5)
+    places = [(30 + rnd.random() * 0.003, 5 + rnd.random() * 0.003) for _ in range(150)] + [(30 + i * 0.03, 5.1) for i in range(10)]
+    rows = [(f"s{i:03}", *place) for i, place in enumerate(places)]
+    points = spark.createDataFrame(rows, "site string, lat double, lon double")
+    every = sp.site_pairs(points, 8.0).where("km > 0 AND km < 8").toPandas().sort_values(["site_a", "km", "site_b"])
+    want = every.groupby("site_a").head(3)[["site_a", "site_b"]].apply(tuple, axis=1).tolist()
+    found = sp.nearest_within(points, 8.0, 3).collect()
+    assert [(r["site"], r["neighbour"]) for r in sorted(found, key=lambda r: (r["site"], r["rank"]))] == want
