@@ -78,3 +78,14 @@ def test_trie_ends_only_in_its_phrases():
     among = set(map(tuple, known.tolist()))
     assert [node >= 0 for node in nodes] == [row in among for row in map(tuple, asked.tolist())]
     assert (nodes[: len(known)] == trie.ends).all() and len(set(trie.ends.tolist())) == len(known)
+
+
+def test_many_phrases_do_not_lead_to_more_readings(spark, monkeypatch):
+    readings = []
+    texts = phrases._texts
+    monkeypatch.setattr(phrases, "_texts", lambda docs: readings.append(1) or texts(docs))
+    table = spark.createDataFrame([(i, f"a b c d e f g {i % 4} h", "en", "p", 1) for i in range(40)], SCHEMA)
+    found, _ = phrases.frequent_phrases(table, least_count=10, trie_phrases=2)
+    assert found.where("words = 5").count() == 3 + 4 * 2
+    # Once for the words, once for each longer length, and once for the phrases that are left.
+    assert len(readings) == 6

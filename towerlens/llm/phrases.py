@@ -5,8 +5,13 @@ frequent if the phrases without its first and without its last word are (the
 Apriori rule). So the phrases found last are put into a double-array trie, which
 every task gets. All positions of its texts walk down that trie at the same time
 in numpy; a position is a candidate where it and the next one end in a phrase.
-Candidates are counted per task and summed. If the phrases don't fit one trie, they
-are dealt over several, and the texts are read once for each.
+Candidates are counted per task and summed.
+
+If the phrases don't fit one trie, a table of bits takes its place, whose size does not
+grow with the corpus (a Bloom filter). It knows phrases by a 64-bit number and may take
+others for frequent. So candidates are counted by number, and one last reading counts
+the words themselves of those that are left. The texts are read once for each length
+and once more, however many phrases there are.
 """
 
 from __future__ import annotations
@@ -14,9 +19,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +42,10 @@ WORDS_HELD = 300_000
 POSITIONS_TOGETHER = 1_000_000
 # Distinct candidates that a task holds before it hands them on.
 CANDIDATES_HELD = 2_000_000
+# Distinct phrases that a task holds in words before it hands them on.
+PHRASES_HELD = 500_000
+# The table of bits has 2 to the power of this many, 32 MB; each phrase sets two of them.
+MARK_BITS = 28
 
 # Capitals become small letters, marks that end a piece become one mark.
 _PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
@@ -145,33 +156,25 @@ def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 class _LongerPhrases:
     """Counts phrases of one language that are a word longer than those of a trie.
 
-    ``numbers`` gives the trie's symbol of each word. Where the trie is ``complete``, a
-    phrase must also end with one of its phrases. Otherwise words that stand in no
-    phrase get a number of their own, since they may still follow one.
+    They begin and end with one of its phrases. ``numbers`` gives the trie's symbol of each word.
     """
 
-    def __init__(self, trie: DoubleArrayTrie, depth: int, numbers: dict[bytes, int], unused: int, complete: bool):
-        self.trie, self.depth, self.complete = trie, depth, complete
-        self.numbers, self.unused = numbers, unused
-        self.known = dict(numbers)
+    def __init__(self, trie: DoubleArrayTrie, depth: int, numbers: dict[bytes, int]):
+        self.trie, self.depth, self.numbers = trie, depth, numbers
         self.texts: list[np.ndarray] = []
         self.waiting = 0
         self.held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, words: list[bytes]) -> Iterator[tuple[int, int | str, int]]:
+    def add(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """Take the words of a text; gives out counts as ``(node, next word, n)`` where memory asks for it."""
-        known, unused = self.known, self.unused
-        if self.complete:
-            symbols = np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words))
-        else:
-            symbols = np.array([known.setdefault(word, unused + len(known)) for word in words], np.int64)
+        symbols = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
         self.texts += [symbols, np.zeros(1, np.int64)]
         self.waiting += len(words) + 1
         if self.waiting >= POSITIONS_TOGETHER:
             self._walk()
             if sum(len(keys) for keys, _ in self.held) > CANDIDATES_HELD:
                 self.held = [_merged(self.held)]
-        if sum(len(keys) for keys, _ in self.held[:1]) > CANDIDATES_HELD // 2 or len(known) > len(self.numbers) + WORDS_HELD:
+        if sum(len(keys) for keys, _ in self.held[:1]) > CANDIDATES_HELD // 2:
             yield from self.counted()
 
     def _walk(self) -> None:
@@ -181,31 +184,24 @@ class _LongerPhrases:
         for place in range(self.depth):
             nodes = self.trie.step(nodes, symbols[place : place + len(nodes)])
         first, after = nodes[:-1], symbols[self.depth :]
-        fits = (first >= 0) & (after > 0)
-        if self.complete:
-            fits &= nodes[1:] >= 0
+        fits = (first >= 0) & (after > 0) & (nodes[1:] >= 0)
         keys = first[fits] << 32 | after[fits]
         self.held.append(_merged([(keys, np.ones(len(keys)))]))
 
-    def counted(self) -> Iterator[tuple[int, int | str, int]]:
-        """Give out all counts so far and forget them; the next word is a number of the trie if that is complete."""
+    def counted(self) -> Iterator[tuple[int, int, int]]:
+        """Give out all counts so far and forget them."""
         if self.texts:
             self._walk()
         if self.held:
             keys, counts = _merged(self.held)
-            words = (keys & 0xFFFFFFFF).tolist()
-            if not self.complete:
-                names = {number: word for word, number in self.known.items()}
-                words = [names[word].decode() for word in words]
-            yield from zip((keys >> 32).tolist(), words, counts.tolist())
-        self.held, self.known = [], dict(self.numbers)
+            yield from zip((keys >> 32).tolist(), (keys & 0xFFFFFFFF).tolist(), counts.tolist())
+        self.held = []
 
 
-def _count_longer(docs: DataFrame, known: DataFrame, depth: int, complete: bool, least_count: int) -> DataFrame:
-    """``lang, phrase, n`` for frequent phrases of ``depth + 1`` words that begin with one of ``known``.
+def _count_longer(docs: DataFrame, known: DataFrame, depth: int, least_count: int) -> DataFrame:
+    """``lang, phrase, n`` for frequent phrases of ``depth + 1`` words that begin and end with one of ``known``.
 
-    If ``known`` is ``complete``, they must end with one of its phrases too. Until the
-    counts are summed, a phrase is written as a node of the trie and the next word.
+    Until the counts are summed, a phrase is written as a node of the trie and the next word.
     """
     table = known.select("lang", "phrase").toArrow()
     langs, phrases = table["lang"].to_pylist(), table["phrase"].to_pylist()
@@ -220,11 +216,11 @@ def _count_longer(docs: DataFrame, known: DataFrame, depth: int, complete: bool,
             row.append(own[word])
         rows.append(row)
     trie = DoubleArrayTrie(np.array(rows, np.int64).reshape(-1, depth))
-    shared = docs.sparkSession.sparkContext.broadcast((trie, list(zip(langs, phrases)), numbers, last))
+    shared = docs.sparkSession.sparkContext.broadcast((trie, list(zip(langs, phrases)), numbers))
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        trie, _, numbers, last = shared.value
-        counters = {lang: _LongerPhrases(trie, depth, own, last, complete) for lang, own in numbers.items()}
+        trie, _, numbers = shared.value
+        counters = {lang: _LongerPhrases(trie, depth, own) for lang, own in numbers.items()}
         for lang, text in rows:
             if lang in counters:
                 yield from counters[lang].add(words_and_marks(text))
@@ -232,18 +228,170 @@ def _count_longer(docs: DataFrame, known: DataFrame, depth: int, complete: bool,
             yield from counter.counted()
 
     def name(rows: Iterator[tuple]) -> Iterator[tuple]:
-        trie, phrases, numbers, _ = shared.value
+        trie, phrases, numbers = shared.value
         at = dict(zip(trie.ends.tolist(), phrases))
         words = {number: word.decode() for own in numbers.values() for word, number in own.items()}
         for node, word, n in rows:
             lang, phrase = at[node]
-            yield lang, f"{phrase} {words[word] if complete else word}", n
+            yield lang, f"{phrase} {words[word]}", n
 
-    found = map_rows(_texts(docs), count, f"node int, word {'int' if complete else 'string'}, n long", rows_per_batch=10_000)
+    found = map_rows(_texts(docs), count, "node int, word int, n long", rows_per_batch=10_000)
     frequent = found.groupBy("node", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     return map_rows(frequent, name, "lang string, phrase string, n long")
 
 
+class _WordNumbers(dict):
+    """A 64-bit number for each word of a language, the same in every task, and 0 for the mark between pieces."""
+
+    def __init__(self, lang: str):
+        super().__init__({b".": 0})
+        self.lang = lang.encode() + b" "
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = int.from_bytes(blake2b(self.lang + word, digest_size=8).digest()) or 1
+        return number
+
+
+def _phrase_numbers(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the phrase that starts at each word, and whether it lies within a piece."""
+    count = max(0, len(words) - length + 1)
+    numbers = np.zeros(count, np.uint64)
+    for place in range(length):
+        numbers = numbers * np.uint64(0x9E3779B97F4A7C15) + words[place : place + count]
+    ends = np.append(0, np.cumsum(words == 0))
+    return numbers, ends[length:] == ends[: len(ends) - length] if count else np.zeros(0, bool)
+
+
+def _texts_together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[tuple[str, bytes]], list[int]]]:
+    """The numbers of the words of many texts in a row, the texts with their languages, and where each one starts."""
+    known: dict[str, _WordNumbers] = {}
+    numbers, texts, starts, size = [], [], [], 0
+    for batch in batches:
+        for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+            words = [*words_and_marks(text), b"."]
+            if lang not in known:
+                known[lang] = _WordNumbers(lang)
+            numbers.append(np.fromiter(map(known[lang].__getitem__, words), np.uint64, len(words)))
+            texts.append((lang, text))
+            starts.append(size)
+            size += len(words)
+            if size >= POSITIONS_TOGETHER:
+                yield np.concatenate(numbers), texts, starts
+                numbers, texts, starts, size = [], [], [], 0
+                if sum(map(len, known.values())) > WORDS_HELD:
+                    known = {}
+    if texts:
+        yield np.concatenate(numbers), texts, starts
+
+
+def _marks(numbers: DataFrame) -> np.ndarray:
+    """The table of bits, in bytes, with the bits of every ``number`` set."""
+    two = F.shiftrightunsigned("number", 64 - MARK_BITS), F.col("number").bitwiseAND((1 << MARK_BITS) - 1)
+    # Spark's bitmaps count from 1.
+    bits = numbers.select(F.explode(F.array(*[bit + 1 for bit in two])).alias("bit"))
+    part = F.bitmap_bucket_number("bit").alias("part")
+    parts = bits.groupBy(part).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow()
+    table = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for part, own in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        table[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, np.uint8)
+    return table
+
+
+def _marked(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    def is_set(bits: np.ndarray) -> np.ndarray:
+        return table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+    found = is_set(numbers >> np.uint64(64 - MARK_BITS))
+    found[found] = is_set(numbers[found] & np.uint64((1 << MARK_BITS) - 1))
+    return found
+
+
+def _count_numbers(docs: DataFrame, marks: np.ndarray, length: int, least_count: int) -> DataFrame:
+    """``number`` of all frequent phrases of ``length`` words that begin and end with a marked one."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def counted() -> pa.RecordBatch:
+            numbers, counts = _merged(held)
+            return pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], ["number", "n"])
+
+        for words, *_ in _texts_together(batches):
+            parts, _ = _phrase_numbers(words, length - 1)
+            known = _marked(shared.value, parts)
+            numbers, whole = _phrase_numbers(words, length)
+            numbers = numbers[whole & known[:-1] & known[1:]]
+            held.append(_merged([(numbers, np.ones(len(numbers)))]))
+            if sum(len(numbers) for numbers, _ in held) > CANDIDATES_HELD:
+                held = [_merged(held)]
+                if len(held[0][0]) > CANDIDATES_HELD // 2:
+                    yield counted()
+                    held = []
+        if held:
+            yield counted()
+
+    found = _texts(docs).mapInArrow(count, "number long, n long")
+    return found.groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count).select("number")
+
+
+def _count_marked(docs: DataFrame, marks: np.ndarray, lengths: range, least_count: int) -> DataFrame:
+    """``lang, phrase, words, n`` for the frequent ones among the marked phrases, counted by their words."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, int] = {}
+        phrases: dict[int, tuple[str, str, int]] = {}
+
+        def counted() -> pa.RecordBatch:
+            langs, names, sizes = zip(*phrases.values())
+            columns = [pa.array(langs), pa.array(names), pa.array(sizes, pa.int32()), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+        for numbers, together, starts in _texts_together(batches):
+            words = [word for _, text in together for word in (*words_and_marks(text), b".")]
+            for length in lengths:
+                found, whole = _phrase_numbers(numbers, length)
+                places = np.flatnonzero(whole & _marked(shared.value, found))
+                found, first, n = np.unique(found[places], return_index=True, return_counts=True)
+                places = places[first]
+                texts = np.searchsorted(starts, places, "right") - 1
+                for number, place, text, more in zip(found.tolist(), places.tolist(), texts.tolist(), n.tolist()):
+                    if number in counts:
+                        counts[number] += more
+                    else:
+                        counts[number] = more
+                        phrases[number] = together[text][0], b" ".join(words[place : place + length]).decode(), length
+                if len(counts) > PHRASES_HELD:
+                    yield counted()
+                    counts, phrases = {}, {}
+        if counts:
+            yield counted()
+
+    found = _texts(docs).mapInArrow(count, "lang string, phrase string, words int, n long")
+    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+
+
+def _count_many(docs: DataFrame, known: DataFrame, depth: int, longest: int, least_count: int) -> DataFrame:
+    """``lang, phrase, words, n`` for frequent phrases of more than ``depth`` words, where ``known`` has those of ``depth``."""
+
+    def number(rows: Iterator[tuple]) -> Iterator[tuple]:
+        langs: dict[str, _WordNumbers] = {}
+        for lang, phrase in rows:
+            words = langs.setdefault(lang, _WordNumbers(lang))
+            numbers, _ = _phrase_numbers(np.array([words[word] for word in phrase.encode().split(b" ")], np.uint64), depth)
+            yield (int(numbers.view(np.int64)[0]),)
+
+    marks = _marks(map_rows(known.select("lang", "phrase"), number, "number long", rows_per_batch=10_000))
+    every = np.zeros_like(marks)
+    for length in range(depth + 1, longest + 1):
+        marks = _marks(_count_numbers(docs, marks, length, least_count))
+        if not marks.any():
+            break
+        every |= marks
+    return _count_marked(docs, every, range(depth + 1, longest + 1), least_count)
+
+
 def frequent_phrases(
     docs: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT, trie_phrases: int = TRIE_PHRASES
 ) -> tuple[DataFrame, DataFrame]:
@@ -258,11 +406,10 @@ def frequent_phrases(
         size = found[-1].count()
         if not size:
             break
-        tries = -(-size // trie_phrases)
-        part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-        # A phrase begins with one phrase of one trie, so that trie alone counts all of it.
-        counts = [_count_longer(docs, found[-1].where(part == i), length - 1, tries == 1, least_count) for i in range(tries)]
-        counts = reduce(DataFrame.union, counts)
+        if size > trie_phrases:
+            found.append(cut_lineage(_count_many(docs, found[-1], length - 1, longest, least_count)))
+            break
+        counts = _count_longer(docs, found[-1], length - 1, least_count)
         found.append(cut_lineage(counts.select("lang", "phrase", F.lit(length).alias("words"), "n")))
     return reduce(DataFrame.union, found), words.where("phrase IS NULL").select("lang", "n")
 
