@@ -136,3 +136,11 @@ def test_nearest_sites_of_dense_and_lonely_places(spark):
     want = every.groupby("site_a").head(3)[["site_a", "site_b"]].apply(tuple, axis=1).tolist()
     found = sp.nearest_within(points, 8.0, 3).collect()
     assert [(r["site"], r["neighbour"]) for r in sorted(found, key=lambda r: (r["site"], r["rank"]))] == want
+
+
+def test_dense_places_are_searched_in_small_circles(spark):
+    rnd = random.Random(6)
+    rows = [(f"s{i:03}", 30 + rnd.random() * 0.003, 5 + rnd.random() * 0.003) for i in range(400)] + [("far", 30.05, 5.0)]
+    points = spark.createDataFrame(rows, "site string, lat double, lon double")
+    halvings = {r["site"]: r["halvings"] for r in sp._with_halvings(points, 8.0, 3).collect()}
+    assert halvings.pop("far") == 0 and len(halvings) == 400 and min(halvings.values()) >= 3
