@@ -104,3 +104,13 @@ def test_business_plan_adds_up_to_the_valuation(spark, large_dir):
             if row[f"data_gb_{i}"]:
                 assert row[f"revenue_{i}"] == pytest.approx(row[f"data_gb_{i}"] * 1024 * price)
     assert any(row["data_gb_2"] > 0 and row["voice_ke_2"] >= 0 for row in rows)
+
+
+def test_business_plan_cleans_the_counters_once_and_once_per_model(spark, medium_dir, monkeypatch):
+    cleaned = []
+    clean = capacity.tb.clean_counters
+    monkeypatch.setattr(capacity.tb, "clean_counters", lambda *args, **kw: cleaned.append(1) or clean(*args, **kw))
+    plan = capacity.upgrade_business_plan(spark, medium_dir)
+    assert {"site_id", "choice", "capex", "npv", "data_gb_1", "cash_flow_6"} <= set(plan.columns)
+    # For the weeks of all sites, and for the past upgrades of the data and the voice model.
+    assert len(cleaned) <= 3
