@@ -93,3 +93,10 @@ def test_long_white_space_is_encoded_like_the_library(tokenizers):
     # Made-up: five million spaces before a word, and long runs of mixed blanks next to an end marker.
     for text in (" " * 5_000_000 + "word", "a" + "\t \n" * 9000 + "<|endoftext|>" + " " * 20_000 + "<|endoftext|>\n" + "　" * 15_000):
         assert list(text_encoder(tokenizers).encode(text)) == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_token_bytes_are_taken_at_once(tokenizers):
+    # Looking tokens up one by one took a quarter of the time.
+    aligner = alignment.token_aligner(tokenizers)
+    ids = np.array(aligner._pieces.encode("naïve winters 日本"))
+    assert b"".join(aligner._piece_bytes[ids].tolist()).decode() == " naïve winters 日本"

@@ -1,7 +1,7 @@
 """Which tokens of two tokenizers cover the same text.
 
-Method: the cumulative byte ends of both token lists are keys of two dictionaries
-that lead to the token's place. The keys that both have, sorted, slice the lists
+Method: the cumulative byte ends of both token lists are keys of two dictionaries.
+The keys that both have, in order, are looked up among the ends and slice the lists
 into groups that cover the same bytes, and every group is expanded into links
 between tokens that overlap. How often two ids are linked is counted over the
 whole corpus; a block of documents then only needs the counts of its own pairs,
@@ -43,16 +43,15 @@ def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray, window: int = WINDOW) ->
     while a_done < len(a_ends):
         a_part = a_ends[a_done : a_done + width]
         b_part = b_ends[b_done : np.searchsorted(b_ends, a_part[-1], side="right")]
-        a_index = dict(zip(a_part.tolist(), range(a_done + 1, a_done + 1 + len(a_part))))
-        b_index = dict(zip(b_part.tolist(), range(b_done + 1, b_done + 1 + len(b_part))))
         # Dictionaries keep their order, so the common ends come out sorted.
-        common = list(filter(b_index.__contains__, a_index))
-        if not common:
+        a_keys, b_keys = dict.fromkeys(a_part.tolist()), dict.fromkeys(b_part.tolist())
+        common = np.fromiter(filter(b_keys.__contains__, a_keys), np.int64)
+        if not len(common):
             width *= 2
             continue
-        a_cuts.append(np.fromiter(map(a_index.__getitem__, common), np.int64, len(common)))
-        b_cuts.append(np.fromiter(map(b_index.__getitem__, common), np.int64, len(common)))
-        a_done, b_done, width = a_index[common[-1]], b_index[common[-1]], window
+        a_cuts.append(a_done + 1 + np.searchsorted(a_part, common))
+        b_cuts.append(b_done + 1 + np.searchsorted(b_part, common))
+        a_done, b_done, width = int(a_cuts[-1][-1]), int(b_cuts[-1][-1]), window
     return np.concatenate(a_cuts), np.concatenate(b_cuts)
 
 
@@ -78,24 +77,25 @@ class TokenAligner:
         self._text = text_encoder(tokenizer_dir)
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, MODEL_FILE))
         size = self._pieces.get_piece_size()
-        names = {i: self._pieces.id_to_piece(i) for i in range(size)}
-        self._piece_bytes = {
-            i: bytes([int(name[3:5], 16)]) if self._pieces.is_byte(i) else name.replace(SPACE, " ").encode()
-            for i, name in names.items()
-        }
+        names = map(self._pieces.id_to_piece, range(size))
+        # Arrays of bytes objects, from which the ones of a whole text are taken at once.
+        self._piece_bytes = np.array(
+            [bytes([int(name[3:5], 16)]) if self._pieces.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)],
+            object,
+        )
         self._a_lengths = np.array([len(self._text.bytes.get(i, b"")) for i in range(max(self._text.bytes) + 1)])
         self._b_lengths = np.array([len(self._piece_bytes[i]) for i in range(size)])
         # Every id as text with the sign that may follow it.
         self._ids = max(len(self._a_lengths), size)
-        self._signs = [b"%d%c" % (i, sign) for sign in b",|;" for i in range(self._ids)]
+        self._signs = np.array([b"%d%c" % (i, sign) for sign in b",|;" for i in range(self._ids)], object)
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and cumulative byte ends of both tokenizers for a space and the text."""
-        b_ids = self._pieces.encode(text, num_threads=1) if text else []
+        b = np.array(self._pieces.encode(text, num_threads=1) if text else [], np.int64)
         # Tokens of bytes always give the text back, pieces may not.
-        whole = b_ids and b"".join(map(self._piece_bytes.__getitem__, b_ids)) == (" " + text).encode()
+        whole = len(b) and b"".join(self._piece_bytes[b].tolist()) == (" " + text).encode()
         a = np.array(self._text.encode_plain(" " + text) if whole else array("I"), np.int64)
-        b = np.array(b_ids if whole else [], np.int64)
+        b = b if whole else b[:0]
         return a, b, np.cumsum(self._a_lengths[a]), np.cumsum(self._b_lengths[b])
 
     def written(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> bytes:
@@ -108,7 +108,7 @@ class TokenAligner:
         signs[a_places], signs[b_places] = a, b
         signs[a_places[a_cuts - 1]] += self._ids
         signs[b_places[b_cuts - 1]] += 2 * self._ids
-        return b"".join(map(self._signs.__getitem__, signs.tolist()))[:-1]
+        return b"".join(self._signs[signs].tolist())[:-1]
 
 
 @lru_cache(maxsize=2)
