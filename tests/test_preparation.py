@@ -39,3 +39,10 @@ def test_variation_follows_the_technology_of_the_cell(spark):
             rows.append((202301, day, cell, tech, "U900", "s", *[kpis[c] for c in tb.KPI_COLUMNS], dt.datetime(2024, 3, 1)))
     report = exclusion_report(spark.createDataFrame(rows, tb.WEEKLY_SCHEMA))
     assert [tuple(r) for r in report.collect()] == [("swinging", "high_variation")]
+
+
+def test_copies_are_dropped_without_moving_the_counters_again(spark, small_dir):
+    # Dealing the rows by all their columns would move them once more for each step of the report.
+    plan = preparation.series_exclusion_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and not [line for line in dealt if "week_period" in line]
