@@ -77,3 +77,10 @@ def test_launch_features_read_the_counters_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(dn, "_rows", lambda *args: calls.append(args) or read(*args))
     dn.launch_features(spark, small_dir).count()
     assert len(calls) == 1
+
+
+def test_the_plan_sums_the_counters_once(spark, small_dir, tmp_path, monkeypatch):
+    calls, site_weeks = [], dn._site_weeks
+    monkeypatch.setattr(dn, "_site_weeks", lambda *args: calls.append(args) or site_weeks(*args))
+    dn.run_densification_plan(spark, small_dir, str(tmp_path)).collect()
+    assert len(calls) == 1
