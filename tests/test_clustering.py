@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from tests.oracle import assert_same
 from towerlens.operators import blocks
 from towerlens.operators import clustering as cl
 from towerlens.plans import clustering
+from towerlens.sources import tables as tb
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +34,32 @@ def test_site_feature_vectors(spark, large_dir):
     assert assert_same(clustering.site_feature_vectors(spark, large_dir), large_dir, clustering.SITE_FEATURE_VECTORS_SQL) > 0
 
 
+def test_site_feature_vectors_of_odd_rows(spark, tmp_path):
+    """Made-up counters: a repeated row, null and NaN values, a cell on two bands and at two sites, and rows without site or cell."""
+    nan = float("nan")
+    cells = [
+        ("c1", "4G", "L800", "s1", [1.0, 2.0, None, nan, 5.0, 6.0, 7.0]),
+        ("c1", "4G", "L800", "s1", [1.0, 2.0, None, nan, 5.0, 6.0, 7.0]),
+        ("c1", "4G", "L1800", "s1", [3.0, nan, None, nan, 1.0, 0.0, 7.0]),
+        ("c1", "3G", "U900", "s2", [8.0, 1.0, None, 4.0, None, 2.0, 7.0]),
+        ("c2", None, None, "s2", [0.0, 9.0, None, 2.0, None, 3.0, 7.0]),
+        (None, "4G", "L800", "s2", [5.0, 5.0, None, 9.0, None, 1.0, 7.0]),
+        ("c3", "4G", "T2300", "s3", [None] * 7),
+        ("c4", "4G", "L2600", None, [90.0] * 7),
+    ]
+    day = dt.datetime(2024, 1, 1)
+    rows = [(202401, day.date(), *names, *kpis, day) for *names, kpis in cells]
+    spark.createDataFrame(rows, tb.WEEKLY_SCHEMA).write.parquet(f"{tmp_path}/weekly_counters.parquet")
+    found = clustering.site_feature_vectors(spark, str(tmp_path))
+    assert assert_same(found, str(tmp_path), clustering.SITE_FEATURE_VECTORS_SQL) == 3 * len(clustering.FEATURES)
+
+
+def test_site_feature_vectors_move_the_counters_once(spark, large_dir):
+    plan = clustering.site_feature_vectors(spark, large_dir)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert set(keys) == {"site_id, cell_name", "site_id", "feature"}
+
+
 def test_pca_matches_numpy_eigenvalues(spark, large_dir, vectors):
     x = np.array(list(vectors.values()))
     eig = np.sort(np.linalg.eigvalsh(np.cov(x, rowvar=False)))[::-1]

Move the counters once for site_feature_vectors

Symptom: site_feature_vectors shuffled about ten times as much as it read, and read the shuffled counters four times.
Evidence: on 1.5 million rows (0.05 GB) 155 MB of shuffle were written and 479 MB read; copies were dropped by dealing the rows by all columns, and each band share made its own copy of the rows to count cells.
Fix: rows are dealt by site and cell, so copies are dropped and each cell is summed up in the same task; sites are then built from one row per cell, and the statistics, one row per feature at any data size, are broadcast.
Effect: at 1 GB of input CPU 874 -> 207 s, shuffle 1.93 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 352 -> 571 MB; at 6 GB of input CPU 5600 -> 734 s, shuffle 39.45 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 654 -> 504 MB; with hot keys, at 1 GB of input CPU 782 -> 201 s, shuffle 2.29 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 571 MB.

@@ -30,16 +30,19 @@ BUCKET_DIMS = 3
 
 
 def minmax_fill(long: DataFrame, key: str = "site_id") -> DataFrame:
-    """Min-max scale each feature over entities (constant -> 0) and fill nulls with the feature's mean."""
+    """Min-max scale each feature over entities (constant -> 0) and fill nulls with the feature's mean.
+
+    The statistics have one row per feature, however many entities there are, so they are broadcast.
+    """
     stats = long.groupBy("feature").agg(F.min("raw").alias("_lo"), F.max("raw").alias("_hi"))
-    scaled = long.join(stats, on="feature").withColumn(
+    scaled = long.join(F.broadcast(stats), on="feature").withColumn(
         "_s",
         F.when(F.col("raw").isNull(), None)
         .when(F.col("_hi") == F.col("_lo"), F.lit(0.0))
         .otherwise((F.col("raw") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))),
     )
     means = scaled.groupBy("feature").agg(F.avg("_s").alias("_m"))
-    out = scaled.join(means, on="feature").withColumn("value", F.coalesce("_s", "_m", F.lit(0.0)))
+    out = scaled.join(F.broadcast(means), on="feature").withColumn("value", F.coalesce("_s", "_m", F.lit(0.0)))
     return out.select(key, "feature", "value")
 
 

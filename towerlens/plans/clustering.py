@@ -25,22 +25,28 @@ BANDWIDTHS = [0.2, 0.3, 0.4, 0.5]
 def feature_vectors(rows: DataFrame) -> DataFrame:
     """Long (site_id, feature, value): cell count, KPI means and band and 4G shares, scaled and filled."""
     rows = rows.filter(F.col("site_id").isNotNull())
-    cells = F.count_distinct("cell_name")
-    aggs = [cells.alias("cells")]
-    aggs += [F.avg(c).alias(c) for c in tb.KPI_COLUMNS]
-    aggs += [F.count_distinct(F.when(F.col("cell_band") == b, F.col("cell_name"))).alias(f"_n_{b}") for b in SHARE_BANDS]
-    aggs += [F.count_distinct(F.when(F.col("cell_tech") == "4G", F.col("cell_name"))).alias("_n_4g")]
-    per_site = rows.groupBy("site_id").agg(*aggs)
-    shares = {f"share_{b}": F.col(f"_n_{b}") / F.col("cells") for b in SHARE_BANDS}
-    shares["share_4g"] = F.col("_n_4g") / F.col("cells")
-    per_site = per_site.withColumns(shares).withColumn("cells", F.col("cells").cast("double"))
+    kinds = {f"share_{b}": F.col("cell_band") == b for b in SHARE_BANDS} | {"share_4g": F.col("cell_tech") == "4G"}
+    # One row per cell of a site first, so that counting cells needs no copy of the rows for each share.
+    per_cell = rows.groupBy("site_id", "cell_name").agg(
+        *[F.sum(c).alias(c) for c in tb.KPI_COLUMNS],
+        *[F.count(c).alias(f"_n_{c}") for c in tb.KPI_COLUMNS],
+        *[F.bool_or(is_kind).alias(share) for share, is_kind in kinds.items()],
+    )
+    cells = F.count("cell_name")
+    per_site = per_cell.groupBy("site_id").agg(
+        cells.cast("double").alias("cells"),
+        *[F.try_divide(F.sum(c), F.sum(f"_n_{c}")).alias(c) for c in tb.KPI_COLUMNS],
+        *[(F.count(F.when(F.col(share), F.col("cell_name"))) / cells).alias(share) for share in kinds],
+    )
     long = per_site.select("site_id", *FEATURES).unpivot(["site_id"], FEATURES, "feature", "raw")
     return cl.minmax_fill(long)
 
 
 def site_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, a scaled feature vector of cell count, mean KPIs and band and technology shares."""
-    return feature_vectors(tb.clean_counters(tb.weekly(spark, data_dir)))
+    # Repeated rows and all rows of a site's cell meet in one task, so the counters are moved only once.
+    counters = tb.weekly(spark, data_dir).repartition("site_id", "cell_name")
+    return feature_vectors(tb.clean_counters(counters))
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
