@@ -80,6 +80,19 @@ def test_trie_ends_only_in_its_phrases():
     assert (nodes[: len(known)] == trie.ends).all() and len(set(trie.ends.tolist())) == len(known)
 
 
+def test_trie_looks_at_few_places_for_each_node(monkeypatch):
+    looked = []
+    arange = np.arange
+    monkeypatch.setattr(phrases.np, "arange", lambda start, stop: looked.append(stop - start) or arange(start, stop))
+    for size in (20_000, 80_000):
+        draw = np.random.default_rng(6)
+        looked.append(0)
+        before = sum(looked)
+        trie = phrases.DoubleArrayTrie(np.unique(draw.zipf(1.2, (size, 2)) % (size // 4) + 1, axis=0))
+        assert sum(looked) - before < 20 * size
+        assert len(trie.check) < 3 * size
+
+
 def test_many_phrases_do_not_lead_to_more_readings(spark, monkeypatch):
     readings = []
     texts = phrases._texts

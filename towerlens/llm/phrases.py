@@ -104,13 +104,15 @@ class DoubleArrayTrie:
             if level == 0:
                 self.check[children] = 0
             else:
-                self._free = 1
+                self._free, self._size, self._start = 1, 0, 0
                 for i in np.flatnonzero(sizes > 1)[np.argsort(-sizes[sizes > 1], kind="stable")].tolist():
                     self._place(int(parents[starts[i]]), children[starts[i] : starts[i] + sizes[i]])
                 alone = starts[sizes == 1]
                 self._place_single(parents[alone], children[alone], symbols)
             nodes = (self.base[parents] + children)[inverse]
         self.ends = nodes
+        used = 1 + int(np.flatnonzero(self.check >= 0).max(initial=0))
+        self.base, self.check = self.base[:used].copy(), self.check[:used].copy()
 
     def _grow(self, size: int) -> None:
         if size > len(self.check):
@@ -119,10 +121,16 @@ class DoubleArrayTrie:
             self.check = np.append(self.check, np.full(more, -1, np.int64))
 
     def _place(self, parent: int, children: np.ndarray) -> None:
-        """Give a node the first base at which all its children fall on free places."""
+        """Give a node a base at which all its children fall on free places.
+
+        Nodes come with the most children first. The search goes on where the node before found its base, as what lies
+        before was too full, and starts over when nodes are down to half the children, which fit into smaller gaps.
+        """
         while self._free < len(self.check) and self.check[self._free] >= 0:
             self._free += 1
-        at, width = max(self._free, int(children[0])), 16
+        if len(children).bit_length() != self._size:
+            self._size, self._start = len(children).bit_length(), 0
+        at, width = max(self._free, self._start, int(children[0])), 16
         while True:
             bases = np.arange(at, at + width) - children[0]
             self._grow(at + width + int(children[-1]))
@@ -130,6 +138,7 @@ class DoubleArrayTrie:
             if len(fits):
                 break
             at, width = at + width, min(4 * width, max(16, 100_000 // len(children)))
+        self._start = at + int(fits[0])
         self.base[parent] = bases[fits[0]]
         self.check[bases[fits[0]] + children] = parent
 
