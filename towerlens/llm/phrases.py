@@ -42,6 +42,8 @@ WORDS_HELD = 300_000
 POSITIONS_TOGETHER = 1_000_000
 # Distinct candidates that a task holds before it hands them on.
 CANDIDATES_HELD = 2_000_000
+# Counts of candidates that go to Spark together.
+COUNTS_PER_BATCH = 10_000
 # Distinct phrases that a task holds in words before it hands them on.
 PHRASES_HELD = 500_000
 # The table of bits has 2 to the power of this many, 32 MB; each phrase sets two of them.
@@ -174,8 +176,8 @@ class _LongerPhrases:
         self.waiting = 0
         self.held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        """Take the words of a text; gives out counts as ``(node, next word, n)`` where memory asks for it."""
+    def add(self, words: list[bytes]) -> Iterator[pa.RecordBatch]:
+        """Take the words of a text; gives out counts as ``node, word, n``, with the next word, where memory asks for it."""
         symbols = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
         self.texts += [symbols, np.zeros(1, np.int64)]
         self.waiting += len(words) + 1
@@ -197,13 +199,14 @@ class _LongerPhrases:
         keys = first[fits] << 32 | after[fits]
         self.held.append(_merged([(keys, np.ones(len(keys)))]))
 
-    def counted(self) -> Iterator[tuple[int, int, int]]:
+    def counted(self) -> Iterator[pa.RecordBatch]:
         """Give out all counts so far and forget them."""
         if self.texts:
             self._walk()
         if self.held:
             keys, counts = _merged(self.held)
-            yield from zip((keys >> 32).tolist(), (keys & 0xFFFFFFFF).tolist(), counts.tolist())
+            columns = {"node": (keys >> 32).astype(np.int32), "word": (keys & 0xFFFFFFFF).astype(np.int32), "n": counts}
+            yield from pa.table(columns).to_batches(COUNTS_PER_BATCH)
         self.held = []
 
 
@@ -227,12 +230,13 @@ def _count_longer(docs: DataFrame, known: DataFrame, depth: int, least_count: in
     trie = DoubleArrayTrie(np.array(rows, np.int64).reshape(-1, depth))
     shared = docs.sparkSession.sparkContext.broadcast((trie, list(zip(langs, phrases)), numbers))
 
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, _, numbers = shared.value
         counters = {lang: _LongerPhrases(trie, depth, own) for lang, own in numbers.items()}
-        for lang, text in rows:
-            if lang in counters:
-                yield from counters[lang].add(words_and_marks(text))
+        for batch in batches:
+            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if lang in counters:
+                    yield from counters[lang].add(words_and_marks(text))
         for counter in counters.values():
             yield from counter.counted()
 
@@ -244,7 +248,7 @@ def _count_longer(docs: DataFrame, known: DataFrame, depth: int, least_count: in
             lang, phrase = at[node]
             yield lang, f"{phrase} {words[word]}", n
 
-    found = map_rows(_texts(docs), count, "node int, word int, n long", rows_per_batch=10_000)
+    found = _texts(docs).mapInArrow(count, "node int, word int, n long")
     frequent = found.groupBy("node", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     return map_rows(frequent, name, "lang string, phrase string, n long")
 
